@@ -129,3 +129,34 @@ SELECT customer_id, month_key, necf,
 FROM months
 WINDOW w AS (PARTITION BY customer_id ORDER BY month_key ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
+
+# Reference SQL (DuckDB): month gaps of the clean feed.
+def _month_gaps_sql() -> str:
+    from flowlens.sources.feed import CLEAN_FEED_SQL
+
+    return f"""
+WITH clean AS ({CLEAN_FEED_SQL}),
+present AS (SELECT DISTINCT customer_id, month_key FROM clean),
+bounds AS (
+  SELECT customer_id, min(month_key) AS first_month, max(month_key) AS last_month, count(*) AS months_present
+  FROM present GROUP BY customer_id
+),
+calendar AS (
+  SELECT b.customer_id, strftime(m, '%Y-%m') AS month_key
+  FROM bounds b, LATERAL unnest(generate_series(CAST(b.first_month || '-01' AS DATE),
+                                                CAST(b.last_month || '-01' AS DATE), INTERVAL 1 MONTH)) AS t(m)
+),
+gaps AS (
+  SELECT c.customer_id, c.month_key FROM calendar c
+  ANTI JOIN present p ON c.customer_id = p.customer_id AND c.month_key = p.month_key
+)
+SELECT b.customer_id, b.first_month, b.last_month, b.months_present,
+  coalesce(g.gap_count, 0) AS gap_count, coalesce(g.first_gaps, []) AS first_gaps
+FROM bounds b LEFT JOIN (
+  SELECT customer_id, count(*) AS gap_count, list_slice(list(month_key ORDER BY month_key), 1, 5) AS first_gaps
+  FROM gaps GROUP BY customer_id
+) g USING (customer_id)
+"""
+
+
+MONTH_GAPS_SQL = _month_gaps_sql()

@@ -20,7 +20,11 @@ WINSOR_SHARE = 0.05
 TAG_OUTLIER = "ABNORMAL_EXTERNAL_FLOW"
 TAG_NORMAL = "NORMAL"
 
-_W = Window.partitionBy("customer_id")
+
+
+def _customer():
+    """Unframed window over the customer's rows."""
+    return Window.partitionBy("customer_id")
 
 
 def _flagged(df: DataFrame, score: Column, flag: Column) -> DataFrame:
@@ -29,9 +33,9 @@ def _flagged(df: DataFrame, score: Column, flag: Column) -> DataFrame:
 
 def mzscore(df: DataFrame, value: str = "residual", threshold: float = 3.5) -> DataFrame:
     """Modified z-score: 0.6745 (x - median) / MAD; MAD 0 flags nothing."""
-    med = F.percentile(value, 0.5).over(_W)
+    med = F.percentile(value, 0.5).over(_customer())
     step = df.withColumn("_med", med)
-    mad = F.percentile(F.abs(F.col(value) - F.col("_med")), 0.5).over(_W)
+    mad = F.percentile(F.abs(F.col(value) - F.col("_med")), 0.5).over(_customer())
     step = step.withColumn("_mad", mad)
     score = F.when((F.col("_mad") == 0) | F.col("_mad").isNull(), 0.0).otherwise(
         MZ_CONSTANT * (F.col(value) - F.col("_med")) / F.col("_mad")
@@ -41,8 +45,8 @@ def mzscore(df: DataFrame, value: str = "residual", threshold: float = 3.5) -> D
 
 def zscore(df: DataFrame, value: str = "residual", threshold: float = 3.5) -> DataFrame:
     """Ordinary z-score with the sample standard deviation."""
-    mean = F.avg(value).over(_W)
-    sd = F.stddev_samp(value).over(_W)
+    mean = F.avg(value).over(_customer())
+    sd = F.stddev_samp(value).over(_customer())
     score = F.when(sd.isNull() | (sd == 0), 0.0).otherwise((F.col(value) - mean) / sd)
     return _flagged(df, score, F.abs(score) > threshold)
 
@@ -50,7 +54,7 @@ def zscore(df: DataFrame, value: str = "residual", threshold: float = 3.5) -> Da
 def iqr(df: DataFrame, value: str = "residual") -> DataFrame:
     """Interquartile fences with k = 1.5; score = distance beyond the fence
     over the IQR.  The fence factor is fixed."""
-    q = df.withColumn("_q", F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).over(_W))
+    q = df.withColumn("_q", F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).over(_customer()))
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     spread = q3 - q1
     lo, hi = q1 - IQR_K * spread, q3 + IQR_K * spread
@@ -89,12 +93,12 @@ def _unflagged(value: str) -> Column:
 
 def treat_median(df: DataFrame, value: str = "residual") -> DataFrame:
     """Flagged values become the median of the customer's unflagged values."""
-    return _finish(df, F.percentile(_unflagged(value), 0.5).over(_W), value)
+    return _finish(df, F.percentile(_unflagged(value), 0.5).over(_customer()), value)
 
 
 def treat_median_all(df: DataFrame, value: str = "residual") -> DataFrame:
     """Flagged values become the median of all the customer's values."""
-    return _finish(df, F.percentile(value, 0.5).over(_W), value)
+    return _finish(df, F.percentile(value, 0.5).over(_customer()), value)
 
 
 def treat_rolling_median(df: DataFrame, value: str = "residual", rows: int = ROLLING_ROWS) -> DataFrame:
@@ -102,13 +106,13 @@ def treat_rolling_median(df: DataFrame, value: str = "residual", rows: int = ROL
     current and ``rows - 1`` preceding rows, else of all unflagged values."""
     frame = Window.partitionBy("customer_id").orderBy("month_key").rowsBetween(-(rows - 1), 0)
     local = F.percentile(_unflagged(value), 0.5).over(frame)
-    overall = F.percentile(_unflagged(value), 0.5).over(_W)
+    overall = F.percentile(_unflagged(value), 0.5).over(_customer())
     return _finish(df, F.coalesce(local, overall), value)
 
 
 def treat_capped(df: DataFrame, value: str = "residual") -> DataFrame:
     """Flagged values are clipped to the 5th..95th percentile of unflagged values."""
-    q = df.withColumn("_q", F.percentile(_unflagged(value), F.array(F.lit(CAP_LOW), F.lit(CAP_HIGH))).over(_W))
+    q = df.withColumn("_q", F.percentile(_unflagged(value), F.array(F.lit(CAP_LOW), F.lit(CAP_HIGH))).over(_customer()))
     clipped = F.least(F.greatest(F.col(value), F.col("_q")[0]), F.col("_q")[1])
     return _finish(q, clipped, value).drop("_q")
 
@@ -116,7 +120,7 @@ def treat_capped(df: DataFrame, value: str = "residual") -> DataFrame:
 def treat_winsorize(df: DataFrame, value: str = "residual") -> DataFrame:
     """Flagged values take their winsorized value (5% per tail over all
     values: the k smallest become the (k+1)-th, the k largest the (n-k)-th)."""
-    sorted_vals = F.array_sort(F.collect_list(value).over(_W))
+    sorted_vals = F.array_sort(F.collect_list(value).over(_customer()))
     step = df.withColumn("_s", sorted_vals)
     n = F.size("_s")
     k = F.floor(n * WINSOR_SHARE).cast("int")

@@ -229,3 +229,61 @@ def dq_contract(
     return agg.select("customer_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("r")).select(
         "customer_id", "r.rule", "r.field", "r.severity", "r.measured"
     )
+
+
+# Reference SQL (DuckDB) of the reports above; ``clean`` is the clean feed.
+def _with_clean(body: str) -> str:
+    from flowlens.sources.feed import CLEAN_FEED_SQL
+
+    return f"WITH clean AS ({CLEAN_FEED_SQL})\n{body}"
+
+
+_NULLS16 = " + ".join(f"count(*) - count({c})" for c in FEED_FIELDS)
+_MAP16 = ", ".join(f"'{c}': count(*) - count({c})" for c in FEED_FIELDS)
+_NULLS18 = " + ".join(f"count(*) - count({c})" for c in CLEAN_COLUMNS)
+_REQ = " + ".join(f"(1 - (count(*) - count({c})) / count(*))" for c in REQUIRED_FIELDS)
+
+DATA_CHECK_SQL = _with_clean(f"""
+SELECT customer_id, row_count, first_date, last_date, account_count,
+  map_from_entries(list_filter(map_entries(nulls), e -> e.value > 0)) AS missing_values,
+  100.0 * (1.0 - total_nulls / (row_count * 16)) AS completeness_pct
+FROM (
+  SELECT customer_id, count(*) AS row_count, min(tx_date) AS first_date, max(tx_date) AS last_date,
+    count(DISTINCT account_id) AS account_count, MAP {{{_MAP16}}} AS nulls,
+    ({_NULLS16}) AS total_nulls
+  FROM clean GROUP BY customer_id
+)
+""")
+
+QUALITY_SCORE_SQL = _with_clean(f"""
+SELECT customer_id, req AS required_score, comp AS completeness_score, cons AS consistency_score,
+  req + comp + cons AS quality_score
+FROM (
+  SELECT customer_id,
+    50.0 * ({_REQ}) / {len(REQUIRED_FIELDS)} AS req,
+    30.0 * (1.0 - ({_NULLS18}) / (count(*) * {len(CLEAN_COLUMNS)})) AS comp,
+    greatest(0.0, 20.0
+      - 10.0 * (count(*) - count(DISTINCT tx_id) - max(CASE WHEN tx_id IS NULL THEN 1 ELSE 0 END)) / count(*)
+      - 5.0 * (count(*) - count(amount)) / count(*)
+      - CASE WHEN sum(CASE WHEN amount = 0 THEN 1 ELSE 0 END) > count(*) / 2.0 THEN 5.0 ELSE 0.0 END) AS cons
+  FROM clean GROUP BY customer_id
+)
+""")
+
+_PARSED_SQL = r"""
+SELECT customer_id, account_id, tx_id,
+  CASE WHEN regexp_full_match(tx_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(tx_date, '%Y-%m-%d') AS DATE) END AS d,
+  CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+       THEN CAST(amount AS DOUBLE) END AS amt
+FROM bank_tx WHERE customer_id IS NOT NULL
+"""
+
+CONTRACT_STATS_SQL = f"""
+WITH p AS ({_PARSED_SQL})
+SELECT customer_id, count(*) AS rows, count(DISTINCT tx_id) AS distinct_tx_ids,
+  min(d) AS first_date, max(d) AS last_date, count(DISTINCT strftime(d, '%Y-%m')) AS months,
+  CAST(sum(CAST(amt AS DECIMAL(22,6))) AS DOUBLE) AS amount_sum, avg(amt) AS amount_mean,
+  stddev_samp(amt) AS amount_std
+FROM p GROUP BY customer_id
+"""

@@ -28,11 +28,13 @@ class FlowRun:
         tables_dir: str,
         config: ForecastConfig = DEFAULT_CONFIG,
         bank_tx: DataFrame | None = None,
+        clean: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.tables_dir = tables_dir
         self.config = config
         self._bank_tx = bank_tx
+        self._clean = clean
 
     # ---- inputs -------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -52,6 +54,8 @@ class FlowRun:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean feed, materialised once per run."""
+        if self._clean is not None:
+            return self._clean
         return self._materialise(feed_src.clean_feed(self.bank_tx))
 
     @cached_property
@@ -101,3 +105,124 @@ class FlowRun:
         from flowlens.operators.monthly import monthly_necf
 
         return monthly_necf(self.external)
+
+    # ---- recurrence -------------------------------------------------------
+    @cached_property
+    def patterns(self) -> DataFrame:
+        from flowlens.operators.recurrence import discover_patterns
+
+        return self._materialise(discover_patterns(self.external))
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        from flowlens.operators.recurrence import apply_recurrence
+
+        return self._materialise(
+            apply_recurrence(self.external, self.patterns, self.config.min_pattern_confidence)
+        )
+
+    # ---- decomposition --------------------------------------------------
+    @cached_property
+    def mask_choice(self) -> DataFrame:
+        from flowlens.operators.decompose import recurring_mask_choice
+
+        return recurring_mask_choice(self.tagged)
+
+    @cached_property
+    def decomposed(self) -> DataFrame:
+        from flowlens.operators.decompose import decompose
+
+        return self._materialise(decompose(self.tagged, self.mask_choice))
+
+    @cached_property
+    def projection(self) -> DataFrame:
+        from flowlens.operators.decompose import deterministic_projection
+
+        return deterministic_projection(self.decomposed)
+
+    # ---- outliers ---------------------------------------------------------
+    @cached_property
+    def treated(self) -> DataFrame:
+        from flowlens.operators.outliers import treat_residual
+
+        cfg = self.config
+        return self._materialise(
+            treat_residual(self.decomposed, cfg.outlier_method, cfg.outlier_threshold, cfg.treatment)
+        )
+
+    @cached_property
+    def outliers(self) -> DataFrame:
+        from flowlens.operators.outliers import outlier_records
+
+        return outlier_records(self.treated)
+
+    # ---- forecasting ------------------------------------------------------
+    @cached_property
+    def naive(self) -> DataFrame:
+        from flowlens.operators.forecast import naive_forecast
+
+        return naive_forecast(self.treated, self.config.horizon, self.config.z)
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        from flowlens.operators.forecast import forecast_metrics
+
+        return forecast_metrics(self.treated, self.config.test_size, self.config.wmape_threshold)
+
+    @cached_property
+    def exog(self) -> DataFrame:
+        from flowlens.operators.forecast import exog_vectors
+
+        return exog_vectors(self.table("exog_monthly"))
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        from flowlens.operators.forecast import evaluate_models
+
+        cfg = self.config
+        return self._materialise(
+            evaluate_models(self.treated, cfg.horizon, cfg.test_size, cfg.z, self.exog)
+        )
+
+    @cached_property
+    def selected(self) -> DataFrame:
+        from flowlens.operators.forecast import select_model
+
+        return select_model(self.candidates, self.config.wmape_threshold)
+
+    @cached_property
+    def delta(self) -> DataFrame:
+        from flowlens.operators.forecast import known_future_delta
+
+        return known_future_delta(self.monthly, self.contracts, self.config.horizon)
+
+    @cached_property
+    def recomposed(self) -> DataFrame:
+        """Total forecast from the naive residual model (the fixed model of
+        the reporting queries)."""
+        from flowlens.operators.forecast import recompose
+
+        return recompose(self.naive, self.projection, self.delta)
+
+    @cached_property
+    def recomposed_selected(self) -> DataFrame:
+        """Total forecast from each customer's selected residual model."""
+        from flowlens.operators.forecast import recompose, winner_forecast
+
+        residual = winner_forecast(self.candidates, self.selected, self.naive)
+        return recompose(residual.drop("model"), self.projection, self.delta).join(
+            residual.select("customer_id", "h", "model"), ["customer_id", "h"]
+        )
+
+    # ---- quality ------------------------------------------------------------
+    @cached_property
+    def quality(self) -> DataFrame:
+        from flowlens.operators.quality import quality_score
+
+        return quality_score(self.clean)
+
+    @cached_property
+    def netting(self) -> DataFrame:
+        from flowlens.operators.transfers import netting_summary
+
+        return netting_summary(self.marked)

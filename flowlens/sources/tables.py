@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
-    Reads ``spark.checkpoint.dir`` (or a folder set on the SparkContext) and
-    makes it the context's checkpoint folder; raises when none is configured,
-    because iterative jobs must cut lineage in storage every executor sees.
+    Reads ``spark.checkpoint.dir`` (or a folder already set on the
+    SparkContext) and makes it the context's checkpoint folder.  Iterative
+    jobs cut lineage there, so on a cluster it must be storage every
+    executor sees: without one the call raises.  Only a local-mode session,
+    whose executors share one machine, gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,9 +38,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
+            )
+        configured = tempfile.mkdtemp(prefix="flowlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -245,7 +245,7 @@ _REQ = " + ".join(f"(1 - (count(*) - count({c})) / count(*))" for c in REQUIRED_
 
 DATA_CHECK_SQL = _with_clean(f"""
 SELECT customer_id, row_count, first_date, last_date, account_count,
-  map_from_entries(list_filter(map_entries(nulls), e -> e.value > 0)) AS missing_values,
+  map_from_entries(list_filter(map_entries(nulls), lambda e: e.value > 0)) AS missing_values,
   100.0 * (1.0 - total_nulls / (row_count * 16)) AS completeness_pct
 FROM (
   SELECT customer_id, count(*) AS row_count, min(tx_date) AS first_date, max(tx_date) AS last_date,
@@ -287,3 +287,68 @@ SELECT customer_id, count(*) AS rows, count(DISTINCT tx_id) AS distinct_tx_ids,
   stddev_samp(amt) AS amount_std
 FROM p GROUP BY customer_id
 """
+
+
+def _dq_contract_sql() -> str:
+    null_counts = ",\n    ".join(
+        f"count(*) - count({'d' if c == 'tx_date' else 'amt' if c == 'amount' else c}) AS n_{c}"
+        for c in REQUIRED_FIELDS + OPTIONAL_FIELDS
+    )
+    required = "\nUNION ALL ".join(
+        f"SELECT customer_id, 'missing_required', '{c}', 'error', n_{c} FROM agg WHERE n_{c} > 0"
+        for c in REQUIRED_FIELDS
+    )
+    optional = "\nUNION ALL ".join(
+        f"SELECT customer_id, 'missing_optional', '{c}', 'warning', n_{c} / rows FROM agg "
+        f"WHERE n_{c} / rows > {OPTIONAL_NULL_LIMIT}"
+        for c in OPTIONAL_FIELDS
+    )
+    return rf"""
+WITH p AS (
+  SELECT b.customer_id, account_id, tx_id, currency, direction, description_raw, counterparty_key,
+    category, is_recurring_flag, amount AS amount_text, cp.allowed_currencies,
+    CASE WHEN regexp_full_match(tx_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(tx_date, '%Y-%m-%d') AS DATE) END AS d,
+    CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN CAST(amount AS DOUBLE) END AS amt
+  FROM bank_tx b LEFT JOIN customer_profile cp ON b.customer_id = cp.customer_id
+  WHERE b.customer_id IS NOT NULL
+), agg AS (
+  SELECT customer_id, CAST(count(*) AS DOUBLE) AS rows, count(d) AS valid_dates, min(d) AS first_date,
+    min(date_trunc('month', d)) AS first_month, max(date_trunc('month', d)) AS last_month,
+    count(DISTINCT strftime(d, '%Y-%m')) AS months,
+    sum(CASE WHEN d > DATE '2026-01-01' THEN 1 ELSE 0 END) AS future,
+    {null_counts},
+    count(DISTINCT tx_id) + max(CASE WHEN tx_id IS NULL THEN 1 ELSE 0 END) AS distinct_ids,
+    sum(CASE WHEN amount_text IS NOT NULL AND amt IS NULL THEN 1 ELSE 0 END) AS non_numeric,
+    sum(CASE WHEN coalesce(direction IN ('CREDIT', 'DEBIT'), false) THEN 0 ELSE 1 END) AS bad_direction,
+    sum(CASE WHEN abs(amt) > {MAX_ABS_AMOUNT} THEN 1 ELSE 0 END) AS out_of_range,
+    sum(CASE WHEN allowed_currencies IS NOT NULL AND upper(trim(currency)) IS NOT NULL
+              AND NOT coalesce(list_contains(allowed_currencies, upper(trim(currency))), false)
+             THEN 1 ELSE 0 END) AS unexpected_currency
+  FROM p GROUP BY customer_id
+), r AS (
+SELECT customer_id, 'min_transactions' AS rule, NULL AS field, 'error' AS severity, rows AS measured FROM agg WHERE rows < {MIN_ROWS}
+UNION ALL SELECT customer_id, 'future_dates', NULL, 'error', future FROM agg WHERE future > 0
+UNION ALL SELECT customer_id, 'no_valid_dates', NULL, 'error', 0 FROM agg WHERE valid_dates = 0
+UNION ALL SELECT customer_id, 'min_months', NULL, 'error', months FROM agg WHERE valid_dates > 0 AND months < {MIN_MONTHS}
+UNION ALL {required}
+UNION ALL SELECT customer_id, 'duplicate_tx_id', NULL, 'error', rows - distinct_ids FROM agg WHERE rows > distinct_ids
+UNION ALL SELECT customer_id, 'non_numeric_amount', NULL, 'error', non_numeric FROM agg WHERE non_numeric > 0
+UNION ALL SELECT customer_id, 'invalid_direction', NULL, 'error', bad_direction FROM agg WHERE bad_direction > 0
+UNION ALL SELECT customer_id, 'history_too_long', NULL, 'warning', (DATE '2026-01-01' - first_date) / 365.25
+  FROM agg WHERE valid_dates > 0 AND (DATE '2026-01-01' - first_date) / 365.25 > {MAX_HISTORY_YEARS}
+UNION ALL SELECT customer_id, 'low_density', NULL, 'warning', rows / greatest(months, 1)
+  FROM agg WHERE valid_dates > 0 AND rows / greatest(months, 1) < {MIN_ROWS_PER_MONTH}
+UNION ALL SELECT customer_id, 'month_gaps', NULL, 'warning', date_diff('month', first_month, last_month) + 1 - months
+  FROM agg WHERE months > 1 AND date_diff('month', first_month, last_month) + 1 - months > 0
+UNION ALL {optional}
+UNION ALL SELECT customer_id, 'amount_out_of_range', NULL, 'warning', out_of_range FROM agg WHERE out_of_range > 0
+UNION ALL SELECT customer_id, 'unexpected_currency', NULL, 'warning', unexpected_currency FROM agg WHERE unexpected_currency > 0
+)
+SELECT customer_id, rule, CAST(field AS VARCHAR) AS field, severity, CAST(measured AS DOUBLE) AS measured FROM r
+"""
+
+
+# Reference SQL (DuckDB) of the data-quality contract rows.
+DQ_CONTRACT_SQL = _dq_contract_sql()

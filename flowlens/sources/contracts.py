@@ -172,7 +172,7 @@ FROM (
     CASE WHEN display_name IS NULL THEN 'missing_display_name' END,
     CASE WHEN NOT coalesce(trim(contract_type) IN ('LOAN', 'CARD_INSTALLMENT', 'MANDATE',
       'SUBSCRIPTION', 'GENERIC'), false) THEN 'bad_contract_type' END
-  ], x -> x IS NOT NULL) AS errors
+  ], lambda x: x IS NOT NULL) AS errors
   FROM contract_ref
 )
 """

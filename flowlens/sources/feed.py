@@ -262,7 +262,7 @@ FROM (
          THEN 'bad_currency' END,
     CASE WHEN NOT coalesce(direction IN ('CREDIT', 'DEBIT'), false) THEN 'bad_direction' END,
     CASE WHEN category IS NULL OR trim(category) = '' THEN 'missing_category' END
-  ], x -> x IS NOT NULL) AS errors
+  ], lambda x: x IS NOT NULL) AS errors
   FROM bank_tx
 )
 """

@@ -10,8 +10,8 @@ accepted nodes are removed, and the next round starts.  Each round is a few
 shuffles over the (small) edge table; the loop ends when no edge remains.
 
 Edges carry orderable node keys (structs), so no global row numbering or
-single-task sort is needed.  Each round's edge table is checkpointed to the
-session's shared checkpoint folder so lineage stays short.
+single-task sort is needed.  Each round's edge table is written to the
+session's shared checkpoint folder, so lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.sources.tables import checkpoint_dir
+from flowlens.sources.tables import materialise
 
 # Safety stop: every round removes at least one edge, so the loop ends; this
 # bound only turns a runaway input into an error instead of a hang.
@@ -33,12 +33,15 @@ def greedy_matching(spark: SparkSession, edges: DataFrame) -> DataFrame:
     key); both are orderable values of the same type, and an edge's rank is
     ``(s, c)``.  A node may appear as seeker in some edges and candidate in
     others.  The result holds disjoint pairs.
+
+    Each round is one written table: every remaining edge with flags
+    ``picked`` (smallest at both ends) and ``alive`` (touches no picked
+    node); the next round reads the alive, unpicked edges back.
     """
-    checkpoint_dir(spark)
-    remaining = edges.select("s", "c").withColumn("k", F.struct("s", "c")).checkpoint(eager=True)
+    remaining = edges.select("s", "c").withColumn("k", F.struct("s", "c"))
     accepted: list[DataFrame] = []
     rounds = 0
-    while not remaining.isEmpty():
+    while True:
         rounds += 1
         if rounds > MAX_ROUNDS:
             raise RuntimeError("matching did not converge")
@@ -48,20 +51,31 @@ def greedy_matching(spark: SparkSession, edges: DataFrame) -> DataFrame:
         smallest = ends.groupBy("node").agg(F.min("k").alias("m"))
         at_s = smallest.select(F.col("node").alias("_ns"), F.col("m").alias("_ms"))
         at_c = smallest.select(F.col("node").alias("_nc"), F.col("m").alias("_mc"))
-        picked = (
-            remaining.join(at_s, (F.col("s") == F.col("_ns")) & (F.col("k") == F.col("_ms")), "left_semi")
-            .join(at_c, (F.col("c") == F.col("_nc")) & (F.col("k") == F.col("_mc")), "left_semi")
-            .checkpoint(eager=True)
+        flagged = (
+            remaining.join(at_s, F.col("s") == F.col("_ns"))
+            .join(at_c, F.col("c") == F.col("_nc"))
+            .select("s", "c", "k", ((F.col("k") == F.col("_ms")) & (F.col("k") == F.col("_mc"))).alias("picked"))
         )
-        accepted.append(picked.select("s", "c"))
+        picked = flagged.filter("picked")
         used = picked.select(F.col("s").alias("node")).unionByName(picked.select(F.col("c").alias("node")))
-        remaining = (
-            remaining.join(used, F.col("s") == F.col("node"), "left_anti")
-            .join(used, F.col("c") == F.col("node"), "left_anti")
-            .checkpoint(eager=True)
+        used_s = used.select(F.col("node").alias("_us"), F.lit(True).alias("_hit_s"))
+        used_c = used.select(F.col("node").alias("_uc"), F.lit(True).alias("_hit_c"))
+        status = (
+            flagged.join(used_s, F.col("s") == F.col("_us"), "left")
+            .join(used_c, F.col("c") == F.col("_uc"), "left")
+            .select(
+                "s",
+                "c",
+                "k",
+                "picked",
+                (F.col("_hit_s").isNull() & F.col("_hit_c").isNull()).alias("alive"),
+            )
         )
-    if not accepted:
-        return edges.select("s", "c").limit(0)
+        written = materialise(status, "matching-round")
+        accepted.append(written.filter("picked").select("s", "c"))
+        remaining = written.filter("alive").select("s", "c", "k")
+        if remaining.isEmpty():
+            break
     out = accepted[0]
     for part in accepted[1:]:
         out = out.unionByName(part)
@@ -77,15 +91,14 @@ def rank_within(spark: SparkSession, df: DataFrame, group: str, order: str) -> D
     ``(group, partition)`` offsets — a table no larger than groups ×
     partitions — turn the local numbers into group-wide ones.
     """
-    checkpoint_dir(spark)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     numbered = (
         df.repartitionByRange(n, group, order)
         .sortWithinPartitions(group, order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    numbered = materialise(numbered, "ranked")
     pieces = numbered.groupBy(group, "_pid").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )

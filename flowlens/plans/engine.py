@@ -1,10 +1,11 @@
 """The forecasting run as a set of lazily built, shared DataFrames.
 
 ``FlowRun`` reads the input tables once and exposes every stage of the
-engine as a property.  Stages that several outputs read (the clean feed, the
-transfer-marked feed, the tagged external feed) are materialised once per
-run with ``checkpoint`` into the session's shared checkpoint folder: the
-rest of the plan reads them instead of re-running ingestion or the iterative
+engine as a property.  Stages that are costly to recompute and read by several outputs (the
+clean feed, each transfer-matching round, the transfer-marked feed, the
+tagged external feed and the fitted model candidates) are materialised once per
+run as Parquet tables in the session's shared checkpoint folder: the rest
+of the plan reads them instead of re-running ingestion or the iterative
 transfer matching, and lineage stays short if an executor is lost.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.config import DEFAULT_CONFIG, ForecastConfig
 from flowlens.sources import feed as feed_src
-from flowlens.sources.tables import checkpoint_dir, read_table
+from flowlens.sources.tables import materialise, read_table
 
 
 class FlowRun:
@@ -46,9 +47,8 @@ class FlowRun:
     def bank_tx(self) -> DataFrame:
         return self.table("bank_tx")
 
-    def _materialise(self, df: DataFrame) -> DataFrame:
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def _materialise(self, df: DataFrame, name: str) -> DataFrame:
+        return materialise(df, name)
 
     # ---- ingestion ------------------------------------------------------
     @cached_property
@@ -56,7 +56,7 @@ class FlowRun:
         """The clean feed, materialised once per run."""
         if self._clean is not None:
             return self._clean
-        return self._materialise(feed_src.clean_feed(self.bank_tx))
+        return self._materialise(feed_src.clean_feed(self.bank_tx), "clean")
 
     @cached_property
     def contracts(self) -> DataFrame:
@@ -75,12 +75,12 @@ class FlowRun:
     def transfer_marks(self) -> DataFrame:
         from flowlens.operators.transfers import transfer_rules
 
-        return self._materialise(
-            transfer_rules(self.spark, self.clean, self.config.date_tolerance_days)
-        )
+        return transfer_rules(self.spark, self.clean, self.config.date_tolerance_days)
 
     @cached_property
     def marked(self) -> DataFrame:
+        """The clean feed with transfer flags, written once: every flow
+        statistic starts from it, so later plans begin at a table scan."""
         from pyspark.sql import functions as F
 
         marks = self.transfer_marks.select(
@@ -89,9 +89,10 @@ class FlowRun:
             "transfer_match_id",
             F.col("method").alias("transfer_detection_method"),
         )
-        return self.clean.join(marks, ["account_id", "tx_id"], "left").withColumn(
+        marked = self.clean.join(marks, ["account_id", "tx_id"], "left").withColumn(
             "is_internal_transfer", F.col("transfer_detection_method").isNotNull()
         )
+        return self._materialise(marked, "marked")
 
     @cached_property
     def external(self) -> DataFrame:
@@ -111,14 +112,14 @@ class FlowRun:
     def patterns(self) -> DataFrame:
         from flowlens.operators.recurrence import discover_patterns
 
-        return self._materialise(discover_patterns(self.external))
+        return discover_patterns(self.external)
 
     @cached_property
     def tagged(self) -> DataFrame:
         from flowlens.operators.recurrence import apply_recurrence
 
         return self._materialise(
-            apply_recurrence(self.external, self.patterns, self.config.min_pattern_confidence)
+            apply_recurrence(self.external, self.patterns, self.config.min_pattern_confidence), "tagged"
         )
 
     # ---- decomposition --------------------------------------------------
@@ -132,7 +133,7 @@ class FlowRun:
     def decomposed(self) -> DataFrame:
         from flowlens.operators.decompose import decompose
 
-        return self._materialise(decompose(self.tagged, self.mask_choice))
+        return decompose(self.tagged, self.mask_choice)
 
     @cached_property
     def projection(self) -> DataFrame:
@@ -146,9 +147,7 @@ class FlowRun:
         from flowlens.operators.outliers import treat_residual
 
         cfg = self.config
-        return self._materialise(
-            treat_residual(self.decomposed, cfg.outlier_method, cfg.outlier_threshold, cfg.treatment)
-        )
+        return treat_residual(self.decomposed, cfg.outlier_method, cfg.outlier_threshold, cfg.treatment)
 
     @cached_property
     def outliers(self) -> DataFrame:
@@ -181,7 +180,7 @@ class FlowRun:
 
         cfg = self.config
         return self._materialise(
-            evaluate_models(self.treated, cfg.horizon, cfg.test_size, cfg.z, self.exog)
+            evaluate_models(self.treated, cfg.horizon, cfg.test_size, cfg.z, self.exog), "candidates"
         )
 
     @cached_property

@@ -33,7 +33,7 @@ from flowlens.plans.engine import FlowRun
 from flowlens.sources import contracts as crf
 from flowlens.sources import feed
 from flowlens.sources import upload as upl
-from flowlens.sources.tables import fresh_folder, read_table
+from flowlens.sources.tables import fresh_folder, materialise, read_table
 
 _RUNS: dict[tuple, FlowRun] = {}
 
@@ -512,7 +512,7 @@ def accuracy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write per-customer and per-account-type backtest results; return the
     per-customer table with the account type."""
     run = shared_run(spark, tables_dir)
-    per_customer = _backtest(run).checkpoint(eager=True)
+    per_customer = materialise(_backtest(run), "backtest")
     profiles = run.table("customer_profile")
     folder = fresh_folder(spark, "accuracy_backtest")
     per_customer.write.mode("overwrite").parquet(os.path.join(folder, "per_customer"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import is_blank
+from flowlens.sources.tables import materialise
 
 # Contract types accepted by the contract schema (exact, upper case).
 CONTRACT_TYPES = ("LOAN", "CARD_INSTALLMENT", "MANDATE", "SUBSCRIPTION", "GENERIC")
@@ -105,8 +106,9 @@ def ingest_contracts(
 
     ``existing`` is the table's previous content, if any.  The merged table
     is the latest version per key over old and new rows, so re-running on the
-    same feed changes nothing.  The merge is checkpointed before it replaces
-    the table, so the write never reads the files it overwrites.
+    same feed changes nothing.  The merge is written to the checkpoint folder
+    before it replaces the table, so the write never reads the files it
+    overwrites.
     """
     raw.withColumn("errors", contract_errors()).filter(F.size("errors") > 0).withColumn(
         "rule", F.col("errors")[0]
@@ -115,7 +117,7 @@ def ingest_contracts(
     merged = incoming if existing is None else latest_per_key(
         existing.select(*CONTRACT_COLUMNS).unionByName(incoming)
     )
-    merged = merged.checkpoint(eager=True)
+    merged = materialise(merged, "contracts-merge")
     merged.write.mode("overwrite").parquet(table_path)
     return ContractIngestReport(
         read=raw.count(),

@@ -62,3 +62,17 @@ def output_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job."""
     return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet into a new folder under the shared
+    checkpoint folder and return the table read back.
+
+    This cuts lineage like ``checkpoint()`` but computes the plan once (an
+    eager checkpoint of an uncached plan computes it twice), and the files
+    live where every executor can read them.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "flowlens-stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

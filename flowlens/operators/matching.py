@@ -34,11 +34,12 @@ def greedy_matching(spark: SparkSession, edges: DataFrame) -> DataFrame:
     ``(s, c)``.  A node may appear as seeker in some edges and candidate in
     others.  The result holds disjoint pairs.
 
-    Each round is one written table: every remaining edge with flags
-    ``picked`` (smallest at both ends) and ``alive`` (touches no picked
-    node); the next round reads the alive, unpicked edges back.
+    The candidate edges are written once; each round is then one written
+    table: every remaining edge with flags ``picked`` (smallest at both
+    ends) and ``alive`` (touches no picked node); the next round reads the
+    alive, unpicked edges back.
     """
-    remaining = edges.select("s", "c").withColumn("k", F.struct("s", "c"))
+    remaining = materialise(edges.select("s", "c").withColumn("k", F.struct("s", "c")), "matching-edges")
     accepted: list[DataFrame] = []
     rounds = 0
     while True:

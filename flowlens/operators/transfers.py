@@ -124,6 +124,9 @@ def amount_date_pairs(
         _bucket(-F.col("amount")).alias("nb"),
         F.floor(F.unix_date("tx_date") / width).cast("long").alias("db"),
     )
+    # Amount buckets +-1 are spread on the seeking side, date buckets +-1 on
+    # the candidate side: every (seeker, candidate) pair meets on exactly one
+    # key, and each side is copied three times instead of one side nine times.
     seek = legs.select(
         F.col("node").alias("s"),
         F.col("customer_id").alias("g"),
@@ -131,8 +134,8 @@ def amount_date_pairs(
         F.col("tx_date").alias("d_s"),
         F.col("amount").alias("a_s"),
         F.explode(F.array(F.col("nb") - 1, F.col("nb"), F.col("nb") + 1)).alias("kb"),
-        F.col("db").alias("kd0"),
-    ).select("*", F.explode(F.array(F.col("kd0") - 1, F.col("kd0"), F.col("kd0") + 1)).alias("kd"))
+        F.col("db").alias("kd"),
+    )
     cand = legs.select(
         F.col("node").alias("c"),
         F.col("customer_id").alias("g"),
@@ -140,7 +143,7 @@ def amount_date_pairs(
         F.col("tx_date").alias("d_c"),
         F.col("amount").alias("a_c"),
         F.col("b").alias("kb"),
-        F.col("db").alias("kd"),
+        F.explode(F.array(F.col("db") - 1, F.col("db"), F.col("db") + 1)).alias("kd"),
     )
     edges = seek.join(cand, ["g", "kb", "kd"]).filter(
         (F.col("acc_s") != F.col("acc_c"))

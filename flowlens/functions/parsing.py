@@ -24,9 +24,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Shape of a date written YYYY-MM-DD with a year from 0001.
+DATE_PATTERN = r"^([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}$"
+
+
 def strict_date(c) -> Column:
-    """Date from text written exactly ``YYYY-MM-DD`` and naming a real day."""
-    return F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd")).cast("date")
+    """Date from text written exactly ``YYYY-MM-DD`` and naming a real day
+    (years 0001-9999); anything else gives null."""
+    s = _col(c)
+    return F.when(s.rlike(DATE_PATTERN), s.try_cast("date"))
 
 
 def plain_decimal(c) -> Column:

@@ -149,8 +149,7 @@ def dq_contract(
         F.count(F.lit(1)).alias("rows"),
         F.count("tx_date").alias("valid_dates"),
         F.min("tx_date").alias("first_date"),
-        F.min("month_key").alias("first_month"),
-        F.max("month_key").alias("last_month"),
+        F.max("tx_date").alias("last_date"),
         F.count_distinct("month_key").alias("months"),
         F.sum((F.col("tx_date") > as_of_col).cast("long")).alias("future"),
         *[_nulls(c).alias(f"_n_{c}") for c in REQUIRED_FIELDS + OPTIONAL_FIELDS],
@@ -170,9 +169,7 @@ def dq_contract(
     )
     rows = F.col("rows").cast("double")
     months = F.col("months")
-    span = F.months_between(
-        F.to_date(F.concat("last_month", F.lit("-01"))), F.to_date(F.concat("first_month", F.lit("-01")))
-    ).cast("long") + 1
+    span = F.months_between(F.trunc("last_date", "month"), F.trunc("first_date", "month")).cast("long") + 1
     years = F.datediff(as_of_col, "first_date") / 365.25
     E, W = "error", "warning"
     checks = [
@@ -272,7 +269,7 @@ FROM (
 
 _PARSED_SQL = r"""
 SELECT customer_id, account_id, tx_id,
-  CASE WHEN regexp_full_match(tx_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  CASE WHEN regexp_full_match(tx_date, '([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
        THEN CAST(try_strptime(tx_date, '%Y-%m-%d') AS DATE) END AS d,
   CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
        THEN CAST(amount AS DOUBLE) END AS amt
@@ -307,7 +304,7 @@ def _dq_contract_sql() -> str:
 WITH p AS (
   SELECT b.customer_id, account_id, tx_id, currency, direction, description_raw, counterparty_key,
     category, is_recurring_flag, amount AS amount_text, cp.allowed_currencies,
-    CASE WHEN regexp_full_match(tx_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    CASE WHEN regexp_full_match(tx_date, '([0-9]{{3}}[1-9]|[0-9]{{2}}[1-9][0-9]|[0-9][1-9][0-9]{{2}}|[1-9][0-9]{{3}})-[0-9]{{2}}-[0-9]{{2}}')
          THEN CAST(try_strptime(tx_date, '%Y-%m-%d') AS DATE) END AS d,
     CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
          THEN CAST(amount AS DOUBLE) END AS amt

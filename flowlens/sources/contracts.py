@@ -37,8 +37,8 @@ def contract_errors():
             ~F.coalesce(F.trim("contract_type").isin(*CONTRACT_TYPES), F.lit(False)),
         ),
     ]
-    return F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda e: e.isNotNull()
+    return F.array_except(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), F.array(F.lit(None).cast("string"))
     )
 
 

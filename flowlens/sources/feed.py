@@ -60,24 +60,36 @@ INGEST_RULES = (
 
 
 def _broken_rules(checks) -> Column:
-    """Array of the names whose condition holds, in the given order."""
-    return F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda e: e.isNotNull()
+    """Array of the names whose condition holds, in the given order (nulls
+    removed with ``array_except``, which keeps order and code generation)."""
+    return F.array_except(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
+        F.array(F.lit(None).cast("string")),
     )
 
 
+def _ingest_checks():
+    return [
+        ("missing_customer_id", F.col("customer_id").isNull()),
+        ("missing_account_id", F.col("account_id").isNull()),
+        ("missing_tx_id", F.col("tx_id").isNull()),
+        ("bad_date", strict_date("tx_date").isNull()),
+        ("bad_amount", plain_decimal("amount").isNull()),
+        ("missing_category", F.col("category").isNotNull() & (F.trim("category") == "")),
+    ]
+
+
+def ingest_valid() -> Column:
+    """True when a delivered line passes every ingestion rule."""
+    ok = F.lit(True)
+    for _name, broken in _ingest_checks():
+        ok = ok & ~broken
+    return ok
+
+
 def ingest_errors() -> Column:
     """Ingestion rules a delivered line breaks, in ``INGEST_RULES`` order."""
-    return _broken_rules(
-        [
-            ("missing_customer_id", F.col("customer_id").isNull()),
-            ("missing_account_id", F.col("account_id").isNull()),
-            ("missing_tx_id", F.col("tx_id").isNull()),
-            ("bad_date", strict_date("tx_date").isNull()),
-            ("bad_amount", plain_decimal("amount").isNull()),
-            ("missing_category", F.col("category").isNotNull() & (F.trim("category") == "")),
-        ]
-    )
+    return _broken_rules(_ingest_checks())
 
 
 def parse_feed(raw: DataFrame) -> DataFrame:
@@ -130,8 +142,7 @@ def first_delivery(valid: DataFrame) -> DataFrame:
 
 def clean_feed(raw: DataFrame) -> DataFrame:
     """The clean feed of a delivered transaction table (lazy)."""
-    parsed = parse_feed(raw)
-    valid = parsed.filter(F.size("_errors") == 0).drop("_errors")
+    valid = parse_feed(raw.filter(ingest_valid())).drop("_errors")
     return first_delivery(valid)
 
 
@@ -210,9 +221,9 @@ def validate_utf(raw: DataFrame) -> DataFrame:
 CLEAN_FEED_SQL = r"""
 WITH parsed AS (
   SELECT customer_id, account_id, tx_id,
-    CASE WHEN regexp_full_match(tx_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    CASE WHEN regexp_full_match(tx_date, '([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
          THEN CAST(try_strptime(tx_date, '%Y-%m-%d') AS DATE) END AS d_tx,
-    CASE WHEN regexp_full_match(posting_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    CASE WHEN regexp_full_match(posting_date, '([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
          THEN CAST(try_strptime(posting_date, '%Y-%m-%d') AS DATE) END AS d_post,
     CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
          THEN CAST(amount AS DOUBLE) END AS amt,
@@ -223,9 +234,9 @@ WITH parsed AS (
     coalesce(lower(trim(is_recurring_flag)) IN ('true','1','yes','y','t'), false) AS is_recurring_flag,
     coalesce(lower(trim(is_variable_amount)) IN ('true','1','yes','y','t'), false) AS is_variable_amount,
     counterparty_key,
-    CASE WHEN regexp_full_match(recurrence_start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    CASE WHEN regexp_full_match(recurrence_start_date, '([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
          THEN CAST(try_strptime(recurrence_start_date, '%Y-%m-%d') AS DATE) END AS rs,
-    CASE WHEN regexp_full_match(recurrence_end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    CASE WHEN regexp_full_match(recurrence_end_date, '([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
          THEN CAST(try_strptime(recurrence_end_date, '%Y-%m-%d') AS DATE) END AS re,
     ingest_seq
   FROM bank_tx
@@ -254,7 +265,7 @@ FROM (
     CASE WHEN customer_id IS NULL OR trim(customer_id) = '' THEN 'missing_customer_id' END,
     CASE WHEN account_id IS NULL OR trim(account_id) = '' THEN 'missing_account_id' END,
     CASE WHEN tx_id IS NULL OR trim(tx_id) = '' THEN 'missing_tx_id' END,
-    CASE WHEN NOT coalesce(regexp_full_match(tx_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    CASE WHEN NOT coalesce(regexp_full_match(tx_date, '([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
               AND try_strptime(tx_date, '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date' END,
     CASE WHEN NOT coalesce(regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false)
          THEN 'bad_amount' END,

@@ -124,9 +124,9 @@ def upload_as_feed(upload: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) of the normalised client export.
 NORMALIZE_UPLOAD_SQL = """
 SELECT TransactionID AS tx_id, AccountID AS account_id, CustomerId AS customer_id,
-  CASE WHEN regexp_full_match(substr(TransactionDate, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  CASE WHEN regexp_full_match(substr(TransactionDate, 1, 10), '([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
        THEN CAST(try_strptime(substr(TransactionDate, 1, 10), '%Y-%m-%d') AS DATE) END AS tx_date,
-  CASE WHEN regexp_full_match(substr(PostingDate, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  CASE WHEN regexp_full_match(substr(PostingDate, 1, 10), '([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
        THEN CAST(try_strptime(substr(PostingDate, 1, 10), '%Y-%m-%d') AS DATE) END AS posting_date,
   Amount AS amount, CurrencyCode AS currency, Direction AS direction, CategoryCode AS category,
   DescriptionRaw AS description_raw, CounterpartyType AS counterparty_type,

@@ -512,16 +512,22 @@ def accuracy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write per-customer and per-account-type backtest results; return the
     per-customer table with the account type."""
     run = shared_run(spark, tables_dir)
+    from flowlens.sources.sinks import write_results
+
     per_customer = materialise(_backtest(run), "backtest")
     profiles = run.table("customer_profile")
     folder = fresh_folder(spark, "accuracy_backtest")
-    per_customer.write.mode("overwrite").parquet(os.path.join(folder, "per_customer"))
-    bt.backtest_summary(per_customer, profiles, run.config.wmape_threshold).write.mode("overwrite").parquet(
-        os.path.join(folder, "summary")
-    )
-    return spark.read.parquet(os.path.join(folder, "per_customer")).join(
-        profiles.select("customer_id", "account_type"), "customer_id", "left"
+    flat = per_customer.join(profiles.select("customer_id", "account_type"), "customer_id", "left")
+    write_results(flat, os.path.join(folder, "per_customer"))
+    csv_ready = flat.select(
+        *[c for c in flat.columns if c != "wmape_by_month"],
+        *[F.col("wmape_by_month")[i].alias(f"wmape_m{i + 1}") for i in range(run.config.backtest_holdout_months)],
     )
+    write_results(csv_ready, os.path.join(folder, "per_customer_csv"), "csv")
+    summary = bt.backtest_summary(per_customer, profiles, run.config.wmape_threshold)
+    write_results(summary, os.path.join(folder, "summary"))
+    write_results(summary, os.path.join(folder, "summary_csv"), "csv")
+    return spark.read.parquet(os.path.join(folder, "per_customer"))
 
 
 # ---------------------------------------------------------------- whole runs
@@ -532,8 +538,9 @@ def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run = shared_run(spark, tables_dir)
     folder = fresh_folder(spark, "forecast_run")
-    publish(run.recomposed_selected, _payload(run).select("customer_id", "payload_json"), folder)
-    return spark.read.parquet(os.path.join(folder, "forecasts"))
+    forecasts = run.recomposed_selected
+    publish(forecasts, _payload(run).select("customer_id", "payload_json"), folder)
+    return spark.read.parquet(os.path.join(folder, "forecasts")).select(*forecasts.columns)
 
 
 def forecast_upload(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,22 +14,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+FORMATS = ("parquet", "csv", "json")
+
+
 def _write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    (
+    if fmt not in FORMATS:
+        raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
+    writer = (
         df.repartition("customer_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("customer_id")
         .format(fmt)
-        .save(path)
     )
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)
 
 
-def publish_forecasts(forecasts: DataFrame, outliers: DataFrame, folder: str) -> None:
-    """Write forecast rows to ``<folder>/forecasts`` and one audit JSON record
-    per customer (its forecast rows and outlier records) to
-    ``<folder>/audit``."""
-    _write_partitioned(forecasts, os.path.join(folder, "forecasts"))
+def publish_forecasts(forecasts: DataFrame, outliers: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Write forecast rows to ``<folder>/forecasts`` (Parquet or CSV with a
+    header) and one audit JSON record per customer (its forecast rows and
+    outlier records) to ``<folder>/audit``."""
+    _write_partitioned(forecasts, os.path.join(folder, "forecasts"), fmt)
     fc = forecasts.groupBy("customer_id").agg(
         F.array_sort(F.collect_list(F.struct(*[c for c in forecasts.columns if c != "customer_id"]))).alias("forecast")
     )
@@ -40,7 +47,18 @@ def publish_forecasts(forecasts: DataFrame, outliers: DataFrame, folder: str) ->
     _write_partitioned(audit, os.path.join(folder, "audit"), "json")
 
 
-def publish(forecasts: DataFrame, payload_json: DataFrame, folder: str) -> None:
+def publish(forecasts: DataFrame, payload_json: DataFrame, folder: str, fmt: str = "parquet") -> None:
     """Write forecast rows and the audit payload JSON of each customer."""
-    _write_partitioned(forecasts, os.path.join(folder, "forecasts"))
+    _write_partitioned(forecasts, os.path.join(folder, "forecasts"), fmt)
     _write_partitioned(payload_json.select("customer_id", "payload_json"), os.path.join(folder, "audit"), "json")
+
+
+def write_results(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a small result table (suite results, summaries) as one file set
+    in Parquet or CSV with a header."""
+    if fmt not in FORMATS:
+        raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)

@@ -291,3 +291,24 @@ def test_residual_features_use_calendar_lags(spark):
     assert rows["2024-02"].lag_1 == 0.0 and rows["2024-04"].lag_1 is None and rows["2024-04"].lag_2 == 1.0
     assert rows["2025-01"].lag_12 == 0.0 and rows["2025-02"].lag_12 == 1.0
     assert rows["2025-02"].trend_index == 13 and rows["2025-02"].month_of_year == 2
+
+
+def test_publish_replaces_only_run_customers(spark, tmp_path):
+    import json
+    import os
+
+    from flowlens.sources.sinks import publish_forecasts
+
+    cols = "customer_id string, month_key string, h int, forecast_total double"
+    first = spark.createDataFrame([("A", "2026-01", 1, 1.0), ("B", "2026-01", 1, 2.0), ("B", "2026-02", 2, 3.0)], cols)
+    outl = spark.createDataFrame([("B", "2025-05", 9.0)], "customer_id string, month_key string, score double")
+    folder = str(tmp_path / "published")
+    publish_forecasts(first, outl, folder)
+    second = spark.createDataFrame([("B", "2026-03", 1, 5.0)], cols)
+    for _ in range(2):
+        publish_forecasts(second, outl.limit(0), folder)
+        table = sorted(tuple(r) for r in spark.read.parquet(os.path.join(folder, "forecasts")).select(
+            "customer_id", "month_key", "h", "forecast_total").collect())
+        assert table == [("A", "2026-01", 1, 1.0), ("B", "2026-03", 1, 5.0)]
+    audit_b = [json.loads(x) for x in spark.read.text(os.path.join(folder, "audit", "customer_id=B")).toPandas().value]
+    assert len(audit_b) == 1 and audit_b[0]["outliers"] == [] and audit_b[0]["forecast"][0]["forecast_total"] == 5.0

@@ -3,7 +3,8 @@
 ``FlowRun`` reads the input tables once and exposes every stage of the
 engine as a property.  Stages that are costly to recompute and read by several outputs (the
 clean feed, each transfer-matching round, the transfer-marked feed, the
-tagged external feed and the fitted model candidates) are materialised once per
+tagged external feed, the monthly, decomposed and treated month tables,
+the fitted model candidates and the selected forecasts) are materialised once per
 run as Parquet tables in the session's shared checkpoint folder: the rest
 of the plan reads them instead of re-running ingestion or the iterative
 transfer matching, and lineage stays short if an executor is lost.
@@ -105,7 +106,7 @@ class FlowRun:
     def monthly(self) -> DataFrame:
         from flowlens.operators.monthly import monthly_necf
 
-        return monthly_necf(self.external)
+        return self._materialise(monthly_necf(self.external), "monthly")
 
     # ---- recurrence -------------------------------------------------------
     @cached_property
@@ -133,7 +134,7 @@ class FlowRun:
     def decomposed(self) -> DataFrame:
         from flowlens.operators.decompose import decompose
 
-        return decompose(self.tagged, self.mask_choice)
+        return self._materialise(decompose(self.tagged, self.mask_choice), "decomposed")
 
     @cached_property
     def projection(self) -> DataFrame:
@@ -147,7 +148,9 @@ class FlowRun:
         from flowlens.operators.outliers import treat_residual
 
         cfg = self.config
-        return treat_residual(self.decomposed, cfg.outlier_method, cfg.outlier_threshold, cfg.treatment)
+        return self._materialise(
+            treat_residual(self.decomposed, cfg.outlier_method, cfg.outlier_threshold, cfg.treatment), "treated"
+        )
 
     @cached_property
     def outliers(self) -> DataFrame:
@@ -209,9 +212,10 @@ class FlowRun:
         from flowlens.operators.forecast import recompose, winner_forecast
 
         residual = winner_forecast(self.candidates, self.selected, self.naive)
-        return recompose(residual.drop("model"), self.projection, self.delta).join(
+        totals = recompose(residual.drop("model"), self.projection, self.delta).join(
             residual.select("customer_id", "h", "model"), ["customer_id", "h"]
         )
+        return self._materialise(totals, "forecasts")
 
     # ---- quality ------------------------------------------------------------
     @cached_property

@@ -48,9 +48,12 @@ def publish_forecasts(forecasts: DataFrame, outliers: DataFrame, folder: str, fm
 
 
 def publish(forecasts: DataFrame, payload_json: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Write forecast rows and the audit payload JSON of each customer."""
-    _write_partitioned(forecasts, os.path.join(folder, "forecasts"), fmt)
-    _write_partitioned(payload_json.select("customer_id", "payload_json"), os.path.join(folder, "audit"), "json")
+    """Write the forecast rows of a whole run and one audit payload JSON
+    record per customer as plain table sets in ``folder`` (a run's own
+    output folder: no per-customer directories, which would not scale to
+    millions of customers)."""
+    write_results(forecasts, os.path.join(folder, "forecasts"), fmt)
+    payload_json.select("payload_json").write.mode("overwrite").text(os.path.join(folder, "audit"))
 
 
 def write_results(df: DataFrame, path: str, fmt: str = "parquet") -> None:

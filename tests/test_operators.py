@@ -312,3 +312,47 @@ def test_publish_replaces_only_run_customers(spark, tmp_path):
         assert table == [("A", "2026-01", 1, 1.0), ("B", "2026-03", 1, 5.0)]
     audit_b = [json.loads(x) for x in spark.read.text(os.path.join(folder, "audit", "customer_id=B")).toPandas().value]
     assert len(audit_b) == 1 and audit_b[0]["outliers"] == [] and audit_b[0]["forecast"][0]["forecast_total"] == 5.0
+
+
+def test_csv_feed_round_trip(spark, tmp_path):
+    import os
+
+    from flowlens.sources.feed import CLEAN_COLUMNS, clean_feed
+    from flowlens.sources.files import read_contracts, read_transactions
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    feed = spark.read.parquet(os.path.join(tables, "bank_tx.parquet"))
+    path = str(tmp_path / "feed_csv")
+    (
+        feed.drop("ingest_ts")
+        .write.option("header", "true")
+        .option("nullValue", "\\N")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    again = read_transactions(spark, path, "csv", null_value="\\N")
+    a = sorted((tuple(r) for r in clean_feed(again).select(*CLEAN_COLUMNS).collect()), key=repr)
+    b = sorted((tuple(r) for r in clean_feed(feed).select(*CLEAN_COLUMNS).collect()), key=repr)
+    assert a == b
+
+    # A layout with other names, no customer or direction column (made up).
+    other = spark.createDataFrame(
+        [("T1", "ACC9", "2024-01-05", "-12.5", "eur", "RENT"), ("T2", "ACC9", "2024-01-06", "100", "EUR", "SALARY")],
+        "TxID string, AccountId string, TxDate string, Amount string, Currency string, Category string",
+    )
+    other_path = str(tmp_path / "other_csv")
+    other.write.option("header", "true").csv(other_path)
+    rows = {r.tx_id: r for r in read_transactions(spark, other_path, "csv").collect()}
+    assert rows["T1"].customer_id == "ACC9" and rows["T1"].direction == "DEBIT" and rows["T2"].direction == "CREDIT"
+    assert rows["T1"].is_variable_amount == "false" and rows["T1"].transfer_link_id is None
+
+    contracts = spark.createDataFrame(
+        [("K1", "C1", "Landlord", "MANDATE", "-1200", "2026-06-01", "false", "2025-01-01 00:00:00")],
+        "CounterpartyKey string, CustomerId string, DisplayName string, ContractType string, "
+        "ContractualAmount string, RecurrenceEndDate string, IsVariableAmount string, UpdatedAt string",
+    )
+    cpath = str(tmp_path / "contracts_csv")
+    contracts.write.option("header", "true").csv(cpath)
+    c = read_contracts(spark, cpath, "csv").first()
+    assert c.counterparty_key == "K1" and c.contractual_amount == -1200.0 and c.recurrence_end_date == dt.date(2026, 6, 1)

@@ -134,3 +134,57 @@ def test_recompose_laws(case):
     fc = q.forecast_naive(case["spark"], case["tables"]).toPandas()
     m = rc.merge(fc, on=["customer_id", "h"])
     assert np.allclose(m.upper_ci - m.lower_ci, m.upper - m.lower, atol=0.02)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_matching_on_contested_random_tables(spark, seed):
+    # Made-up tables where many legs compete for the same partners: few
+    # amounts, several accounts, dates within a week, shared link ids.
+    import datetime as dt
+    import random
+
+    from pyspark.sql import types as T
+
+    from flowlens.operators.transfers import transfer_rules
+
+    rng = random.Random(seed)
+    rows = []
+    for i in range(400):
+        cust = f"C{rng.randint(0, 2)}"
+        amount = rng.choice([100.0, 250.5, 1000.0, 0.0]) * rng.choice([1, -1])
+        if rng.random() < 0.05:
+            amount *= 1.000004
+        rows.append(
+            (
+                cust,
+                f"{cust}-A{rng.randint(0, 2)}",
+                f"T{rng.randint(0, 60):03d}",
+                dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 6)),
+                amount,
+                rng.choice(["OTHER", "TRANSFER_OUT", "savings_withdrawal", "RENT"]),
+                rng.choice([None, None, None, f"L{rng.randint(0, 8)}"]),
+                i,
+            )
+        )
+    schema = T.StructType(
+        [
+            T.StructField("customer_id", T.StringType()),
+            T.StructField("account_id", T.StringType()),
+            T.StructField("tx_id", T.StringType()),
+            T.StructField("tx_date", T.DateType()),
+            T.StructField("amount", T.DoubleType()),
+            T.StructField("category", T.StringType()),
+            T.StructField("transfer_link_id", T.StringType()),
+            T.StructField("ingest_seq", T.LongType()),
+        ]
+    )
+    # One row per (account_id, tx_id), as in the clean feed.
+    seen, unique = set(), []
+    for r in rows:
+        if (r[1], r[2]) not in seen:
+            seen.add((r[1], r[2]))
+            unique.append(r)
+    df = spark.createDataFrame(unique, schema)
+    got = {(r.account_id, r.tx_id): (r.transfer_match_id, r.method) for r in transfer_rules(spark, df).collect()}
+    expected = plain.detect_transfers(pd.DataFrame(unique, columns=[f.name for f in schema.fields]))
+    assert got == expected

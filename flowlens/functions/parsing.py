@@ -17,7 +17,7 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Exact money type: the feed carries at most six decimals, so sums in this
 # type are exact and independent of summation order.
-MONEY = "decimal(22,6)"
+MONEY = "decimal(30,6)"
 
 
 def _col(c) -> Column:

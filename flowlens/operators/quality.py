@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.parsing import month_key, plain_decimal, strict_date
+from flowlens.functions.parsing import money, month_key, plain_decimal, strict_date
 from flowlens.sources.feed import CLEAN_COLUMNS, FEED_FIELDS
 
 # Fields every transaction must carry.
@@ -125,7 +125,7 @@ def contract_stats(raw: DataFrame) -> DataFrame:
         F.min("tx_date").alias("first_date"),
         F.max("tx_date").alias("last_date"),
         F.count_distinct("month_key").alias("months"),
-        F.sum(F.col("amount").cast("decimal(22,6)")).cast("double").alias("amount_sum"),
+        F.sum(money("amount")).cast("double").alias("amount_sum"),
         F.avg("amount").alias("amount_mean"),
         F.stddev_samp("amount").alias("amount_std"),
     )
@@ -280,7 +280,7 @@ CONTRACT_STATS_SQL = f"""
 WITH p AS ({_PARSED_SQL})
 SELECT customer_id, count(*) AS rows, count(DISTINCT tx_id) AS distinct_tx_ids,
   min(d) AS first_date, max(d) AS last_date, count(DISTINCT strftime(d, '%Y-%m')) AS months,
-  CAST(sum(CAST(amt AS DECIMAL(22,6))) AS DOUBLE) AS amount_sum, avg(amt) AS amount_mean,
+  CAST(sum(CAST(amt AS DECIMAL(30,6))) AS DOUBLE) AS amount_sum, avg(amt) AS amount_mean,
   stddev_samp(amt) AS amount_std
 FROM p GROUP BY customer_id
 """

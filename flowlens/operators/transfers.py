@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.parsing import money
 from flowlens.operators.matching import greedy_matching, rank_within
 
 # Category names that mark a leftover row as an internal transfer.
@@ -206,7 +207,7 @@ def netting_summary(marked: DataFrame) -> DataFrame:
     per_method = (
         marked.filter(F.col("is_internal_transfer"))
         .groupBy("customer_id", "transfer_detection_method")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs(F.col("amount")).cast("decimal(22,6)")).alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(money(F.abs(F.col("amount")))).alias("v"))
     )
     per_customer = per_method.groupBy("customer_id").agg(
         F.sum("n").alias("transfers_removed"),

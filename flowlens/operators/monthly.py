@@ -97,6 +97,17 @@ def future_months(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     ).select("customer_id", F.col("h").cast("int").alias("h"), add_months_key(F.col("_last"), F.col("h")).alias("month_key"))
 
 
+# Categories the accuracy suite leaves out of actual flows; an early variant
+# of the monthly features left out only TRANSFER_OUT.
+ACTUALS_EXCLUDED = ("TRANSFER_IN", "TRANSFER_OUT")
+
+
+def actuals_rows(clean: DataFrame, excluded=ACTUALS_EXCLUDED) -> DataFrame:
+    """Clean rows counted as actual flows: all but the named transfer
+    categories (exact names), with no pairing of transfer legs."""
+    return clean.filter(~F.col("category").isin(*excluded))
+
+
 def monthly_actuals(tagged: DataFrame) -> DataFrame:
     """Monthly net flow of tagged rows split into the predictable
     (recurring) part and the residual."""

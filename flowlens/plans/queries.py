@@ -228,7 +228,7 @@ def monthly_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actuals as the accuracy suite measures them: all clean rows but the
     two transfer categories, tagged by the recurrence rules, no pairing."""
     run = shared_run(spark, tables_dir)
-    rows = run.clean.filter(~F.col("category").isin("TRANSFER_IN", "TRANSFER_OUT"))
+    rows = mon.actuals_rows(run.clean)
     patterns = rec.discover_patterns(rows)
     tagged = rec.apply_recurrence(rows, patterns, run.config.min_pattern_confidence)
     return mon.monthly_actuals(tagged)

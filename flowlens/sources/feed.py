@@ -92,18 +92,22 @@ def ingest_errors() -> Column:
     return _broken_rules(_ingest_checks())
 
 
-def parse_feed(raw: DataFrame) -> DataFrame:
+def parse_feed(raw: DataFrame, fill_missing_posting_date: bool = True) -> DataFrame:
     """Typed view of delivered lines (nothing dropped), with ``_errors``:
-    the ingestion rules each line breaks."""
+    the ingestion rules each line breaks.  A missing or unparsable posting
+    date takes the value date unless ``fill_missing_posting_date`` is off."""
     tx_date = strict_date("tx_date")
     amount = plain_decimal("amount")
     errors = ingest_errors()
+    posting = strict_date("posting_date")
+    if fill_missing_posting_date:
+        posting = F.coalesce(posting, tx_date)
     return raw.select(
         "customer_id",
         "account_id",
         "tx_id",
         tx_date.alias("tx_date"),
-        F.coalesce(strict_date("posting_date"), tx_date).alias("posting_date"),
+        posting.alias("posting_date"),
         amount.alias("amount"),
         currency_norm("currency").alias("currency"),
         "direction",
@@ -140,9 +144,9 @@ def first_delivery(valid: DataFrame) -> DataFrame:
     )
 
 
-def clean_feed(raw: DataFrame) -> DataFrame:
+def clean_feed(raw: DataFrame, fill_missing_posting_date: bool = True) -> DataFrame:
     """The clean feed of a delivered transaction table (lazy)."""
-    valid = parse_feed(raw.filter(ingest_valid())).drop("_errors")
+    valid = parse_feed(raw.filter(ingest_valid()), fill_missing_posting_date).drop("_errors")
     return first_delivery(valid)
 
 

@@ -21,7 +21,7 @@ from flowlens.functions.months import add_months_key, month_index
 from flowlens.operators import models as M
 from flowlens.session import ship_package
 
-# Candidate models: name -> (complexity, evaluation order).
+# Candidate models in evaluation order: name -> complexity (simpler wins ties).
 CANDIDATES = {
     "naive": 0,
     "holt_winters": 1,
@@ -33,8 +33,6 @@ SIMPLER_WITHIN = 0.5
 # Training months a candidate needs before it is tried.
 MIN_TRAIN = {"naive": 0, "holt_winters": 12, "sarima": 24, "sarimax": 24}
 
-FORECAST_STRUCT = "array<struct<h:int,month_key:string,forecast_mean:double,lower:double,upper:double>>"
-
 
 # --------------------------------------------------------------------------
 # naive model and holdout metrics (pure Spark expressions)

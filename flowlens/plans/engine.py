@@ -15,9 +15,27 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT_CONFIG, ForecastConfig
+from flowlens.operators.decompose import decompose, deterministic_projection, recurring_mask_choice
+from flowlens.operators.forecast import (
+    evaluate_models,
+    exog_vectors,
+    forecast_metrics,
+    known_future_delta,
+    naive_forecast,
+    recompose,
+    select_model,
+    winner_forecast,
+)
+from flowlens.operators.monthly import ledger_months, monthly_necf
+from flowlens.operators.outliers import outlier_records, treat_residual
+from flowlens.operators.quality import quality_score
+from flowlens.operators.recurrence import apply_recurrence, discover_patterns
+from flowlens.operators.transfers import net_transfers, netting_summary, transfer_rules
 from flowlens.sources import feed as feed_src
+from flowlens.sources.contracts import current_contracts
 from flowlens.sources.tables import materialise, read_table
 
 
@@ -61,29 +79,21 @@ class FlowRun:
 
     @cached_property
     def contracts(self) -> DataFrame:
-        from flowlens.sources.contracts import current_contracts
-
         return current_contracts(self.table("contract_ref"))
 
     @cached_property
     def ledger(self) -> DataFrame:
-        from flowlens.operators.monthly import ledger_months
-
         return ledger_months(self.table("monthly_ledger"))
 
     # ---- transfers ----------------------------------------------------
     @cached_property
     def transfer_marks(self) -> DataFrame:
-        from flowlens.operators.transfers import transfer_rules
-
         return transfer_rules(self.spark, self.clean, self.config.date_tolerance_days)
 
     @cached_property
     def marked(self) -> DataFrame:
         """The clean feed with transfer flags, written once: every flow
         statistic starts from it, so later plans begin at a table scan."""
-        from pyspark.sql import functions as F
-
         marks = self.transfer_marks.select(
             "account_id",
             "tx_id",
@@ -97,28 +107,20 @@ class FlowRun:
 
     @cached_property
     def external(self) -> DataFrame:
-        from flowlens.operators.transfers import net_transfers
-
         return net_transfers(self.marked)
 
     # ---- monthly --------------------------------------------------------
     @cached_property
     def monthly(self) -> DataFrame:
-        from flowlens.operators.monthly import monthly_necf
-
         return self._materialise(monthly_necf(self.external), "monthly")
 
     # ---- recurrence -------------------------------------------------------
     @cached_property
     def patterns(self) -> DataFrame:
-        from flowlens.operators.recurrence import discover_patterns
-
         return discover_patterns(self.external)
 
     @cached_property
     def tagged(self) -> DataFrame:
-        from flowlens.operators.recurrence import apply_recurrence
-
         return self._materialise(
             apply_recurrence(self.external, self.patterns, self.config.min_pattern_confidence), "tagged"
         )
@@ -126,27 +128,19 @@ class FlowRun:
     # ---- decomposition --------------------------------------------------
     @cached_property
     def mask_choice(self) -> DataFrame:
-        from flowlens.operators.decompose import recurring_mask_choice
-
         return recurring_mask_choice(self.tagged)
 
     @cached_property
     def decomposed(self) -> DataFrame:
-        from flowlens.operators.decompose import decompose
-
         return self._materialise(decompose(self.tagged, self.mask_choice), "decomposed")
 
     @cached_property
     def projection(self) -> DataFrame:
-        from flowlens.operators.decompose import deterministic_projection
-
         return deterministic_projection(self.decomposed)
 
     # ---- outliers ---------------------------------------------------------
     @cached_property
     def treated(self) -> DataFrame:
-        from flowlens.operators.outliers import treat_residual
-
         cfg = self.config
         return self._materialise(
             treat_residual(self.decomposed, cfg.outlier_method, cfg.outlier_threshold, cfg.treatment), "treated"
@@ -154,33 +148,23 @@ class FlowRun:
 
     @cached_property
     def outliers(self) -> DataFrame:
-        from flowlens.operators.outliers import outlier_records
-
         return outlier_records(self.treated)
 
     # ---- forecasting ------------------------------------------------------
     @cached_property
     def naive(self) -> DataFrame:
-        from flowlens.operators.forecast import naive_forecast
-
         return naive_forecast(self.treated, self.config.horizon, self.config.z)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        from flowlens.operators.forecast import forecast_metrics
-
         return forecast_metrics(self.treated, self.config.test_size, self.config.wmape_threshold)
 
     @cached_property
     def exog(self) -> DataFrame:
-        from flowlens.operators.forecast import exog_vectors
-
         return exog_vectors(self.table("exog_monthly"))
 
     @cached_property
     def candidates(self) -> DataFrame:
-        from flowlens.operators.forecast import evaluate_models
-
         cfg = self.config
         return self._materialise(
             evaluate_models(self.treated, cfg.horizon, cfg.test_size, cfg.z, self.exog), "candidates"
@@ -188,29 +172,21 @@ class FlowRun:
 
     @cached_property
     def selected(self) -> DataFrame:
-        from flowlens.operators.forecast import select_model
-
         return select_model(self.candidates, self.config.wmape_threshold)
 
     @cached_property
     def delta(self) -> DataFrame:
-        from flowlens.operators.forecast import known_future_delta
-
         return known_future_delta(self.monthly, self.contracts, self.config.horizon)
 
     @cached_property
     def recomposed(self) -> DataFrame:
         """Total forecast from the naive residual model (the fixed model of
         the reporting queries)."""
-        from flowlens.operators.forecast import recompose
-
         return recompose(self.naive, self.projection, self.delta)
 
     @cached_property
     def recomposed_selected(self) -> DataFrame:
         """Total forecast from each customer's selected residual model."""
-        from flowlens.operators.forecast import recompose, winner_forecast
-
         residual = winner_forecast(self.candidates, self.selected, self.naive)
         totals = recompose(residual.drop("model"), self.projection, self.delta).join(
             residual.select("customer_id", "h", "model"), ["customer_id", "h"]
@@ -220,12 +196,8 @@ class FlowRun:
     # ---- quality ------------------------------------------------------------
     @cached_property
     def quality(self) -> DataFrame:
-        from flowlens.operators.quality import quality_score
-
         return quality_score(self.clean)
 
     @cached_property
     def netting(self) -> DataFrame:
-        from flowlens.operators.transfers import netting_summary
-
         return netting_summary(self.marked)

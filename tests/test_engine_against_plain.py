@@ -188,3 +188,65 @@ def test_matching_on_contested_random_tables(spark, seed):
     got = {(r.account_id, r.tx_id): (r.transfer_match_id, r.method) for r in transfer_rules(spark, df).collect()}
     expected = plain.detect_transfers(pd.DataFrame(unique, columns=[f.name for f in schema.fields]))
     assert got == expected
+
+
+def _plain_treated(case):
+    out = {}
+    for c, g in case["dec"].sort_values("month_key").groupby("customer_id"):
+        _score, _flag, clean = plain.mz_treat(g.residual.to_numpy())
+        out[c] = (list(g.month_key), clean)
+    return out
+
+
+def test_forecast_metrics(case):
+    got = q.forecast_metrics(case["spark"], case["tables"]).toPandas().set_index("customer_id")
+    expected = {}
+    for c, (_months, y) in _plain_treated(case).items():
+        if len(y) <= 4:
+            continue
+        train, test = y[:-4], y[-4:]
+        yhat = np.mean(train[-3:])
+        err = test - yhat
+        denom = np.abs(test).sum()
+        wm = 100.0 if denom == 0 else 100.0 * np.abs(err).sum() / denom
+        nz = test != 0
+        mape = 100.0 * np.mean(np.abs(err[nz]) / np.abs(test[nz])) if nz.any() else 100.0
+        expected[c] = (wm, mape, float(np.sqrt(np.mean(err**2))))
+    assert set(got.index) == set(expected)
+    for c, (wm, mape, rmse) in expected.items():
+        assert close(got.loc[c, "wmape"], wm, 1e-6) and close(got.loc[c, "mape"], mape, 1e-6)
+        assert close(got.loc[c, "rmse"], rmse, 1e-6)
+        assert bool(got.loc[c, "meets_threshold"]) == (wm <= 20)
+
+
+def test_known_future_delta_and_recompose(case):
+    spark, tables, run = case["spark"], case["tables"], case["run"]
+    contracts = run.contracts.toPandas()
+    monthly = plain.monthly_necf(case["ext"])
+    last = monthly.groupby("customer_id").month_key.max().to_dict()
+    expected = {}
+    for c, lm in last.items():
+        window = {plain.add_months(lm, h): h for h in range(1, 13)}
+        rows = contracts[(contracts.customer_id == c) & contracts.recurrence_end_date.notna()]
+        for r in rows.itertuples():
+            mk = f"{r.recurrence_end_date.year:04d}-{r.recurrence_end_date.month:02d}"
+            if mk in window:
+                d, names = expected.get((c, mk), (0.0, []))
+                amt = 0.0 if pd.isna(r.contractual_amount) else -r.contractual_amount
+                expected[(c, mk)] = (d + amt, names + ([r.display_name] if r.display_name is not None else []))
+    got = {(r.customer_id, r.month_key): (r.delta_value, r.names) for r in q.known_future_delta(spark, tables).collect()}
+    assert set(got) == set(expected)
+    for k, (d, names) in expected.items():
+        assert close(got[k][0], d, 1e-6) and got[k][1] == ", ".join(sorted(names))
+
+    rc = q.recompose_forecast(spark, tables).toPandas().set_index(["customer_id", "h"])
+    treated = _plain_treated(case)
+    for c, g in case["dec"].sort_values("month_key").groupby("customer_id"):
+        base, trend, _conf, _method = plain.projection(g.deterministic_base.to_numpy())
+        mean, lo, hi = plain.naive(treated[c][1])
+        for h in (1, 6, 12):
+            mk = plain.add_months(g.month_key.iloc[-1], h)
+            delta = expected.get((c, mk), (0.0, []))[0]
+            total = mean + base + trend * h + delta
+            assert abs(rc.loc[(c, h), "forecast_total"] - round(total, 2)) <= 0.011
+            assert abs(rc.loc[(c, h), "upper_ci"] - round(hi + base + trend * h + delta, 2)) <= 0.011

@@ -175,7 +175,7 @@ def dq_contract(
     checks = [
         ("min_transactions", None, E, F.col("rows") < MIN_ROWS, rows),
         ("future_dates", None, E, F.col("future") > 0, F.col("future")),
-        ("no_valid_dates", None, E, F.col("valid_dates") == 0, F.lit(0.0)),
+        ("no_valid_dates", None, E, F.col("valid_dates") == 0, rows - F.col("valid_dates")),
         ("min_months", None, E, (F.col("valid_dates") > 0) & (months < MIN_MONTHS), months),
     ]
     checks += [
@@ -327,7 +327,7 @@ WITH p AS (
 ), r AS (
 SELECT customer_id, 'min_transactions' AS rule, NULL AS field, 'error' AS severity, rows AS measured FROM agg WHERE rows < {MIN_ROWS}
 UNION ALL SELECT customer_id, 'future_dates', NULL, 'error', future FROM agg WHERE future > 0
-UNION ALL SELECT customer_id, 'no_valid_dates', NULL, 'error', 0 FROM agg WHERE valid_dates = 0
+UNION ALL SELECT customer_id, 'no_valid_dates', NULL, 'error', rows - valid_dates FROM agg WHERE valid_dates = 0
 UNION ALL SELECT customer_id, 'min_months', NULL, 'error', months FROM agg WHERE valid_dates > 0 AND months < {MIN_MONTHS}
 UNION ALL {required}
 UNION ALL SELECT customer_id, 'duplicate_tx_id', NULL, 'error', rows - distinct_ids FROM agg WHERE rows > distinct_ids

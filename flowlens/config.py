@@ -26,6 +26,8 @@ class ForecastConfig:
     min_pattern_confidence: float = 0.7
     as_of: _dt.date = _dt.date(2026, 1, 1)
     backtest_holdout_months: int = 12
+    # Keep only each customer's latest months as model input (None: all).
+    lookback_max_months: int | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.horizon <= 120:
@@ -40,6 +42,8 @@ class ForecastConfig:
             raise ValueError(f"unknown treatment {self.treatment!r}")
         if self.test_size < 1:
             raise ValueError("test_size must be >= 1")
+        if self.lookback_max_months is not None and self.lookback_max_months < 1:
+            raise ValueError("lookback_max_months must be >= 1")
 
     @property
     def z(self) -> float:

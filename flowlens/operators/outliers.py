@@ -144,7 +144,12 @@ def treat_residual(
     decomposed: DataFrame, method: str = "mzscore", threshold: float = 3.5, treatment: str = "median"
 ) -> DataFrame:
     """The month table with outlier flags, scores and treated residuals."""
-    flagged = detect(decomposed, method, threshold)
+    if method == "iforest":
+        from flowlens.operators.iforest import isolation_forest
+
+        flagged = isolation_forest(decomposed, threshold).drop("detector")
+    else:
+        flagged = detect(decomposed, method, threshold)
     treated = TREATMENTS[treatment](flagged)
     return treated.select(
         "customer_id",

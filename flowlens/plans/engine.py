@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.config import DEFAULT_CONFIG, ForecastConfig
@@ -146,6 +146,16 @@ class FlowRun:
             treat_residual(self.decomposed, cfg.outlier_method, cfg.outlier_threshold, cfg.treatment), "treated"
         )
 
+    @cached_property
+    def model_input(self) -> DataFrame:
+        """Treated months the models see: all of them, or each customer's
+        latest ``lookback_max_months`` when that limit is set."""
+        limit = self.config.lookback_max_months
+        if limit is None:
+            return self.treated
+        latest = Window.partitionBy("customer_id").orderBy(F.col("month_key").desc())
+        return self.treated.withColumn("_pos", F.row_number().over(latest)).filter(F.col("_pos") <= limit).drop("_pos")
+
     @cached_property
     def outliers(self) -> DataFrame:
         return outlier_records(self.treated)
@@ -153,11 +163,11 @@ class FlowRun:
     # ---- forecasting ------------------------------------------------------
     @cached_property
     def naive(self) -> DataFrame:
-        return naive_forecast(self.treated, self.config.horizon, self.config.z)
+        return naive_forecast(self.model_input, self.config.horizon, self.config.z)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return forecast_metrics(self.treated, self.config.test_size, self.config.wmape_threshold)
+        return forecast_metrics(self.model_input, self.config.test_size, self.config.wmape_threshold)
 
     @cached_property
     def exog(self) -> DataFrame:
@@ -167,7 +177,7 @@ class FlowRun:
     def candidates(self) -> DataFrame:
         cfg = self.config
         return self._materialise(
-            evaluate_models(self.treated, cfg.horizon, cfg.test_size, cfg.z, self.exog), "candidates"
+            evaluate_models(self.model_input, cfg.horizon, cfg.test_size, cfg.z, self.exog), "candidates"
         )
 
     @cached_property

@@ -68,7 +68,7 @@ def _broken_rules(checks) -> Column:
     )
 
 
-def _ingest_checks():
+def _ingest_rules():
     return [
         ("missing_customer_id", F.col("customer_id").isNull()),
         ("missing_account_id", F.col("account_id").isNull()),
@@ -82,14 +82,14 @@ def _ingest_checks():
 def ingest_valid() -> Column:
     """True when a delivered line passes every ingestion rule."""
     ok = F.lit(True)
-    for _name, broken in _ingest_checks():
+    for _name, broken in _ingest_rules():
         ok = ok & ~broken
     return ok
 
 
 def ingest_errors() -> Column:
     """Ingestion rules a delivered line breaks, in ``INGEST_RULES`` order."""
-    return _broken_rules(_ingest_checks())
+    return _broken_rules(_ingest_rules())
 
 
 def parse_feed(raw: DataFrame, fill_missing_posting_date: bool = True) -> DataFrame:

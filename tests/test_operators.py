@@ -355,3 +355,35 @@ def test_csv_feed_round_trip(spark, tmp_path):
     contracts.write.option("header", "true").csv(cpath)
     c = read_contracts(spark, cpath, "csv").first()
     assert c.counterparty_key == "K1" and c.contractual_amount == -1200.0 and c.recurrence_end_date == dt.date(2026, 6, 1)
+
+
+def test_lookback_limits_model_input(spark):
+    import os
+
+    from flowlens.config import ForecastConfig
+    from flowlens.plans.engine import FlowRun
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    run = FlowRun(spark, tables, ForecastConfig(lookback_max_months=6))
+    sizes = run.model_input.groupBy("customer_id").count().collect()
+    assert sizes and max(r["count"] for r in sizes) <= 6
+    full = FlowRun(spark, tables).naive.orderBy("customer_id", "h").collect()
+    limited = run.naive.orderBy("customer_id", "h").collect()
+    assert [r.forecast_mean for r in full] == [r.forecast_mean for r in limited]
+    with pytest.raises(ValueError):
+        ForecastConfig(lookback_max_months=0)
+
+
+def test_treat_residual_with_each_detector(spark):
+    import os
+
+    from flowlens.plans.engine import FlowRun
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    base = FlowRun(spark, tables)
+    months = base.decomposed.count()
+    for method in ("zscore", "iqr", "iforest"):
+        treated = out.treat_residual(base.decomposed, method, 3.5, "rolling_median")
+        rows = treated.collect()
+        assert len(rows) == months
+        assert all(r.residual_clean == r.residual_original for r in rows if not r.is_outlier)

@@ -28,6 +28,9 @@ class ForecastConfig:
     backtest_holdout_months: int = 12
     # Keep only each customer's latest months as model input (None: all).
     lookback_max_months: int | None = None
+    # Give the models every calendar month between a customer's first and
+    # last month, missing ones as zero residual (off: months as present).
+    fill_missing_months: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.horizon <= 120:

@@ -78,6 +78,21 @@ def month_gaps(clean: DataFrame) -> DataFrame:
     )
 
 
+def fill_months(treated: DataFrame, value: str = "residual_clean") -> DataFrame:
+    """Every calendar month between each customer's first and last month;
+    months without a row get ``value`` 0 (other columns null)."""
+    bounds = treated.groupBy("customer_id").agg(F.min("month_key").alias("_first"), F.max("month_key").alias("_last"))
+    calendar = bounds.select(
+        "customer_id",
+        F.explode(
+            F.sequence(month_start(F.col("_first")), month_start(F.col("_last")), F.expr("interval 1 month"))
+        ).alias("_m"),
+    ).select("customer_id", F.date_format("_m", "yyyy-MM").alias("month_key"))
+    return calendar.join(treated, ["customer_id", "month_key"], "left").withColumn(
+        value, F.coalesce(F.col(value), F.lit(0.0))
+    )
+
+
 def train_test_split(monthly: DataFrame, test_size: int = 4) -> DataFrame:
     """Label each customer-month 'train' or 'test' (the last ``test_size``
     months present), or 'insufficient' for customers with too few months."""

@@ -29,7 +29,7 @@ from flowlens.operators.forecast import (
     select_model,
     winner_forecast,
 )
-from flowlens.operators.monthly import ledger_months, monthly_necf
+from flowlens.operators.monthly import fill_months, ledger_months, monthly_necf
 from flowlens.operators.outliers import outlier_records, treat_residual
 from flowlens.operators.quality import quality_score
 from flowlens.operators.recurrence import apply_recurrence, discover_patterns
@@ -150,11 +150,14 @@ class FlowRun:
     def model_input(self) -> DataFrame:
         """Treated months the models see: all of them, or each customer's
         latest ``lookback_max_months`` when that limit is set."""
+        series = self.treated
+        if self.config.fill_missing_months:
+            series = fill_months(series)
         limit = self.config.lookback_max_months
         if limit is None:
-            return self.treated
+            return series
         latest = Window.partitionBy("customer_id").orderBy(F.col("month_key").desc())
-        return self.treated.withColumn("_pos", F.row_number().over(latest)).filter(F.col("_pos") <= limit).drop("_pos")
+        return series.withColumn("_pos", F.row_number().over(latest)).filter(F.col("_pos") <= limit).drop("_pos")
 
     @cached_property
     def outliers(self) -> DataFrame:

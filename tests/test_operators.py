@@ -387,3 +387,10 @@ def test_treat_residual_with_each_detector(spark):
         rows = treated.collect()
         assert len(rows) == months
         assert all(r.residual_clean == r.residual_original for r in rows if not r.is_outlier)
+
+
+def test_fill_months(spark):
+    months = ["2024-11", "2025-02", "2025-03"]
+    df = spark.createDataFrame([("C", m, 5.0) for m in months], "customer_id string, month_key string, residual_clean double")
+    rows = {r.month_key: r.residual_clean for r in mon.fill_months(df).collect()}
+    assert rows == {"2024-11": 5.0, "2024-12": 0.0, "2025-01": 0.0, "2025-02": 5.0, "2025-03": 5.0}

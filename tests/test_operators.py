@@ -394,3 +394,42 @@ def test_fill_months(spark):
     df = spark.createDataFrame([("C", m, 5.0) for m in months], "customer_id string, month_key string, residual_clean double")
     rows = {r.month_key: r.residual_clean for r in mon.fill_months(df).collect()}
     assert rows == {"2024-11": 5.0, "2024-12": 0.0, "2025-01": 0.0, "2025-02": 5.0, "2025-03": 5.0}
+
+
+def test_contract_upsert_is_stable_and_merges(spark, tmp_path):
+    from flowlens.sources.contracts import ingest_contracts
+
+    schema = (
+        "counterparty_key string, customer_id string, display_name string, contract_type string, "
+        "contractual_amount double, recurrence_end_date date, is_variable_amount boolean, "
+        "category_override string, updated_at timestamp"
+    )
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
+    # Made-up contract versions, including an invalid type and a blank key.
+    feed = spark.createDataFrame(
+        [
+            ("K1", "C1", "Loan", "LOAN", -200.0, dt.date(2026, 6, 1), None, None, t0),
+            ("K1", "C1", "Loan", "LOAN", -250.0, dt.date(2026, 9, 1), None, None, t1),
+            ("K2", "C1", "Gym", " subscription ", -30.0, None, True, None, t0),
+            (" ", "C1", "Blank", "GENERIC", 1.0, None, None, None, t0),
+        ],
+        schema,
+    )
+    table = str(tmp_path / "contracts")
+    first = ingest_contracts(spark, feed, table, str(tmp_path / "q1"))
+    rows = {r.counterparty_key: r for r in spark.read.parquet(table).collect()}
+    assert first.rejected == 2 and set(rows) == {"K1"}
+    assert rows["K1"].contractual_amount == -250.0 and rows["K1"].is_variable_amount is False
+    again = ingest_contracts(spark, feed, str(tmp_path / "contracts2"), str(tmp_path / "q2"),
+                             existing=spark.read.parquet(table))
+    assert sorted(tuple(r) for r in spark.read.parquet(again.table_path).collect()) == sorted(
+        tuple(r) for r in spark.read.parquet(table).collect())
+    newer = spark.createDataFrame(
+        [("K1", "C1", "Loan", "LOAN", -100.0, dt.date(2026, 12, 1), None, None, dt.datetime(2025, 9, 1)),
+         ("K3", "C2", "Card", "CARD_INSTALLMENT", -40.0, None, None, None, t0)],
+        schema,
+    )
+    merged = ingest_contracts(spark, newer, str(tmp_path / "contracts3"), str(tmp_path / "q3"),
+                              existing=spark.read.parquet(table))
+    rows = {r.counterparty_key: r for r in spark.read.parquet(merged.table_path).collect()}
+    assert set(rows) == {"K1", "K3"} and rows["K1"].contractual_amount == -100.0

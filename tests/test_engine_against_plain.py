@@ -250,3 +250,22 @@ def test_known_future_delta_and_recompose(case):
             total = mean + base + trend * h + delta
             assert abs(rc.loc[(c, h), "forecast_total"] - round(total, 2)) <= 0.011
             assert abs(rc.loc[(c, h), "upper_ci"] - round(hi + base + trend * h + delta, 2)) <= 0.011
+
+
+def test_netting_summary_and_report_laws(case):
+    spark, tables = case["spark"], case["tables"]
+    got = q.netting_summary(spark, tables).toPandas().set_index("customer_id")
+    clean = case["clean"]
+    marked = [(c, a, t, amt) for c, a, t, amt in zip(clean.customer_id, clean.account_id, clean.tx_id, clean.amount)
+              if (a, t) in case["marks"]]
+    assert set(got.index) == set(clean.customer_id)
+    for c in got.index:
+        mine = [amt for cc, _a, _t, amt in marked if cc == c]
+        assert got.loc[c, "transfers_removed"] == len(mine)
+        assert close(got.loc[c, "transfer_volume"], float(sum(abs(x) for x in mine)), 1e-6)
+    actuals = q.monthly_actuals(spark, tables).toPandas()
+    assert np.allclose(actuals.predictable + actuals.residual, actuals.net_cash_flow, atol=1e-6)
+    hf = q.history_and_forecast(spark, tables).toPandas()
+    assert not hf.duplicated(["customer_id", "month_key"]).any()
+    long = q.report_long(spark, tables).toPandas()
+    assert not long.duplicated(["customer_id", "month_key", "series"]).any()

@@ -269,3 +269,17 @@ def test_netting_summary_and_report_laws(case):
     assert not hf.duplicated(["customer_id", "month_key"]).any()
     long = q.report_long(spark, tables).toPandas()
     assert not long.duplicated(["customer_id", "month_key", "series"]).any()
+
+
+def test_upload_forecast_and_selection_laws(case):
+    spark, tables = case["spark"], case["tables"]
+    upload_customers = {r[0] for r in spark.read.parquet(os.path.join(tables, "client_upload.parquet")).select("CustomerId").distinct().collect()}
+    fc_rows = q.forecast_upload(spark, tables).toPandas()
+    assert set(fc_rows.customer_id) <= upload_customers
+    assert (fc_rows.groupby("customer_id").h.apply(lambda s: sorted(s) == list(range(1, 13)))).all()
+    assert (fc_rows.lower_ci <= fc_rows.forecast_total + 1e-9).all() and (fc_rows.forecast_total <= fc_rows.upper_ci + 1e-9).all()
+    summary = q.selection_summary(spark, tables).toPandas()
+    assert (summary.models_evaluated == 4).all()
+    cands = q.evaluate_models(spark, tables).toPandas()
+    failed = cands.groupby("customer_id").error.apply(lambda s: int(s.notna().sum()))
+    assert (summary.set_index("customer_id").models_failed == failed.reindex(summary.customer_id).values).all()

@@ -17,14 +17,10 @@ SENTENCES = {
     "apache-notice": "licensed under the apache license version 2 0",
     "apache-notice-long": "licensed under the apache license version 2 0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
-    "as-is-unless": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "mit-notice": "released under the mit license",
     "mit-notice-licensed": "licensed under the mit license",
-    "mit-title": "mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-include": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "mit-as-is": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
@@ -33,7 +29,6 @@ SENTENCES = {
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl-redistribute-3": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-redistribute-2": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
     "cc-by-notice": "licensed under cc by 4 0",
@@ -81,7 +76,7 @@ def _known(sentences: Column) -> Column:
     """Identifiers of the known sentences, in order, each followed by a comma."""
     numbers = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
     listed = F.array(*map(F.lit, SENTENCES.values()))
-    known = F.filter(F.transform(sentences, F.trim), lambda s: F.array_contains(listed, s))
+    known = F.filter(F.transform(sentences, lambda s: F.trim(s)), lambda s: F.array_contains(listed, s))
     return F.transform(known, lambda s: numbers[s])
 
 

@@ -69,8 +69,10 @@ def passages(text: str, hashes: WordHashes) -> tuple[np.ndarray, ...] | None:
     return first, content, np.stack(bands, axis=1), own.astype(np.uint32)
 
 
-def cut_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``content``, ``bands`` and ``shingles`` of every paragraph of every whole text."""
+def cut_passages(docs: DataFrame, detail: str) -> DataFrame:
+    """``doc_id``, ``start`` and ``content`` of every paragraph of every whole
+    text, with its ``bands`` or its ``shingles`` as ``detail``."""
+    width, place, kind = {"bands": (BANDS, 2, np.int64), "shingles": (SHINGLES, 3, np.int32)}[detail]
 
     def run(batches):
         hashes = WordHashes()
@@ -79,18 +81,14 @@ def cut_passages(docs: DataFrame) -> DataFrame:
             if not found:
                 continue
             rows = np.repeat([i for i, _ in found], [len(p[0]) for _, p in found])
-            start, content, bands, shingles = (np.concatenate(parts) for parts in zip(*(p for _, p in found)))
-            lists = [
-                pa.FixedSizeListArray.from_arrays(pa.array(values.reshape(-1)), width).cast(pa.list_(kind))
-                for values, width, kind in (
-                    (bands.view(np.int64), BANDS, pa.int64()),
-                    (shingles.view(np.int32), SHINGLES, pa.int32()),
-                )
-            ]
-            columns = [part.column("doc_id").take(pa.array(rows)), pa.array(start), pa.array(content.view(np.int64)), *lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "content", "bands", "shingles"])
-
-    schema = "doc_id bigint, start bigint, content bigint, bands array<bigint>, shingles array<int>"
+            start, content, values = (np.concatenate([p[k] for _, p in found]) for k in (0, 1, place))
+            values = pa.array(values.view(kind).reshape(-1))
+            offsets = pa.array(np.arange(0, len(values) + 1, width), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, values)
+            columns = [part.column("doc_id").take(pa.array(rows)), pa.array(start), pa.array(content.view(np.int64)), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "content", detail])
+
+    schema = f"doc_id bigint, start bigint, content bigint, {detail} array<{'bigint' if detail == 'bands' else 'int'}>"
     return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
@@ -100,18 +98,35 @@ def jaccard_at_least(x: Column, y: Column, least: float) -> Column:
     return common >= F.lit(least) * (F.size(F.array_union(x, y)))
 
 
-def _crowded(paragraphs: DataFrame) -> DataFrame:
-    """Bucket, node and content of distinct paragraphs in buckets that hold more than one."""
-    width = shuffle_width(paragraphs.sparkSession)
-    keys = paragraphs.select(F.explode("bands").alias("bucket"), F.col("content").alias("node")).repartition(width, "bucket")
-    mixed = keys.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = materialise(keys.join(mixed.select("bucket"), "bucket").distinct(), "crowded-bands")
-    wanted = members.select(F.col("node").alias("content")).distinct()
-    shingles = paragraphs.join(wanted, "content").groupBy("content").agg(F.first("shingles").alias("shingles"))
-    return materialise(
-        members.join(shingles.withColumnRenamed("content", "node"), "node").select("bucket", "node", F.col("shingles").alias("content")),
-        "crowded-shingles",
+def _shared(docs: DataFrame) -> DataFrame:
+    """Paragraphs with a band key that another document has too, one row per such key."""
+    keys = (
+        cut_passages(docs, "bands")
+        .select(F.explode("bands").alias("bucket"), "content", "doc_id", "start")
+        .repartition(shuffle_width(docs.sparkSession), "bucket")
     )
+    spread = keys.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
+    return materialise(keys.join(spread.select("bucket"), "bucket", "left_semi"), "shared-bands")
+
+
+def _similar(shared: DataFrame, docs: DataFrame) -> DataFrame:
+    """Edges between different paragraphs that collide and have similar shingles.
+
+    The shingles are cut anew, from one document per paragraph in question.
+    """
+    contents = shared.groupBy("bucket", "content").agg(F.min("doc_id").alias("doc_id"))
+    mixed = contents.groupBy("bucket").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low <> high")
+    members = materialise(contents.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed-bands")
+    sources = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = members.select("content").distinct()
+    shingles = cut_passages(sources, "shingles").join(wanted, "content", "left_semi").dropDuplicates(["content"])
+    detailed = materialise(
+        members.join(shingles.select("content", "shingles"), "content").select(
+            "bucket", F.col("content").alias("node"), F.col("shingles").alias("content")
+        ),
+        "mixed-shingles",
+    )
+    return link_within_buckets(detailed, detailed, lambda x, y: jaccard_at_least(x, y, SIMILARITY))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -124,12 +139,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows without ``doc_id`` are left out, rows repeating one count as one
     document; other columns are ignored.
     """
-    paragraphs = materialise(cut_passages(docs.where("doc_id is not null")), "paragraphs")
-    members = _crowded(paragraphs)
-    roots = connected_components(link_within_buckets(members, members, lambda x, y: jaccard_at_least(x, y, SIMILARITY)))
-    grouped = paragraphs.select("doc_id", "start", "content").join(
-        roots.withColumnRenamed("node", "content"), "content", "left"
-    ).select("doc_id", "start", F.coalesce("root", "content").alias("component_id"))
+    known = docs.where("doc_id is not null")
+    shared = _shared(known)
+    roots = connected_components(_similar(shared, known))
+    grouped = (
+        shared.select("doc_id", "start", "content")
+        .distinct()
+        .join(roots.withColumnRenamed("node", "content"), "content", "left")
+        .select("doc_id", "start", F.coalesce("root", "content").alias("component_id"))
+    )
     spread = (
         grouped.groupBy("component_id")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))

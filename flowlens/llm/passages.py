@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.batches import map_batches, shuffle_width, slices
+from flowlens.llm.batches import map_batches, slices
 from flowlens.llm.components import connected_components, link_within_buckets
 from flowlens.llm.simhash import LOWER
 from flowlens.sources.tables import materialise
@@ -100,11 +100,8 @@ def jaccard_at_least(x: Column, y: Column, least: float) -> Column:
 
 def _shared(docs: DataFrame) -> DataFrame:
     """Paragraphs with a band key that another document has too, one row per such key."""
-    keys = (
-        cut_passages(docs, "bands")
-        .select(F.explode("bands").alias("bucket"), "content", "doc_id", "start")
-        .repartition(shuffle_width(docs.sparkSession), "bucket")
-    )
+    paragraphs = materialise(cut_passages(docs, "bands"), "paragraphs")
+    keys = paragraphs.select(F.explode("bands").alias("bucket"), "content", "doc_id", "start")
     spread = keys.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
     return materialise(keys.join(spread.select("bucket"), "bucket", "left_semi"), "shared-bands")
 

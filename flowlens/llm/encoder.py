@@ -13,7 +13,8 @@ WITH_SPACE = re.compile(r"\s*\S+|\s+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Most words: Latin letters, then punctuation.  Both vocabularies tokenize the groups one by one.
 PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-REMEMBERED = 1_200_000
+#: Words and groups a worker remembers; bounds its memory, not the result.
+REMEMBERED_WORDS, REMEMBERED_GROUPS = 500_000, 700_000
 
 
 def byte_letters() -> dict[int, int]:
@@ -38,6 +39,7 @@ class TextEncoder:
         self.drops_space = drops_space
         self.model = self.tokenizer.model
         self.letters = byte_letters()
+        self.four_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
         self.groups: dict[str, bytes] = {}
 
@@ -53,14 +55,14 @@ class TextEncoder:
 
     def _group(self, text: str) -> bytes:
         """Ids of letters or punctuation that stand together."""
-        if text not in self.groups:
-            written = (text.lower() if self.drops_space else text).encode().decode("latin-1").translate(self.letters)
-            self.groups[text] = np.array([t.id for t in self.model.tokenize(written)], "<u4").tobytes() if text else b""
-        return self.groups[text]
+        lower = text.lower() if self.drops_space else text
+        written = lower.replace(" ", "Ġ") if lower.isascii() and lower != "\n" else lower.encode().decode("latin-1").translate(self.letters)
+        ids = self.groups[text] = b"".join([self.four_bytes[t.id] for t in self.model.tokenize(written)])
+        return ids
 
     def _learn(self, word: str) -> bytes:
         if plain := PLAIN.fullmatch(word):
-            ids = b"".join(map(self._group, plain.groups()))
+            ids = b"".join([self.groups.get(g) or self._group(g) for g in plain.groups() if g])
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self.known[word] = ids
@@ -70,8 +72,10 @@ class TextEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         encoded = []
         for text in texts:
-            if len(self.known) + len(self.groups) > REMEMBERED:
-                self.known, self.groups = {}, {}
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known = {}
+            if len(self.groups) > REMEMBERED_GROUPS:
+                self.groups = {}
             words = self._pieces(text)
             ids = list(map(self.known.get, words))
             if None in ids:

@@ -136,7 +136,7 @@ def judge(measured: DataFrame, name: str = "measures", band: Band = Band()) -> D
         & (m["byte_share"] <= F.col("median_byte_share") + band.more_bytes)
         & (m["token_entropy"] >= band.least_entropy * F.col("median_token_entropy"))
     )
-    judged = measured.join(medians, group == F.col("band_group"), "left")
+    judged = measured.join(F.broadcast(medians), group == F.col("band_group"), "left")  # one row per language or script
     return judged.select(*measured.columns, failed.alias("base_failed"), (~failed & F.coalesce(fits, F.lit(False))).alias("kept"))
 
 

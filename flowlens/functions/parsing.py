@@ -65,6 +65,13 @@ def month_key(c) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
-def money(c) -> Column:
-    """Exact decimal view of an amount, for order-independent sums."""
-    return _col(c).cast(MONEY)
+def exact_sum(c) -> Column:
+    """Sum of amounts as a double, independent of their order.
+
+    Amounts are added as decimals; a group with an amount or a total beyond
+    their range is added as doubles instead.
+    """
+    amount = _col(c)
+    exact = amount.try_cast(MONEY)
+    whole = F.count(exact) == F.count(amount)
+    return F.coalesce(F.when(whole, F.try_sum(exact).cast("double")), F.sum(amount).cast("double"))

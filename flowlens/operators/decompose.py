@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.parsing import money
+from flowlens.functions.parsing import exact_sum
 
 TREND_WINDOW = 6
 MIN_TREND_POINTS = 4
@@ -37,22 +37,22 @@ def _stability(rows: Column, months: Column, mean: Column, std: Column) -> Colum
 def recurring_mask_choice(tagged: DataFrame) -> DataFrame:
     """Per customer: coverage and stability of the upstream and discovered
     recurring masks, and which one defines the deterministic base."""
-    a = money("amount")
+    a = F.col("amount")
     up = F.col("is_recurring_flag")
     dis = F.col("is_recurring_discovered")
     monthly = tagged.groupBy("customer_id", "month_key").agg(
-        F.sum(F.abs(a)).alias("abs_all"),
-        F.sum(F.when(up, F.abs(a))).alias("abs_up"),
-        F.sum(F.when(dis, F.abs(a))).alias("abs_dis"),
-        F.sum(F.when(up, a)).cast("double").alias("s_up"),
-        F.sum(F.when(dis, a)).cast("double").alias("s_dis"),
+        exact_sum(F.abs(a)).alias("abs_all"),
+        exact_sum(F.when(up, F.abs(a))).alias("abs_up"),
+        exact_sum(F.when(dis, F.abs(a))).alias("abs_dis"),
+        exact_sum(F.when(up, a)).cast("double").alias("s_up"),
+        exact_sum(F.when(dis, a)).cast("double").alias("s_dis"),
         F.sum(up.cast("long")).alias("n_up"),
         F.sum(dis.cast("long")).alias("n_dis"),
     )
     per = monthly.groupBy("customer_id").agg(
-        F.sum("abs_all").cast("double").alias("T"),
-        F.coalesce(F.sum("abs_up"), F.lit(0)).cast("double").alias("A_up"),
-        F.coalesce(F.sum("abs_dis"), F.lit(0)).cast("double").alias("A_dis"),
+        exact_sum("abs_all").cast("double").alias("T"),
+        F.coalesce(exact_sum("abs_up"), F.lit(0)).cast("double").alias("A_up"),
+        F.coalesce(exact_sum("abs_dis"), F.lit(0)).cast("double").alias("A_dis"),
         F.sum("n_up").alias("rows_up"),
         F.sum("n_dis").alias("rows_dis"),
         F.count(F.when(F.col("n_up") > 0, 1)).alias("months_up"),
@@ -96,15 +96,15 @@ def recurring_mask_choice(tagged: DataFrame) -> DataFrame:
 def decompose(tagged: DataFrame, choice: DataFrame) -> DataFrame:
     """Per customer-month: net flow, deterministic base (rows the chosen mask
     marks recurring) and residual (the other rows); sums are exact."""
-    a = money("amount")
+    a = F.col("amount")
     mask = F.when(F.col("chosen") == "discovered", F.col("is_recurring_discovered")).otherwise(
         F.col("is_recurring_flag")
     )
     rows = tagged.join(choice.select("customer_id", "chosen"), "customer_id", "left").withColumn("_m", mask)
     agg = rows.groupBy("customer_id", "month_key").agg(
-        F.sum(a).alias("necf"),
-        F.sum(F.when(F.col("_m"), a)).alias("base"),
-        F.sum(F.when(~F.col("_m"), a)).alias("res"),
+        exact_sum(a).alias("necf"),
+        exact_sum(F.when(F.col("_m"), a)).alias("base"),
+        exact_sum(F.when(~F.col("_m"), a)).alias("res"),
     )
     return agg.select(
         "customer_id",

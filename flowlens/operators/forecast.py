@@ -347,7 +347,7 @@ def select_model(candidates: DataFrame, threshold: float = 20.0) -> DataFrame:
     )
     first = F.col("valid")[0]
     best = F.aggregate(
-        F.slice("valid", 2, 1 << 20),
+        F.slice("valid", F.lit(2), F.size("valid")),
         first,
         lambda b, r: F.when(
             (r["wmape"] - b["wmape"] <= SIMPLER_WITHIN) & (r["complexity"] < b["complexity"]), r

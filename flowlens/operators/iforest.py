@@ -20,7 +20,6 @@ from flowlens.operators.outliers import mzscore
 from flowlens.session import ship_package
 
 N_TREES = 100
-SUBSAMPLE = 256
 CONTAMINATION = 0.05
 SEED = 42
 MIN_MONTHS = 10
@@ -59,7 +58,7 @@ def forest_scores(values: np.ndarray, seed: int = SEED) -> np.ndarray:
     """Anomaly score in (0, 1] of each value (higher = more isolated)."""
     rng = np.random.default_rng(seed)
     n = len(values)
-    psi = min(SUBSAMPLE, n)
+    psi = n
     limit = int(np.ceil(np.log2(max(psi, 2))))
     depth = np.zeros(n)
     for _ in range(N_TREES):

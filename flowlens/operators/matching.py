@@ -1,86 +1,152 @@
-"""Greedy one-to-one matching over a table of candidate edges.
-
-A sequential matcher walks rows in order and pairs each unpaired row with the
-first unpaired candidate.  That equals processing candidate edges in the
-lexicographic order of ``(seeker, candidate)`` and accepting an edge when both
-ends are still free.  The same result is reached in parallel rounds: an edge
-that is the smallest remaining edge at *both* of its endpoints can never be
-pre-empted, so every such edge is accepted at once, edges touching the
-accepted nodes are removed, and the next round starts.  Each round is a few
-shuffles over the (small) edge table; the loop ends when no edge remains.
-
-Edges carry orderable node keys (structs), so no global row numbering or
-single-task sort is needed.  Each round's edge table is written to the
-session's shared checkpoint folder, so lineage stays one round long.
+"""One-to-one pairing of opposite amounts within small independent groups.
+
+The pairing rule is sequential: rows are taken in order, and each unpaired row
+takes the first unpaired row that fits.  Rows whose amounts or dates lie too far
+apart can never be paired, not even through others, so the rows first fall into
+groups at the gaps between sorted distinct amounts (and dates) that are wider
+than the tolerance.  The rule then runs once over each group while the sorted
+rows stream through the tasks.  No candidate pairs are written, and the number
+of Spark jobs does not depend on the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.session import ship_package
 from flowlens.sources.tables import materialise
 
-# Safety stop: every round removes at least one edge, so the loop ends; this
-# bound only turns a runaway input into an error instead of a hang.
-MAX_ROUNDS = 10_000
+# Opposite-amount test: |a + b| <= ATOL + RTOL * |reference amount|.
+ATOL = 1e-8
+RTOL = 1e-5
+
+ORDER = ("tx_date", "tx_id", "ingest_seq", "account_id")
+LEG = "struct<account_id:string,tx_id:string,customer_id:string>"
+
+
+def _split(rows: DataFrame, keys: list[str], value: str, gap: Column, name: str) -> DataFrame:
+    """Number the distinct ``value``s of each key by the lowest one that no gap separates them from."""
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    starts = F.when(F.lag(value).over(ordered).isNull() | gap, F.col(value))
+    return rows.withColumn("_start", starts).withColumn(name, F.max("_start").over(ordered)).drop("_start")
+
+
+def split_by_amount(legs: DataFrame, key: str) -> DataFrame:
+    """Add ``cluster``, the group of near absolute amounts a leg belongs to.
+
+    Groups with only credits or only debits are dropped; zero counts as both.
+    Windows run over distinct amounts, so a busy key's repeats cost one row.
+    """
+    sizes = legs.groupBy(key, F.abs("amount").alias("size")).agg(
+        F.max(F.col("amount") >= -ATOL).alias("credit"), F.max(F.col("amount") <= ATOL).alias("debit")
+    )
+    before = F.lag("size").over(Window.partitionBy(key).orderBy("size"))
+    # Twice the tolerance, so that rounding cannot part two amounts that fit.
+    clusters = _split(sizes, [key], "size", F.col("size") - before > 2 * (ATOL + RTOL * F.col("size")), "cluster")
+    whole = Window.partitionBy(key, "cluster")
+    useful = clusters.withColumn("_both", F.max("credit").over(whole) & F.max("debit").over(whole)).filter("_both")
+    return (
+        legs.withColumn("size", F.abs("amount")).join(useful.select(key, "size", "cluster"), [key, "size"]).drop("size")
+    )
+
+
+def split_by_date(legs: DataFrame, keys: list[str], days: int) -> DataFrame:
+    """Add ``since``: the first date of the run of dates, at most ``days`` apart, a leg belongs to."""
+    dates = legs.select(*keys, "tx_date").distinct()
+    before = F.lag("tx_date").over(Window.partitionBy(*keys).orderBy("tx_date"))
+    return legs.join(_split(dates, keys, "tx_date", F.datediff("tx_date", before) > days, "since"), [*keys, "tx_date"])
+
+
+def pair_rows(rows: list[tuple[int, float, str]], days: int | None) -> list[tuple[int, int]]:
+    """The sequential rule over (day, amount, account) rows in processing order.
+
+    With ``days``, a row takes the first free row (earlier or later) of another
+    account within that many days, the tolerance relative to itself.  Without,
+    it takes the first free later row, the tolerance relative to that one.
+    """
+    sides = [
+        [i for i, (_, amount, _) in enumerate(rows) if amount * sign >= -ATOL] for sign in (1, -1)
+    ]  # credits, debits; zero in both
+    following = [list(range(len(side) + 1)) for side in sides]  # next place that may be free
+    taken = [False] * len(rows)
+
+    def free(side: int, place: int) -> int:
+        jump, end = following[side], place
+        while end < len(sides[side]) and taken[sides[side][end]]:
+            end = max(end + 1, jump[end])
+        while place < end:
+            jump[place], place = end, max(place + 1, jump[place])
+        return end
 
+    pairs = []
+    for i, (day, amount, account) in enumerate(rows):
+        if taken[i]:
+            continue
+        side = 1 if amount >= 0 else 0
+        others = sides[side]
+        first = bisect_left(others, i + 1) if days is None else bisect_left(others, day - days, key=lambda j: rows[j][0])
+        place = free(side, first)
+        while place < len(others):
+            j = others[place]
+            other_day, other, other_account = rows[j]
+            if days is not None and other_day > day + days:
+                break
+            reference = other if days is None else amount
+            if j != i and (days is None or other_account != account) and abs(amount + other) <= ATOL + RTOL * abs(reference):
+                taken[i] = taken[j] = True
+                pairs.append((i, j))
+                break
+            place = free(side, place + 1)
+    return pairs
 
-def greedy_matching(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """Accepted pairs ``(s, c)`` of the lexicographic greedy matching.
 
-    ``edges`` has columns ``s`` (seeker node key) and ``c`` (candidate node
-    key); both are orderable values of the same type, and an edge's rank is
-    ``(s, c)``.  A node may appear as seeker in some edges and candidate in
-    others.  The result holds disjoint pairs.
+def sequential_pairs(legs: DataFrame, keys: list[str], days: int | None) -> DataFrame:
+    """Run :func:`pair_rows` over every group of ``legs``.
 
-    The candidate edges are written once; each round is then one written
-    table: every remaining edge with flags ``picked`` (smallest at both
-    ends) and ``alive`` (touches no picked node); the next round reads the
-    alive, unpicked edges back.
+    One row per pair: the first key as ``owner``, the seeking leg's processing
+    order as ``s``, and both ``legs``.  A group's rows are in memory together;
+    it holds one owner's equal amounts on neighbouring dates.
     """
-    remaining = materialise(edges.select("s", "c").withColumn("k", F.struct("s", "c")), "matching-edges")
-    accepted: list[DataFrame] = []
-    rounds = 0
-    while True:
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("matching did not converge")
-        ends = remaining.select(F.col("s").alias("node"), "k").unionByName(
-            remaining.select(F.col("c").alias("node"), "k")
-        )
-        smallest = ends.groupBy("node").agg(F.min("k").alias("m"))
-        at_s = smallest.select(F.col("node").alias("_ns"), F.col("m").alias("_ms"))
-        at_c = smallest.select(F.col("node").alias("_nc"), F.col("m").alias("_mc"))
-        flagged = (
-            remaining.join(at_s, F.col("s") == F.col("_ns"))
-            .join(at_c, F.col("c") == F.col("_nc"))
-            .select("s", "c", "k", ((F.col("k") == F.col("_ms")) & (F.col("k") == F.col("_mc"))).alias("picked"))
-        )
-        picked = flagged.filter("picked")
-        used = picked.select(F.col("s").alias("node")).unionByName(picked.select(F.col("c").alias("node")))
-        used_s = used.select(F.col("node").alias("_us"), F.lit(True).alias("_hit_s"))
-        used_c = used.select(F.col("node").alias("_uc"), F.lit(True).alias("_hit_c"))
-        status = (
-            flagged.join(used_s, F.col("s") == F.col("_us"), "left")
-            .join(used_c, F.col("c") == F.col("_uc"), "left")
-            .select(
-                "s",
-                "c",
-                "k",
-                "picked",
-                (F.col("_hit_s").isNull() & F.col("_hit_c").isNull()).alias("alive"),
-            )
-        )
-        written = materialise(status, "matching-round")
-        accepted.append(written.filter("picked").select("s", "c"))
-        remaining = written.filter("alive").select("s", "c", "k")
-        if remaining.isEmpty():
-            break
-    out = accepted[0]
-    for part in accepted[1:]:
-        out = out.unionByName(part)
-    return out
+    spark = legs.sparkSession
+    ship_package(spark)
+    schema = (
+        "owner string, tx_date date, tx_id string, ingest_seq bigint, account_id string, "
+        f"legs array<{LEG}>"
+    )
+    leg_type = pa.struct([(n, pa.string()) for n in ("account_id", "tx_id", "customer_id")])
+    types = [pa.string(), pa.date32(), pa.string(), pa.int64(), pa.string(), pa.list_(leg_type)]
+    names = ["owner", *ORDER, "legs"]
+    width = len(keys)
+
+    def stream(batches) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(column.to_pylist() for column in batch.columns))
+
+    def run(batches):
+        found = []
+        for key, group in groupby(stream(batches), key=lambda row: row[:width]):
+            rows = list(group)
+            for i, j in pair_rows([(r[width].toordinal(), r[-2], r[width + 3]) for r in rows], days):
+                both = [{"account_id": r[width + 3], "tx_id": r[width + 1], "customer_id": r[-1]} for r in (rows[i], rows[j])]
+                found.append((key[0], *rows[i][width : width + 4], both))
+            if len(found) >= 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
+
+    ordered = (
+        legs.select(*(F.col(k).alias(f"key{n}") for n, k in enumerate(keys)), *ORDER, "amount", F.col("customer_id").alias("customer"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *(f"key{n}" for n in range(width)))
+        .sortWithinPartitions(*(f"key{n}" for n in range(width)), *ORDER)
+    )
+    return ordered.mapInArrow(run, schema).select("owner", F.struct(*ORDER).alias("s"), "legs")
 
 
 def rank_within(spark: SparkSession, df: DataFrame, group: str, order: str) -> DataFrame:

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.months import add_months_key, month_start
-from flowlens.functions.parsing import money
+from flowlens.functions.parsing import exact_sum
 
 
 def monthly_necf(external: DataFrame) -> DataFrame:
     """Net external cash flow per (customer, month) with credit and debit
     totals and row counts.  Amounts are summed exactly as decimals."""
-    amt = money("amount")
+    amt = F.col("amount")
     return (
         external.groupBy("customer_id", "month_key")
         .agg(
-            F.sum(amt).alias("necf"),
-            F.sum(F.when(F.col("amount") > 0, amt)).alias("credit_total"),
-            F.sum(F.when(F.col("amount") < 0, amt)).alias("debit_total"),
+            exact_sum(amt).alias("necf"),
+            exact_sum(F.when(F.col("amount") > 0, amt)).alias("credit_total"),
+            exact_sum(F.when(F.col("amount") < 0, amt)).alias("debit_total"),
             F.count(F.lit(1)).alias("transaction_count"),
         )
         .select(
@@ -126,13 +126,13 @@ def actuals_rows(clean: DataFrame, excluded=ACTUALS_EXCLUDED) -> DataFrame:
 def monthly_actuals(tagged: DataFrame) -> DataFrame:
     """Monthly net flow of tagged rows split into the predictable
     (recurring) part and the residual."""
-    amt = money("amount")
+    amt = F.col("amount")
     rec = F.col("is_recurring_discovered")
     agg = tagged.groupBy("customer_id", "month_key").agg(
-        F.sum(amt).alias("net_cash_flow"),
+        exact_sum(amt).alias("net_cash_flow"),
         F.count(F.lit(1)).alias("transaction_count"),
-        F.sum(F.when(rec, amt)).alias("predictable"),
-        F.sum(F.when(~rec, amt)).alias("residual"),
+        exact_sum(F.when(rec, amt)).alias("predictable"),
+        exact_sum(F.when(~rec, amt)).alias("residual"),
     )
     return agg.select(
         "customer_id",

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.parsing import money, month_key, plain_decimal, strict_date
+from flowlens.functions.parsing import exact_sum, month_key, plain_decimal, strict_date
 from flowlens.sources.feed import CLEAN_COLUMNS, FEED_FIELDS
 
 # Fields every transaction must carry.
@@ -125,7 +125,7 @@ def contract_stats(raw: DataFrame) -> DataFrame:
         F.min("tx_date").alias("first_date"),
         F.max("tx_date").alias("last_date"),
         F.count_distinct("month_key").alias("months"),
-        F.sum(money("amount")).cast("double").alias("amount_sum"),
+        exact_sum("amount").alias("amount_sum"),
         F.avg("amount").alias("amount_mean"),
         F.stddev_samp("amount").alias("amount_std"),
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.parsing import money
+from flowlens.functions.parsing import exact_sum
 
 # Categories never treated as recurring by category stability: transfer
 # categories, then variable spending categories.
@@ -69,7 +69,7 @@ def customer_coverage(external: DataFrame) -> DataFrame:
 
 def _stable_monthly_totals(rows: DataFrame, key: Column, pattern_type: str, coverage: DataFrame) -> DataFrame:
     monthly = rows.groupBy("customer_id", key.alias("pattern_key"), "month_key").agg(
-        F.sum(money("amount")).cast("double").alias("s"), F.count(F.lit(1)).alias("n")
+        exact_sum("amount").alias("s"), F.count(F.lit(1)).alias("n")
     )
     per_key = monthly.groupBy("customer_id", "pattern_key").agg(
         F.count(F.lit(1)).alias("months_active"),

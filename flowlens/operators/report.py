@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HALF_WMAPE = 25.0
+# High needs three full parts or the like; below half of all points confidence is low.
+HIGH_SCORE, MEDIUM_SCORE = 75, 50
+
 
 def confidence_level(monthly: DataFrame, quality: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per customer: points from quality, history length and holdout
@@ -32,57 +36,40 @@ def confidence_level(monthly: DataFrame, quality: DataFrame, metrics: DataFrame)
     )
 
 
-def confidence_breakdown(
-    monthly: DataFrame, quality: DataFrame, metrics: DataFrame, recomposed: DataFrame, mask_choice: DataFrame
-) -> DataFrame:
-    """Per customer confidence 0..100 from four 25-point parts: data quality,
-    history length, holdout accuracy and forecast stability (interval width
-    relative to the forecast, and volatility of the monthly net flow)."""
-    hist = monthly.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("m"),
-        F.abs(F.stddev_samp("necf") / F.avg("necf")).alias("vol"),
-    )
-    fc = recomposed.groupBy("customer_id").agg(
-        (F.avg(F.col("upper_ci") - F.col("lower_ci")) / F.avg(F.abs("forecast_total"))).alias("ci_ratio")
-    )
-    cov = mask_choice.select(
-        "customer_id",
-        F.when(F.col("chosen") == "discovered", F.col("discovered_coverage"))
-        .otherwise(F.col("upstream_coverage"))
-        .alias("coverage"),
-    )
+def confidence_breakdown(monthly: DataFrame, quality: DataFrame, metrics: DataFrame, recomposed: DataFrame) -> DataFrame:
+    """Per customer a confidence score of 0 to 100: four shares, 25 points each.
+
+    - ``data_quality``: the quality score as it is.
+    - ``history_length``: every year of history halves what is missing, since
+      each further season teaches less than the one before.
+    - ``model_accuracy``: half the points at ``HALF_WMAPE`` per cent holdout
+      error, none without a holdout score.
+    - ``forecast_stability``: monthly turnover relative to turnover plus
+      interval width, so an interval as wide as the turnover halves it.  No
+      turnover and no width is fully stable; no forecast gives none.
+    """
+    turnover = F.avg(F.col("credit_total") - F.col("debit_total"))
+    history = monthly.groupBy("customer_id").agg(F.count("*").alias("months"), turnover.alias("turnover"))
+    widths = recomposed.groupBy("customer_id").agg(F.avg(F.col("upper_ci") - F.col("lower_ci")).alias("width"))
     rows = (
-        hist.join(quality.select("customer_id", "quality_score"), "customer_id", "left")
+        history.join(quality.select("customer_id", "quality_score"), "customer_id", "left")
         .join(metrics.select("customer_id", "wmape"), "customer_id", "left")
-        .join(fc, "customer_id", "left")
-        .join(cov, "customer_id", "left")
+        .join(widths, "customer_id", "left")
     )
-    m = F.col("m").cast("double")
-    q_pts = F.least(F.lit(25.0), F.greatest(F.lit(0.0), F.coalesce(F.col("quality_score"), F.lit(0.0)) * 0.25))
-    h_pts = (
-        F.when(m >= 36, 25.0)
-        .when(m >= 24, 18.0 + (m - 24) * (7.0 / 12.0))
-        .when(m >= 12, 10.0 + (m - 12) * (8.0 / 12.0))
-        .otherwise(m * (10.0 / 12.0))
-    )
-    w = F.col("wmape")
-    a_pts = F.when(w.isNull(), 0.0).when(w <= 0, 25.0).when(w >= 40, 0.0).otherwise(
-        F.greatest(F.lit(0.0), 25.0 - w * 25.0 / 40.0)
-    )
-    ci_part = F.when(F.col("ci_ratio").isNull(), 12.5).otherwise(F.greatest(F.lit(0.0), 25.0 - F.col("ci_ratio") * 25.0))
-    vol_part = F.greatest(F.lit(0.0), 25.0 - F.least(F.lit(1.0), F.col("vol")) * 25.0)
-    s_pts = F.when(F.col("vol").isNull(), ci_part).otherwise((ci_part + vol_part) / 2.0)
-    total = q_pts + h_pts + a_pts + s_pts
-    return rows.select(
+    spread = F.col("turnover") + F.col("width")
+    shares = {
+        "data_quality": F.col("quality_score") / 100,
+        "history_length": 1 - F.pow(F.lit(0.5), F.col("months") / 12),
+        "model_accuracy": HALF_WMAPE / (HALF_WMAPE + F.col("wmape")),
+        "forecast_stability": F.when(spread == 0, 1.0).otherwise(F.try_divide(F.col("turnover"), spread)),
+    }
+    parts = rows.select("customer_id", *(F.coalesce(25 * s, F.lit(0.0)).alias(n) for n, s in shares.items()))
+    total = sum(F.col(n) for n in shares)
+    return parts.select(
         "customer_id",
         F.round(total, 1).alias("total_score"),
-        F.when(total >= 70, "High").when(total >= 40, "Medium").otherwise("Low").alias("level"),
-        F.round(q_pts, 1).alias("data_quality"),
-        F.round(h_pts, 1).alias("history_length"),
-        F.round(a_pts, 1).alias("model_accuracy"),
-        F.round(s_pts, 1).alias("forecast_stability"),
-        F.round(F.least(F.lit(100.0), F.col("coverage") * 100.0), 1).alias("deterministic_confidence"),
-        F.round(a_pts * 4.0, 1).alias("residual_confidence"),
+        F.when(total >= HIGH_SCORE, "High").when(total >= MEDIUM_SCORE, "Medium").otherwise("Low").alias("level"),
+        *(F.round(n, 1).alias(n) for n in shares),
     )
 
 

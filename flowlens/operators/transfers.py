@@ -8,18 +8,18 @@ customer's own accounts, in precedence order:
    different accounts within a few days;
 3. *category*: leftover rows whose category names a transfer.
 
-Rules 1 and 2 are order-dependent greedy pairings; both build candidate edges
-with equi-joins (group key, amount bucket and, for rule 2, a date bucket)
-and resolve them with :func:`flowlens.operators.matching.greedy_matching`.
+Rules 1 and 2 are order-dependent pairings; :mod:`flowlens.operators.matching`
+splits the legs into independent groups and runs the rule once over each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.parsing import money
-from flowlens.operators.matching import greedy_matching, rank_within
+from flowlens.functions.parsing import exact_sum
+from flowlens.operators.matching import rank_within, sequential_pairs, split_by_amount, split_by_date
+from flowlens.sources.tables import materialise
 
 # Category names that mark a leftover row as an internal transfer.
 TRANSFER_CATEGORIES = (
@@ -30,41 +30,19 @@ TRANSFER_CATEGORIES = (
     "SAVINGS_WITHDRAWAL",
 )
 
-# Opposite-amount test: |a + b| <= ATOL + RTOL * |reference amount|.
-ATOL = 1e-8
-RTOL = 1e-5
-
-# Amount buckets: g(v) = sign(v) * ln(1 + |v| / SCALE), cut into WIDTH-wide
-# buckets.  Two amounts passing the opposite-amount test differ in g by at
-# most about 1e-5, less than WIDTH, so they fall in the same or adjacent
-# buckets and an equi-join on bucket +-1 finds every candidate.
-_SCALE = 1e-3
-_WIDTH = 1e-4
-
 METHOD_LINK = "transfer_link_id"
 METHOD_AMOUNT_DATE = "amount_date_match"
 METHOD_CATEGORY = "category_heuristic"
 
 
-def _bucket(amount: Column) -> Column:
-    return F.floor(F.signum(amount) * F.log1p(F.abs(amount) / _SCALE) / _WIDTH).cast("long")
-
-
-def _node() -> Column:
-    """Orderable, unique node key: processing order (tx_date, tx_id,
-    ingest_seq), then account_id for completeness."""
-    return F.struct("tx_date", "tx_id", "ingest_seq", "account_id")
-
-
-def _close(a_seek: Column, a_cand: Column, ref: Column) -> Column:
-    return F.abs(a_seek + a_cand) <= F.lit(ATOL) + F.lit(RTOL) * F.abs(ref)
-
-
-def _pairs_to_rows(pairs: DataFrame, legs: DataFrame, id_col: Column, method: str) -> DataFrame:
-    """Explode accepted pairs into one row per leg with match id and method."""
-    both = pairs.select(F.explode(F.array("s", "c")).alias("node"), "match_id")
-    return both.join(legs, "node").select(
-        "account_id", "tx_id", "customer_id", id_col.alias("transfer_match_id"), F.lit(method).alias("method")
+def _pairs_to_rows(pairs: DataFrame, method: str) -> DataFrame:
+    """One row per leg with match id and method."""
+    return pairs.select(F.explode("legs").alias("leg"), "match_id").select(
+        "leg.account_id",
+        "leg.tx_id",
+        "leg.customer_id",
+        F.col("match_id").alias("transfer_match_id"),
+        F.lit(method).alias("method"),
     )
 
 
@@ -75,31 +53,9 @@ def link_pairs(spark: SparkSession, clean: DataFrame) -> DataFrame:
     with the first later unpaired row of opposite amount (tolerance relative
     to the later row).
     """
-    legs = clean.filter(F.col("transfer_link_id").isNotNull()).select(
-        _node().alias("node"),
-        "account_id",
-        "tx_id",
-        "customer_id",
-        "transfer_link_id",
-        "amount",
-        _bucket(F.col("amount")).alias("b"),
-        _bucket(-F.col("amount")).alias("nb"),
-    )
-    seek = legs.select(
-        F.col("node").alias("s"), F.col("transfer_link_id").alias("g"), F.col("amount").alias("a_s"), F.col("b").alias("kb")
-    )
-    cand = legs.select(
-        F.col("node").alias("c"),
-        F.col("transfer_link_id").alias("g"),
-        F.col("amount").alias("a_c"),
-        F.explode(F.array(F.col("nb") - 1, F.col("nb"), F.col("nb") + 1)).alias("kb"),
-    )
-    edges = seek.join(cand, ["g", "kb"]).filter(
-        (F.col("s") < F.col("c")) & _close(F.col("a_s"), F.col("a_c"), F.col("a_c"))
-    )
-    pairs = greedy_matching(spark, edges.select("s", "c"))
-    pairs = pairs.join(legs.select(F.col("node").alias("s"), F.col("transfer_link_id").alias("match_id")), "s")
-    return _pairs_to_rows(pairs, legs.drop("transfer_link_id"), F.col("match_id"), METHOD_LINK)
+    legs = split_by_amount(clean.filter(F.col("transfer_link_id").isNotNull()), "transfer_link_id")
+    pairs = sequential_pairs(legs, ["transfer_link_id", "cluster"], None)
+    return materialise(_pairs_to_rows(pairs.withColumn("match_id", F.col("owner")), METHOD_LINK), "link-pairs")
 
 
 def amount_date_pairs(
@@ -112,52 +68,12 @@ def amount_date_pairs(
     (earlier or later) that passes the test, with the tolerance relative to
     the seeking row.  Pairs are numbered per customer in the order found.
     """
-    width = tolerance_days + 1
     rest = clean.join(paired.select("account_id", "tx_id"), ["account_id", "tx_id"], "left_anti")
-    legs = rest.select(
-        _node().alias("node"),
-        "account_id",
-        "tx_id",
-        "customer_id",
-        "tx_date",
-        "amount",
-        _bucket(F.col("amount")).alias("b"),
-        _bucket(-F.col("amount")).alias("nb"),
-        F.floor(F.unix_date("tx_date") / width).cast("long").alias("db"),
-    )
-    # Amount buckets +-1 are spread on the seeking side, date buckets +-1 on
-    # the candidate side: every (seeker, candidate) pair meets on exactly one
-    # key, and each side is copied three times instead of one side nine times.
-    seek = legs.select(
-        F.col("node").alias("s"),
-        F.col("customer_id").alias("g"),
-        F.col("account_id").alias("acc_s"),
-        F.col("tx_date").alias("d_s"),
-        F.col("amount").alias("a_s"),
-        F.explode(F.array(F.col("nb") - 1, F.col("nb"), F.col("nb") + 1)).alias("kb"),
-        F.col("db").alias("kd"),
-    )
-    cand = legs.select(
-        F.col("node").alias("c"),
-        F.col("customer_id").alias("g"),
-        F.col("account_id").alias("acc_c"),
-        F.col("tx_date").alias("d_c"),
-        F.col("amount").alias("a_c"),
-        F.col("b").alias("kb"),
-        F.explode(F.array(F.col("db") - 1, F.col("db"), F.col("db") + 1)).alias("kd"),
-    )
-    edges = seek.join(cand, ["g", "kb", "kd"]).filter(
-        (F.col("acc_s") != F.col("acc_c"))
-        & (F.abs(F.datediff("d_s", "d_c")) <= tolerance_days)
-        & _close(F.col("a_s"), F.col("a_c"), F.col("a_s"))
-    )
-    pairs = greedy_matching(spark, edges.select("s", "c"))
-    pairs = pairs.join(legs.select(F.col("node").alias("s"), F.col("customer_id").alias("cust")), "s")
-    numbered = rank_within(spark, pairs, "cust", "s")
-    numbered = numbered.withColumn(
-        "match_id", F.concat(F.col("cust"), F.lit("_amt_"), F.col("rank0").cast("string"))
-    )
-    return _pairs_to_rows(numbered, legs, F.col("match_id"), METHOD_AMOUNT_DATE)
+    legs = split_by_date(split_by_amount(rest, "customer_id"), ["customer_id", "cluster"], tolerance_days)
+    pairs = sequential_pairs(legs, ["customer_id", "cluster", "since"], tolerance_days)
+    numbered = rank_within(spark, pairs, "owner", "s")
+    match_id = F.concat("owner", F.lit("_amt_"), F.col("rank0").cast("string"))
+    return _pairs_to_rows(numbered.withColumn("match_id", match_id), METHOD_AMOUNT_DATE)
 
 
 def category_flags(clean: DataFrame, paired: DataFrame) -> DataFrame:
@@ -207,11 +123,11 @@ def netting_summary(marked: DataFrame) -> DataFrame:
     per_method = (
         marked.filter(F.col("is_internal_transfer"))
         .groupBy("customer_id", "transfer_detection_method")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(money(F.abs(F.col("amount")))).alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"), exact_sum(F.abs(F.col("amount"))).alias("v"))
     )
     per_customer = per_method.groupBy("customer_id").agg(
         F.sum("n").alias("transfers_removed"),
-        F.sum("v").alias("transfer_volume"),
+        exact_sum("v").alias("transfer_volume"),
         F.map_from_entries(F.collect_list(F.struct("transfer_detection_method", "n"))).alias("by_method"),
     )
     customers = marked.select("customer_id").distinct()

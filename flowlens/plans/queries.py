@@ -445,7 +445,7 @@ def confidence_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confidence_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = shared_run(spark, tables_dir)
-    return rep.confidence_breakdown(run.monthly, run.quality, run.metrics, run.recomposed, run.mask_choice)
+    return rep.confidence_breakdown(run.monthly, run.quality, run.metrics, run.recomposed)
 
 
 def forecast_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,7 +466,7 @@ def history_and_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _payload(run: FlowRun) -> DataFrame:
     selection = fc.selection_summary(run.candidates, run.selected)
-    conf = rep.confidence_breakdown(run.monthly, run.quality, run.metrics, run.recomposed, run.mask_choice)
+    conf = rep.confidence_breakdown(run.monthly, run.quality, run.metrics, run.recomposed)
     return rep.forecast_payload(
         selection,
         dec.decomposition_summary(run.decomposed),

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.parsing import money, strict_date
+from flowlens.functions.parsing import MONEY, strict_date
 
 # Known column aliases of transaction exports -> standard names: the
 # specification layout, then a client layout.
@@ -105,7 +105,7 @@ def upload_as_feed(upload: DataFrame) -> DataFrame:
         "tx_id",
         F.date_format("tx_date", "yyyy-MM-dd").alias("tx_date"),
         F.date_format("posting_date", "yyyy-MM-dd").alias("posting_date"),
-        money("amount").cast("string").alias("amount"),
+        F.coalesce(F.col("amount").try_cast(MONEY).cast("string"), F.col("amount").cast("string")).alias("amount"),
         "currency",
         "direction",
         "category",

@@ -30,7 +30,9 @@ def enrich_with_contracts(clean: DataFrame, contracts: DataFrame) -> DataFrame:
         F.col("is_variable_amount").alias("_crf_var"),
         F.lit(True).alias("_matched"),
     )
-    rows = clean.join(c, "counterparty_key", "left")
+    # Most lines have no key; they stay out of the join, where they would all meet in one task.
+    keyed = clean.filter(F.col("counterparty_key").isNotNull()).join(c, "counterparty_key", "left")
+    rows = keyed.unionByName(clean.filter(F.col("counterparty_key").isNull()), allowMissingColumns=True)
     effective_amount = F.when(
         F.col("is_recurring_flag")
         & F.col("crf_contract_type").isin(*CONTRACTUAL_AMOUNT_TYPES)

@@ -58,14 +58,12 @@ def forest_scores(values: np.ndarray, seed: int = SEED) -> np.ndarray:
     """Anomaly score in (0, 1] of each value (higher = more isolated)."""
     rng = np.random.default_rng(seed)
     n = len(values)
-    psi = n
-    limit = int(np.ceil(np.log2(max(psi, 2))))
+    limit = int(np.ceil(np.log2(max(n, 2))))
     depth = np.zeros(n)
     for _ in range(N_TREES):
-        sample = values[rng.choice(n, size=psi, replace=False)]
-        depth += _path_lengths(values, sample, rng, limit)
+        depth += _path_lengths(values, values, rng, limit)
     mean_depth = depth / N_TREES
-    return 2.0 ** (-mean_depth / _c(psi))
+    return 2.0 ** (-mean_depth / _c(n))
 
 
 _SCHEMA = T.StructType(

@@ -33,7 +33,7 @@ from flowlens.plans.engine import FlowRun
 from flowlens.sources import contracts as crf
 from flowlens.sources import feed
 from flowlens.sources import upload as upl
-from flowlens.sources.tables import fresh_folder, materialise, read_table
+from flowlens.sources.tables import fresh_folder, materialise, named_folder, path_exists, read_table, table_versions
 from flowlens.operators.custom import seasonal_naive
 from flowlens.operators.enrich import enrich_with_contracts
 from flowlens.operators.iforest import isolation_forest
@@ -46,8 +46,9 @@ _RUNS: dict[tuple, FlowRun] = {}
 
 
 def shared_run(spark: SparkSession, tables_dir: str, config: ForecastConfig = DEFAULT_CONFIG) -> FlowRun:
-    """The engine run of ``tables_dir`` in this session (built on first use)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), config)
+    """The engine run of ``tables_dir`` in this session, built on first use and
+    again when the tables have changed."""
+    key = (spark.sparkContext.applicationId, tables_dir, table_versions(spark, tables_dir), config)
     run = _RUNS.get(key)
     if run is None:
         run = FlowRun(spark, tables_dir, config)
@@ -62,18 +63,25 @@ def forget_runs() -> None:
 
 # ---------------------------------------------------------------- ingestion
 def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the clean feed and the quarantine table; return the clean table."""
+    """Write the clean feed, the quarantine table and the counts of lines read,
+    rejected, repeated and kept; return the clean table."""
     clean_path = fresh_folder(spark, "clean_feed")
     report = feed.ingest_transactions(
         spark, read_table(spark, tables_dir, "bank_tx"), clean_path, clean_path + "_quarantine"
     )
+    counts = [(report.read, report.rejected, report.duplicate, report.kept)]
+    schema = "read bigint, rejected bigint, duplicate bigint, kept bigint"
+    spark.createDataFrame(counts, schema).write.parquet(clean_path + "_counts")
     return spark.read.parquet(report.clean_path)
 
 
 def ingest_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine invalid contract rows and upsert current versions."""
-    path = fresh_folder(spark, "contracts")
-    report = crf.ingest_contracts(spark, read_table(spark, tables_dir, "contract_ref"), path, path + "_quarantine")
+    """Quarantine invalid contract rows and merge current versions into the
+    contract table kept for this input folder."""
+    path = named_folder(spark, "contracts", tables_dir)
+    existing = spark.read.parquet(path) if path_exists(spark, path) else None
+    raw = read_table(spark, tables_dir, "contract_ref")
+    report = crf.ingest_contracts(spark, raw, path, path + "_quarantine", existing)
     return spark.read.parquet(report.table_path)
 
 
@@ -431,10 +439,13 @@ def forecast_panel_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def custom_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A user model plugged in per customer: here a seasonal-naive model
-    (same month last year, else the last value)."""
+    """A user model plugged in per customer, here a seasonal-naive one (same
+    month last year, else the last value), beside the built-in models."""
     run = shared_run(spark, tables_dir)
-    return fc.fit_model(run.treated, "custom", run.config.horizon, run.config.z, custom=seasonal_naive)
+    rows = fc.fit_model(run.treated, "custom", run.config.horizon, run.config.z, custom=seasonal_naive)
+    for model in ("holt_winters", "sarima", "arima"):
+        rows = rows.unionByName(fc.fit_model(run.treated, model, run.config.horizon, run.config.z))
+    return rows
 
 
 # ---------------------------------------------------------------- reports
@@ -546,9 +557,11 @@ def forecast_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the naive-model forecasts and outlier audit records of the run's
-    customers; returns the published forecast rows."""
+    """Publish the naive-model forecasts and outlier audit records, replacing
+    only this run's customers; returns their rows as published."""
     run = shared_run(spark, tables_dir)
-    folder = fresh_folder(spark, "published")
+    folder = named_folder(spark, "published", tables_dir)
     publish_fc(run.recomposed, run.outliers, folder)
-    return run.recomposed
+    published = spark.read.schema(run.recomposed.schema).parquet(os.path.join(folder, "forecasts"))
+    customers = run.recomposed.select("customer_id").distinct()
+    return published.join(customers, "customer_id", "left_semi").select(run.recomposed.columns)

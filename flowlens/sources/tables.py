@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -64,6 +65,24 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def named_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Folder of a table that outlasts a run, one for each input folder."""
+    source = hashlib.sha256(str(tables_dir).rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), f"{name}-of-{source}")
+
+
+def table_versions(spark: SparkSession, tables_dir: str) -> tuple:
+    """Size and modification time of each input table, to notice new deliveries."""
+    found = []
+    for name in TABLE_NAMES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(tables_dir, f"{name}.parquet"))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            parts = files.listStatus(path)
+            found.append((name, len(parts), sum(p.getLen() for p in parts), max((p.getModificationTime() for p in parts), default=0)))
+    return tuple(found)
+
+
 def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet into a new folder under the shared
     checkpoint folder and return the table read back.

@@ -24,7 +24,7 @@ TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.1
 UNKNOWN = 1e-9  # probability of one character outside the vocabulary
 WORD_CHARS = 32  # longer words are scored in parts of this length
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def _load(model: bytes):
@@ -74,7 +74,8 @@ class ForwardScorer:
     def __init__(self, model: bytes, probabilities: np.ndarray) -> None:
         vocabulary = _load(model)
         self.pieces = {vocabulary.id_to_piece(i): i for i in range(vocabulary.vocab_size())}
-        self.longest = max(map(len, self.pieces))
+        # Beginnings of pieces, -1 where one is no piece itself: a search stops where no piece goes on.
+        self.beginnings = {p[:n]: -1 for p in self.pieces for n in range(1, len(p))} | self.pieces
         self.probabilities = np.vstack((probabilities, np.full(probabilities.shape[1], UNKNOWN)))
         self.forget()
 
@@ -85,25 +86,29 @@ class ForwardScorer:
     def score(self, words: list[str]) -> np.ndarray:
         """Forward algorithm over a batch of words: ``reach[w, t]`` is the
         probability of the first ``t`` characters of word ``w``."""
-        found: list[list[tuple[int, int, int]]] = [[] for _ in range(WORD_CHARS + 2)]
-        get, unknown = self.pieces.get, len(self.probabilities) - 1
+        # A step of the algorithm as one number: word, start and piece, in 36, 8 and 20 bits.
+        found: list[list[int]] = [[] for _ in range(WORD_CHARS + 2)]
+        get, unknown = self.beginnings.get, len(self.probabilities) - 1
         for row, word in enumerate(words):
             text = "▁" + word
-            for end in range(1, len(text) + 1):
-                for start in range(max(0, end - self.longest), end):
+            for start, letter in enumerate(text):
+                step, end = row << 28 | start << 20, start + 1
+                piece = get(letter)
+                found[end].append(step | (unknown if piece is None or piece < 0 else piece))
+                while piece is not None and end < len(text):
+                    end += 1
                     piece = get(text[start:end])
-                    if piece is not None:
-                        found[end].append((row, start, piece))
-                    elif start == end - 1:
-                        found[end].append((row, start, unknown))
+                    if piece is not None and piece >= 0:
+                        found[end].append(step | piece)
         reach = np.zeros((WORD_CHARS + 2, len(words), self.probabilities.shape[1]))
         reach[0] = 1.0
         for end in range(1, WORD_CHARS + 2):
             if found[end]:
-                rows, starts, pieces = np.array(found[end]).T
-                steps = reach[starts, rows] * self.probabilities[pieces]
+                steps = np.array(found[end], np.int64)
+                rows = steps >> 28
+                shares = reach[steps >> 20 & 255, rows] * self.probabilities[steps & (1 << 20) - 1]
                 first = np.flatnonzero(np.diff(rows, prepend=-1))
-                reach[end, rows[first]] = np.add.reduceat(steps, first)
+                reach[end, rows[first]] = np.add.reduceat(shares, first)
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         return np.log(reach[lengths, np.arange(len(words))])
 

@@ -7,7 +7,7 @@ import xxhash
 from flowlens.llm import passages, simhash
 from flowlens.llm.components import connected_components
 
-from conftest import prose
+from .conftest import prose
 
 
 def plain_fingerprint(text):

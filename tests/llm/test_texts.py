@@ -3,7 +3,7 @@
 import numpy as np
 from flowlens.llm import language, leaks, licenses
 
-from conftest import prose, vocabulary
+from .conftest import prose, vocabulary
 
 
 def test_languages_on_held_out_texts(make_docs, odd_texts):

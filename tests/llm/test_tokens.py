@@ -7,7 +7,7 @@ import numpy as np
 from flowlens.llm import packing, quality, token_files
 from tokenizers import Tokenizer
 
-from conftest import prose, vocabulary
+from .conftest import prose, vocabulary
 
 
 def encoded(name, texts, end):

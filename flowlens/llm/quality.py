@@ -48,10 +48,13 @@ MEASURES = (
 
 
 def repeated_words(words: np.ndarray) -> int:
-    """Words covered by three-word windows found at least twice; ``words`` are numbers below 2**21."""
+    """Words covered by three-word windows found at least twice; ``words`` are numbers below 2**31."""
     if len(words) < 4:
         return 0
-    windows = words[:-2] << 42 | words[1:-1] << 21 | words[2:]
+    pairs, width = words[:-2] << 21 | words[1:-1], 21
+    if words.max() >> width:  # three such numbers need more than 64 bits: number the pairs first
+        pairs, width = np.unique(words[:-2] << 31 | words[1:-1], return_inverse=True)[1], 31
+    windows = pairs << width | words[2:]
     order = np.argsort(windows, kind="stable")
     equal = np.diff(windows[order]) == 0
     again = np.zeros(len(words), bool)

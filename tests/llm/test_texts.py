@@ -1,7 +1,7 @@
 """Languages, licences and benchmark leaks."""
 
 import numpy as np
-from flowlens.llm import language, leaks, licenses
+from flowlens.llm import language, leaks, licenses, quality
 
 from .conftest import prose, vocabulary
 
@@ -89,3 +89,13 @@ def test_retrieval_equals_scoring_every_item():
         full = weights[terms].sum(axis=0)
         assert hits.tolist() == np.flatnonzero(full >= leaks.LEAST_SCORE - 1e-9).tolist()
         assert np.allclose(scores, full[hits])
+
+
+def test_repeated_words_with_small_and_large_word_numbers():
+    draw = np.random.default_rng(5)
+    for _ in range(50):
+        words = draw.integers(0, 4, draw.integers(0, 40))
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        for numbers in (words, words + (1 << 21), words * 500_000_000):
+            assert quality.repeated_words(numbers.astype(np.int64)) == len(covered)

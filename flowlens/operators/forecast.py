@@ -332,9 +332,9 @@ def evaluate_models(
 # --------------------------------------------------------------------------
 # selection (native fold over each customer's few candidates)
 # --------------------------------------------------------------------------
-def select_model(candidates: DataFrame, threshold: float = 20.0) -> DataFrame:
-    """Lowest WMAPE wins, but a simpler candidate within half a point of the
-    current best replaces it, walking candidates in (wmape, eval_order)."""
+def select_model(candidates: DataFrame, threshold: float = 20.0, within: float = SIMPLER_WITHIN) -> DataFrame:
+    """Lowest WMAPE wins, but a simpler candidate ``within`` so many points of
+    the current best replaces it, walking candidates in (wmape, eval_order)."""
     per = candidates.groupBy("customer_id").agg(
         F.array_sort(
             F.collect_list(
@@ -350,7 +350,7 @@ def select_model(candidates: DataFrame, threshold: float = 20.0) -> DataFrame:
         F.slice("valid", F.lit(2), F.size("valid")),
         first,
         lambda b, r: F.when(
-            (r["wmape"] - b["wmape"] <= SIMPLER_WITHIN) & (r["complexity"] < b["complexity"]), r
+            (r["wmape"] - b["wmape"] <= within) & (r["complexity"] < b["complexity"]), r
         ).otherwise(b),
     )
     has = F.size("valid") > 0
@@ -481,12 +481,6 @@ def residual_features(treated: DataFrame) -> DataFrame:
     )
 
 
-def z_value(confidence: float) -> float:
-    from statistics import NormalDist
-
-    return NormalDist().inv_cdf((1.0 + confidence) / 2.0)
-
-
 __all__ = [
     "naive_forecast",
     "forecast_metrics",
@@ -500,6 +494,5 @@ __all__ = [
     "recompose",
     "residual_features",
     "exog_vectors",
-    "z_value",
 ]
 

@@ -106,35 +106,26 @@ def pair_rows(rows: list[tuple[int, float, str]], days: int | None) -> list[tupl
     return pairs
 
 
-def sequential_pairs(legs: DataFrame, keys: list[str], days: int | None) -> DataFrame:
-    """Run :func:`pair_rows` over every group of ``legs``.
+def run_over_groups(legs: DataFrame, keys: list[str], found_in, schema: str, types: list[pa.DataType]) -> DataFrame:
+    """Call ``found_in(key, rows)`` for every group of ``legs`` and collect the rows it yields.
 
-    One row per pair: the first key as ``owner``, the seeking leg's processing
-    order as ``s``, and both ``legs``.  A group's rows are in memory together;
-    it holds one owner's equal amounts on neighbouring dates.
+    ``rows`` are a group's legs in processing order, as dictionaries.  Groups
+    stream through the tasks sorted; only one is in memory at a time, and it
+    holds one owner's near amounts (on neighbouring dates).
     """
     spark = legs.sparkSession
     ship_package(spark)
-    schema = (
-        "owner string, tx_date date, tx_id string, ingest_seq bigint, account_id string, "
-        f"legs array<{LEG}>"
-    )
-    leg_type = pa.struct([(n, pa.string()) for n in ("account_id", "tx_id", "customer_id")])
-    types = [pa.string(), pa.date32(), pa.string(), pa.int64(), pa.string(), pa.list_(leg_type)]
-    names = ["owner", *ORDER, "legs"]
-    width = len(keys)
+    names = [field.split()[0] for field in schema.split(", ")]
+    key_names = [f"key{n}" for n in range(len(keys))]
 
-    def stream(batches) -> Iterator[tuple]:
+    def stream(batches) -> Iterator[dict]:
         for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
+            yield from batch.to_pylist()
 
     def run(batches):
-        found = []
-        for key, group in groupby(stream(batches), key=lambda row: row[:width]):
-            rows = list(group)
-            for i, j in pair_rows([(r[width].toordinal(), r[-2], r[width + 3]) for r in rows], days):
-                both = [{"account_id": r[width + 3], "tx_id": r[width + 1], "customer_id": r[-1]} for r in (rows[i], rows[j])]
-                found.append((key[0], *rows[i][width : width + 4], both))
+        found: list[tuple] = []
+        for key, group in groupby(stream(batches), key=lambda row: tuple(row[n] for n in key_names)):
+            found += found_in(key, list(group))
             if len(found) >= 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
                 found = []
@@ -142,11 +133,29 @@ def sequential_pairs(legs: DataFrame, keys: list[str], days: int | None) -> Data
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
 
     ordered = (
-        legs.select(*(F.col(k).alias(f"key{n}") for n, k in enumerate(keys)), *ORDER, "amount", F.col("customer_id").alias("customer"))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *(f"key{n}" for n in range(width)))
-        .sortWithinPartitions(*(f"key{n}" for n in range(width)), *ORDER)
+        legs.select(*(F.col(k).alias(n) for k, n in zip(keys, key_names)), *ORDER, "amount", F.col("customer_id").alias("customer"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *key_names)
+        .sortWithinPartitions(*key_names, *ORDER)
     )
-    return ordered.mapInArrow(run, schema).select("owner", F.struct(*ORDER).alias("s"), "legs")
+    return ordered.mapInArrow(run, schema)
+
+
+def sequential_pairs(legs: DataFrame, keys: list[str], days: int | None) -> DataFrame:
+    """Run :func:`pair_rows` over every group of ``legs``.
+
+    One row per pair: the first key as ``owner``, the seeking leg's processing
+    order as ``s``, and both ``legs``.
+    """
+
+    def found_in(key: tuple, rows: list[dict]):
+        for i, j in pair_rows([(r["tx_date"].toordinal(), r["amount"], r["account_id"]) for r in rows], days):
+            both = [{"account_id": r["account_id"], "tx_id": r["tx_id"], "customer_id": r["customer"]} for r in (rows[i], rows[j])]
+            yield key[0], *(rows[i][c] for c in ORDER), both
+
+    schema = f"owner string, tx_date date, tx_id string, ingest_seq bigint, account_id string, legs array<{LEG}>"
+    leg_type = pa.struct([(n, pa.string()) for n in ("account_id", "tx_id", "customer_id")])
+    types = [pa.string(), pa.date32(), pa.string(), pa.int64(), pa.string(), pa.list_(leg_type)]
+    return run_over_groups(legs, keys, found_in, schema, types).select("owner", F.struct(*ORDER).alias("s"), "legs")
 
 
 def rank_within(spark: SparkSession, df: DataFrame, group: str, order: str) -> DataFrame:

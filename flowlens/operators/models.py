@@ -237,6 +237,58 @@ def arima_css(y: np.ndarray, horizon: int, z: float, seasonal: bool = True):
     return mean, mean - z * se, mean + z * se
 
 
+def _lag_polynomial(near: np.ndarray, far: np.ndarray, season: int) -> np.ndarray:
+    """Coefficients of (1 - near lags)(1 - seasonal lags), lag 0 first."""
+    seasonal = np.zeros(len(far) * season + 1)
+    seasonal[0] = 1.0
+    if len(far):
+        seasonal[season::season] = -far
+    return np.convolve(np.concatenate(([1.0], -near)), seasonal)
+
+
+def sarima(y: np.ndarray, horizon: int, order: tuple[int, ...], seasonal_order: tuple[int, ...]) -> np.ndarray:
+    """Point forecast of a SARIMA model of any order (p, d, q)(P, D, Q, season).
+
+    The conditional sum of squares is lowered one coefficient at a time, over a
+    coarse and then ever finer grid inside (-1, 1).
+    """
+    (p, d, q), (sp, sd, sq, season) = order, seasonal_order
+    differences = np.array([1.0])
+    for lag in [1] * d + [season] * sd:
+        differences = np.convolve(differences, [1.0, *[0.0] * (lag - 1), -1.0])
+    steps = np.convolve(y, differences, "valid") if len(y) >= len(differences) else np.array([])
+    if len(steps) < 2:
+        raise ValueError(f"orders {order} {seasonal_order} need at least {len(differences) + 1} months, got {len(y)}")
+
+    def polynomials(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ar, far_ar, ma, far_ma = np.split(values, np.cumsum([p, sp, q]))
+        return _lag_polynomial(ar, far_ar, season), _lag_polynomial(-ma, -far_ma, season)
+
+    def errors(values: np.ndarray) -> np.ndarray:
+        ar, ma = polynomials(values)
+        left, found = np.convolve(steps, ar)[: len(steps)], np.zeros(len(steps))
+        for t in range(len(steps)):
+            lags = min(t, len(ma) - 1)
+            found[t] = left[t] - ma[1 : lags + 1] @ found[t - lags : t][::-1]
+        return found
+
+    values = np.zeros(p + sp + q + sq)
+    for width in (0.9, 0.3, 0.1, 0.03):
+        for i in range(len(values)):
+            tries = np.tile(values, (7, 1))
+            tries[:, i] = np.clip(values[i] + np.linspace(-width, width, 7), -0.95, 0.95)
+            values = min((values, *tries), key=lambda v: float((errors(v) ** 2).sum()))
+    ar, ma = polynomials(values)
+    whole = np.convolve(ar, differences)
+    series, shocks = list(y), [*np.zeros(len(y) - len(steps)), *errors(values)]
+    for _ in range(horizon):
+        lags, shock_lags = min(len(series), len(whole) - 1), min(len(shocks), len(ma) - 1)
+        value = -(whole[1 : lags + 1] @ np.array(series[::-1][:lags])) + ma[1 : shock_lags + 1] @ np.array(shocks[::-1][:shock_lags])
+        series.append(float(value))
+        shocks.append(0.0)
+    return np.array(series[len(y) :])
+
+
 def _fill_forward(x: np.ndarray) -> np.ndarray:
     """Missing regressor values take the last known value of their column
     (0 before the first one)."""

@@ -186,3 +186,22 @@ FROM bounds b LEFT JOIN (
 
 
 MONTH_GAPS_SQL = _month_gaps_sql()
+
+
+def restated_months(then: DataFrame, now: DataFrame, before: str) -> DataFrame:
+    """Customer-months before month ``before`` whose flow or row count differs
+    between two versions of the monthly table, or that only one of them has."""
+    sides = [
+        side.filter(F.col("month_key") < before).select(
+            "customer_id", "month_key", F.col("necf").alias(f"necf_{name}"), F.col("transaction_count").alias(f"count_{name}")
+        )
+        for side, name in ((then, "then"), (now, "now"))
+    ]
+    change = F.coalesce("necf_now", F.lit(0.0)) - F.coalesce("necf_then", F.lit(0.0))
+    differs = ~F.col("count_then").eqNullSafe(F.col("count_now")) | (F.abs("change") >= 0.005)
+    return (
+        sides[0]
+        .join(sides[1], ["customer_id", "month_key"], "full")
+        .select("customer_id", "month_key", "necf_then", "count_then", "necf_now", "count_now", change.alias("change"))
+        .filter(differs)
+    )

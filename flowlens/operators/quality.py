@@ -9,6 +9,7 @@ long table is wanted.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,44 @@ MIN_MONTHS = 24
 MIN_ROWS_PER_MONTH = 3
 MAX_HISTORY_YEARS = 10
 MAX_ABS_AMOUNT = 1_000_000
+# The column that a rule is about, where it is about one.
+RULE_COLUMNS = {
+    "future_dates": "tx_date",
+    "no_valid_dates": "tx_date",
+    "min_months": "tx_date",
+    "history_too_long": "tx_date",
+    "low_density": "tx_date",
+    "month_gaps": "tx_date",
+    "duplicate_tx_id": "tx_id",
+    "non_numeric_amount": "amount",
+    "amount_out_of_range": "amount",
+    "invalid_direction": "direction",
+    "unexpected_currency": "currency",
+}
+
+
+@dataclass(frozen=True)
+class QualityPreset:
+    """Thresholds of the data-quality rules."""
+
+    name: str = "default"
+    min_rows: int = MIN_ROWS
+    min_months: int = MIN_MONTHS
+    min_rows_per_month: float = MIN_ROWS_PER_MONTH
+    optional_null_limit: float = OPTIONAL_NULL_LIMIT
+    unique_tx_id: bool = True
+    future_days: int = 0  # days after the as-of date that still count as present
+    future_severity: str = "error"
+
+
+PRESETS = (
+    QualityPreset(),
+    QualityPreset("strict", min_rows=200, min_rows_per_month=5, optional_null_limit=0.10),
+    QualityPreset(
+        "lenient", min_rows=50, min_months=12, min_rows_per_month=2, optional_null_limit=0.50,
+        unique_tx_id=False, future_days=7, future_severity="warning",
+    ),
+)
 
 
 def _nulls(c: str) -> Column:
@@ -131,13 +170,8 @@ def contract_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def dq_contract(
-    raw: DataFrame,
-    profiles: DataFrame | None = None,
-    as_of: _dt.date = _dt.date(2026, 1, 1),
-) -> DataFrame:
-    """Violated rules of the default data-quality contract, one row per
-    (customer, rule, field) with severity and measured value."""
+def _delivery_profile(raw: DataFrame, profiles: DataFrame | None, as_of: _dt.date, future_days: set[int]) -> DataFrame:
+    """What the rules measure, one row per customer."""
     p = parsed_delivery(raw)
     if profiles is not None:
         p = p.join(profiles.select("customer_id", "allowed_currencies"), "customer_id", "left")
@@ -145,13 +179,13 @@ def dq_contract(
         p = p.withColumn("allowed_currencies", F.lit(None).cast("array<string>"))
     as_of_col = F.lit(as_of).cast("date")
     cur = F.upper(F.trim("currency"))
-    agg = p.groupBy("customer_id").agg(
+    return p.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("tx_date").alias("valid_dates"),
         F.min("tx_date").alias("first_date"),
         F.max("tx_date").alias("last_date"),
         F.count_distinct("month_key").alias("months"),
-        F.sum((F.col("tx_date") > as_of_col).cast("long")).alias("future"),
+        *[F.sum((F.col("tx_date") > F.date_add(as_of_col, n)).cast("long")).alias(f"future_{n}") for n in future_days],
         *[_nulls(c).alias(f"_n_{c}") for c in REQUIRED_FIELDS + OPTIONAL_FIELDS],
         _distinct_with_null("tx_id").alias("distinct_ids"),
         F.sum((F.col("amount_text").isNotNull() & F.col("amount").isNull()).cast("long")).alias("non_numeric"),
@@ -167,22 +201,28 @@ def dq_contract(
             ).cast("long")
         ).alias("unexpected_currency"),
     )
+
+
+def _broken_rules(preset: QualityPreset, as_of: _dt.date, absent: frozenset[str] = frozenset()) -> Column:
+    """Rules of a preset that a delivery profile breaks, as structs; rules about ``absent`` columns are left out."""
+    as_of_col = F.lit(as_of).cast("date")
+    future = F.col(f"future_{preset.future_days}")
     rows = F.col("rows").cast("double")
     months = F.col("months")
     span = F.months_between(F.trunc("last_date", "month"), F.trunc("first_date", "month")).cast("long") + 1
     years = F.datediff(as_of_col, "first_date") / 365.25
     E, W = "error", "warning"
     checks = [
-        ("min_transactions", None, E, F.col("rows") < MIN_ROWS, rows),
-        ("future_dates", None, E, F.col("future") > 0, F.col("future")),
+        ("min_transactions", None, E, F.col("rows") < preset.min_rows, rows),
+        ("future_dates", None, preset.future_severity, future > 0, future),
         ("no_valid_dates", None, E, F.col("valid_dates") == 0, rows - F.col("valid_dates")),
-        ("min_months", None, E, (F.col("valid_dates") > 0) & (months < MIN_MONTHS), months),
+        ("min_months", None, E, months < preset.min_months, months),
     ]
     checks += [
         ("missing_required", c, E, F.col(f"_n_{c}") > 0, F.col(f"_n_{c}")) for c in REQUIRED_FIELDS
     ]
     checks += [
-        ("duplicate_tx_id", None, E, F.col("rows") > F.col("distinct_ids"), F.col("rows") - F.col("distinct_ids")),
+        ("duplicate_tx_id", None, E, F.lit(preset.unique_tx_id) & (F.col("rows") > F.col("distinct_ids")), F.col("rows") - F.col("distinct_ids")),
         ("non_numeric_amount", None, E, F.col("non_numeric") > 0, F.col("non_numeric")),
         ("invalid_direction", None, E, F.col("bad_direction") > 0, F.col("bad_direction")),
         ("history_too_long", None, W, (F.col("valid_dates") > 0) & (years > MAX_HISTORY_YEARS), years),
@@ -190,7 +230,7 @@ def dq_contract(
             "low_density",
             None,
             W,
-            (F.col("valid_dates") > 0) & (rows / F.greatest(months, F.lit(1)) < MIN_ROWS_PER_MONTH),
+            (F.col("valid_dates") > 0) & (rows / F.greatest(months, F.lit(1)) < preset.min_rows_per_month),
             rows / F.greatest(months, F.lit(1)),
         ),
         ("month_gaps", None, W, (months > 1) & (span - months > 0), span - months),
@@ -200,7 +240,7 @@ def dq_contract(
             "missing_optional",
             c,
             W,
-            F.col(f"_n_{c}") / rows > OPTIONAL_NULL_LIMIT,
+            F.col(f"_n_{c}") / rows > preset.optional_null_limit,
             F.col(f"_n_{c}") / rows,
         )
         for c in OPTIONAL_FIELDS
@@ -209,6 +249,7 @@ def dq_contract(
         ("amount_out_of_range", None, W, F.col("out_of_range") > 0, F.col("out_of_range")),
         ("unexpected_currency", None, W, F.col("unexpected_currency") > 0, F.col("unexpected_currency")),
     ]
+    checks += [("required_fields", None, E, F.lit(True), F.lit(len(absent)))] if absent else []
     rules = F.array(
         *[
             F.when(
@@ -221,10 +262,49 @@ def dq_contract(
                 ),
             )
             for rule, field, sev, cond, measured in checks
+            if (field or RULE_COLUMNS.get(rule)) not in absent
         ]
     )
-    return agg.select("customer_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("r")).select(
-        "customer_id", "r.rule", "r.field", "r.severity", "r.measured"
+    return F.filter(rules, lambda r: r.isNotNull())
+
+
+def dq_contract(
+    raw: DataFrame,
+    profiles: DataFrame | None = None,
+    as_of: _dt.date = _dt.date(2026, 1, 1),
+    preset: QualityPreset = PRESETS[0],
+) -> DataFrame:
+    """Violated rules of a data-quality preset, one row per
+    (customer, rule, field) with severity and measured value."""
+    measured = _delivery_profile(raw, profiles, as_of, {preset.future_days})
+    return measured.select("customer_id", F.explode(_broken_rules(preset, as_of)).alias("r")).select("customer_id", "r.*")
+
+
+def quality_gate(
+    raw: DataFrame,
+    profiles: DataFrame | None = None,
+    as_of: _dt.date = _dt.date(2026, 1, 1),
+    presets: tuple[QualityPreset, ...] = PRESETS,
+) -> DataFrame:
+    """Per customer and preset: whether the delivery passes (no error), and the
+    names of the broken rules.
+
+    All presets are judged from one aggregation.  A table without a required
+    column gives every customer the error ``required_fields``; rules about that
+    column are skipped.
+    """
+    absent = frozenset(c for c in REQUIRED_FIELDS if c not in raw.columns)
+    missing = [c for c in REQUIRED_FIELDS + OPTIONAL_FIELDS if c not in raw.columns]
+    filled = raw.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else raw
+    measured = _delivery_profile(filled, profiles, as_of, {p.future_days for p in presets})
+    verdicts = F.array(*(F.struct(F.lit(p.name).alias("preset"), _broken_rules(p, as_of, absent).alias("broken")) for p in presets))
+
+    def names(severity: str) -> Column:
+        found = F.filter("v.broken", lambda r: r["severity"] == severity)
+        return F.array_sort(F.array_distinct(F.transform(found, lambda r: r["rule"])))
+
+    return measured.select("customer_id", F.explode(verdicts).alias("v")).select(
+        "customer_id", "v.preset", (F.size(names("error")) == 0).alias("passed"), names("error").alias("errors"), names("warning").alias("warnings")
     )
 
 
@@ -328,7 +408,7 @@ WITH p AS (
 SELECT customer_id, 'min_transactions' AS rule, NULL AS field, 'error' AS severity, rows AS measured FROM agg WHERE rows < {MIN_ROWS}
 UNION ALL SELECT customer_id, 'future_dates', NULL, 'error', future FROM agg WHERE future > 0
 UNION ALL SELECT customer_id, 'no_valid_dates', NULL, 'error', rows - valid_dates FROM agg WHERE valid_dates = 0
-UNION ALL SELECT customer_id, 'min_months', NULL, 'error', months FROM agg WHERE valid_dates > 0 AND months < {MIN_MONTHS}
+UNION ALL SELECT customer_id, 'min_months', NULL, 'error', months FROM agg WHERE months < {MIN_MONTHS}
 UNION ALL {required}
 UNION ALL SELECT customer_id, 'duplicate_tx_id', NULL, 'error', rows - distinct_ids FROM agg WHERE rows > distinct_ids
 UNION ALL SELECT customer_id, 'non_numeric_amount', NULL, 'error', non_numeric FROM agg WHERE non_numeric > 0

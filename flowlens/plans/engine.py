@@ -49,12 +49,18 @@ class FlowRun:
         config: ForecastConfig = DEFAULT_CONFIG,
         bank_tx: DataFrame | None = None,
         clean: DataFrame | None = None,
+        contracts: DataFrame | None = None,
+        customers: DataFrame | None = None,
     ) -> None:
+        """``bank_tx``, ``clean`` and ``contracts`` replace the tables of the
+        folder; ``customers`` (a column ``customer_id``) limits the run to these."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.config = config
         self._bank_tx = bank_tx
         self._clean = clean
+        self._contracts = contracts
+        self._customers = None if customers is None else customers.select("customer_id").distinct()
 
     # ---- inputs -------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -72,13 +78,31 @@ class FlowRun:
     # ---- ingestion ------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
-        """The clean feed, materialised once per run."""
+        """The clean feed (of the run's customers), materialised once per run."""
+        if self._customers is not None:
+            return self._materialise(self._whole_feed.join(self._customers, "customer_id", "left_semi"), "clean-chosen")
+        return self._whole_feed
+
+    @cached_property
+    def _whole_feed(self) -> DataFrame:
         if self._clean is not None:
             return self._clean
         return self._materialise(feed_src.clean_feed(self.bank_tx), "clean")
 
+    @cached_property
+    def _legs(self) -> DataFrame:
+        """Rows that transfer pairing needs: the run's own, and those of other
+        customers that share a transfer link with them."""
+        if self._customers is None:
+            return self.clean
+        links = self.clean.select("transfer_link_id").where("transfer_link_id is not null").distinct()
+        others = self._whole_feed.join(links, "transfer_link_id", "left_semi").join(self._customers, "customer_id", "left_anti")
+        return self._materialise(self.clean.unionByName(others), "legs-chosen")
+
     @cached_property
     def contracts(self) -> DataFrame:
+        if self._contracts is not None:
+            return self._contracts
         return current_contracts(self.table("contract_ref"))
 
     @cached_property
@@ -88,7 +112,7 @@ class FlowRun:
     # ---- transfers ----------------------------------------------------
     @cached_property
     def transfer_marks(self) -> DataFrame:
-        return transfer_rules(self.spark, self.clean, self.config.date_tolerance_days)
+        return transfer_rules(self.spark, self._legs, self.config.date_tolerance_days)
 
     @cached_property
     def marked(self) -> DataFrame:

@@ -13,6 +13,7 @@ clean feed and the transfer matching once.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,10 @@ from flowlens.operators import outliers as out
 from flowlens.operators import quality as qual
 from flowlens.operators import recurrence as rec
 from flowlens.operators import report as rep
+from flowlens.operators import segments as seg
+from flowlens.operators import selection
 from flowlens.operators import transfers as tr
+from flowlens.operators.contested import contested_legs
 from flowlens.operators.enrich import counterparty_tokens
 from flowlens.plans.engine import FlowRun
 from flowlens.sources import contracts as crf
@@ -42,6 +46,9 @@ from flowlens.sources.sinks import publish
 from flowlens.sources.sinks import publish_forecasts as publish_fc
 from flowlens.sources.sinks import write_results
 
+# Defaults of the restatement audit and of the run for customers with changed contracts.
+RESTATED_SINCE = CONTRACTS_CHANGED_SINCE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
 _RUNS: dict[tuple, FlowRun] = {}
 
 
@@ -138,6 +145,13 @@ def dq_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each customer's delivery is fit for forecasting under each quality preset."""
+    return qual.quality_gate(
+        read_table(spark, tables_dir, "bank_tx"), read_table(spark, tables_dir, "customer_profile"), DEFAULT_CONFIG.as_of
+    )
+
+
 def contract_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.contract_stats(read_table(spark, tables_dir, "bank_tx"))
 
@@ -184,6 +198,18 @@ def detect_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def transfer_contested_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfer legs with several possible partners, in the transaction feed
+    and in the cash-pooling feed, each a feed of its own."""
+    tolerance = DEFAULT_CONFIG.date_tolerance_days
+    pooled = materialise(feed.clean_feed(read_table(spark, tables_dir, "pool_tx")), "clean-pool")
+    found = [
+        contested_legs(spark, clean, tolerance).select(F.lit(name).alias("feed"), "*")
+        for name, clean in (("bank_tx", shared_run(spark, tables_dir).clean), ("pool_tx", pooled))
+    ]
+    return found[0].unionByName(found[1])
+
+
 def net_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_run(spark, tables_dir).external.select(
         "customer_id",
@@ -217,6 +243,20 @@ def monthly_necf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_run(spark, tables_dir).monthly
 
 
+def restated_months(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RESTATED_SINCE) -> DataFrame:
+    """Months whose net flow has changed since ``as_of`` because rows arrived
+    late: the whole run repeated on the rows known then, compared with today's."""
+    known = read_table(spark, tables_dir, "bank_tx").filter(F.col("ingest_ts") < F.lit(as_of))
+    then = FlowRun(spark, tables_dir, bank_tx=known).monthly
+    return mon.restated_months(then, shared_run(spark, tables_dir).monthly, f"{as_of:%Y-%m}")
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by behaviour: retail, SME or corporate."""
+    run = shared_run(spark, tables_dir)
+    return seg.customer_segments(seg.customer_features(run.clean, run.tagged, run.monthly))
+
+
 def necf_3m_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.trailing_mean(shared_run(spark, tables_dir).monthly).select(
         "customer_id", "month_key", "necf", "necf_3m_avg"
@@ -448,6 +488,25 @@ def custom_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def configured_selection(spark: SparkSession, tables_dir: str, settings: str = "{}") -> DataFrame:
+    """Model selection by JSON settings, with a user model among the candidates."""
+    chosen = selection.SelectionSettings.from_json(settings)
+    return selection.configured_selection(
+        shared_run(spark, tables_dir).treated, chosen, {"seasonal_naive": selection.seasonal_naive}
+    )
+
+
+def forecast_selected(spark: SparkSession, tables_dir: str, customers: list[str] | None = None) -> DataFrame:
+    """Forecast only the listed customers, by default those whose current
+    contract versions were issued lately; same rows as in a run over everyone."""
+    run = shared_run(spark, tables_dir)
+    if customers is None:
+        chosen = run.contracts.filter(F.col("updated_at") >= F.lit(CONTRACTS_CHANGED_SINCE))
+    else:
+        chosen = spark.createDataFrame([(c,) for c in customers], "customer_id string")
+    return FlowRun(spark, tables_dir, run.config, clean=run.clean, contracts=run.contracts, customers=chosen).recomposed
+
+
 # ---------------------------------------------------------------- reports
 def confidence_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = shared_run(spark, tables_dir)
@@ -502,11 +561,32 @@ def forecast_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- backtest
+def _past_forecast(run: FlowRun) -> tuple[DataFrame, DataFrame]:
+    """Each customer's cutoff month and the forecast from the months before it."""
+    cut = bt.cutoffs(run.monthly, run.config.backtest_holdout_months)
+    history = materialise(bt.history_slice(run.clean, cut), "backtest-history")
+    return cut, FlowRun(run.spark, run.tables_dir, run.config, clean=history).recomposed
+
+
 def _backtest(run: FlowRun) -> DataFrame:
-    holdout = run.config.backtest_holdout_months
-    cut = bt.cutoffs(run.monthly, holdout)
-    past = FlowRun(run.spark, run.tables_dir, run.config, clean=bt.history_slice(run.clean, cut))
-    return bt.horizon_wmape(past.recomposed, run.monthly, cut, holdout)
+    cut, forecast = _past_forecast(run)
+    return bt.horizon_wmape(forecast, run.monthly, cut, run.config.backtest_holdout_months)
+
+
+def forecast_interval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often held-out months fall inside the forecast interval."""
+    run = shared_run(spark, tables_dir)
+    cut, forecast = _past_forecast(run)
+    return bt.interval_coverage(forecast, run.monthly, cut, run.table("customer_profile"))
+
+
+def forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast error of each customer's last four quarters, replayed in one run."""
+    run = shared_run(spark, tables_dir)
+    replays = materialise(bt.replayed_blocks(run.monthly), "replays")
+    history, terms = bt.replay_rows(run.clean, run.contracts, replays)
+    past = FlowRun(spark, tables_dir, run.config, clean=materialise(history, "replay-history"), contracts=terms)
+    return bt.forecast_drift(past.recomposed, replays, run.config.wmape_threshold)
 
 
 def horizon_wmape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def test_refresh_drops_a_customers_last_month(spark, small_dir, tmp_path):
     own.limit(1).withColumn("category", F.lit("SALARY")).write.parquet(before)
     own.limit(1).withColumn("category", F.lit("TRANSFER_IN")).write.parquet(after)
     seeds = spark.createDataFrame([(customer,)], "customer_id string")
-    refresh_monthly(spark, before, monthly, seeds)
+    refresh_monthly(spark, before, monthly, seeds, 0)
     assert read_monthly_table(spark, monthly).count() == 1
-    refresh_monthly(spark, after, monthly, seeds)
+    refresh_monthly(spark, after, monthly, seeds, 1)
     assert read_monthly_table(spark, monthly).count() == 0

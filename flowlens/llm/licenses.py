@@ -1,8 +1,9 @@
 """Recognising licences by their sentences.
 
-A text is cut into sentences and normalised to lower-case letters and digits.
-Known licence sentences become identifiers; a licence is recognised when its
-rule's identifiers occur in order.
+A text is normalised to lower-case words of letters and digits, so line breaks,
+comment marks and punctuation make no difference.  Known licence sentences,
+wherever they stand between word boundaries, become identifiers; a licence is
+recognised when its rule's identifiers occur in order.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 #: Sentences of public licence texts and the notices that refer to them, normalised, by identifier.
 SENTENCES = {
     "apache-notice": "licensed under the apache license version 2 0",
-    "apache-notice-long": "licensed under the apache license version 2 0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "mit-notice": "released under the mit license",
     "mit-notice-licensed": "licensed under the mit license",
@@ -27,6 +27,9 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
+    "gpl3-notice-later": "this work is licensed under the gnu general public license version 3 or later",
+    "gpl3-notice-any-later": "this work is licensed under the gnu general public license version 3 or any later version",
+    "gpl3-notice-option": "this work is licensed under the gnu general public license version 3 or at your option any later version",
     "gpl-redistribute-3": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-redistribute-2": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -40,7 +43,7 @@ SENTENCES = {
 #: Licence, and the sentence identifiers that must occur in this order.
 RULES = (
     ("Apache-2.0", ("apache-notice",)),
-    ("Apache-2.0", ("apache-notice-long", "apache-comply")),
+    ("Apache-2.0", ("apache-notice", "apache-comply")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-licensed",)),
     ("MIT", ("mit-grant", "mit-include")),
@@ -48,6 +51,9 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("GPL-3.0", ("gpl3-notice",)),
+    ("GPL-3.0-or-later", ("gpl3-notice-later",)),
+    ("GPL-3.0-or-later", ("gpl3-notice-any-later",)),
+    ("GPL-3.0-or-later", ("gpl3-notice-option",)),
     ("GPL-3.0-or-later", ("gpl-redistribute-3",)),
     ("GPL-2.0-or-later", ("gpl-redistribute-2",)),
     ("MPL-2.0", ("mpl-notice",)),
@@ -61,55 +67,32 @@ RULES = (
 HIDES = {"BSD-3-Clause": "BSD-2-Clause"}
 #: Every known sentence has one of these stems, so other texts need no closer look.
 STEMS = ("licen", "software", "redistribut")
-#: A sentence ends at ".", "!", "?", ":" or ";" before white space (symbols between are passed over), or at a blank line.
-SENTENCE_END = r"[.!?:;][^\p{L}\p{N}\s]*(?:\s|$)|\n\s*\n"
+#: Any known sentence between two spaces; where one begins like another, the longer one.
+KNOWN = f"(?<= )(?:{'|'.join(sorted(SENTENCES.values(), key=len, reverse=True))})(?= )"
 
 
-def _sentences(text: Column, end: str) -> Column:
-    """Normalised sentences: lower case, other characters than letters and digits as single spaces."""
-    marked = F.regexp_replace(text, end, "\u0001")
-    plain = F.regexp_replace(marked, r"[^\p{L}\p{N}\x01]+", " ")
-    return F.split(F.regexp_replace(plain, r" ?\x01[ \x01]*", "\u0001"), "\u0001")
-
-
-def _known(sentences: Column) -> Column:
-    """Identifiers of the known sentences, in order, each followed by a comma."""
+def _known(lower: Column) -> Column:
+    """Identifiers of the known sentences of a lower-case text, in order."""
     numbers = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
-    listed = F.array(*map(F.lit, SENTENCES.values()))
-    known = F.filter(F.transform(sentences, lambda s: F.trim(s)), lambda s: F.array_contains(listed, s))
-    return F.transform(known, lambda s: numbers[s])
+    words = F.concat(F.lit(" "), F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    return F.transform(F.regexp_extract_all(words, F.lit(KNOWN), F.lit(0)), lambda s: numbers[s])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``license`` and ``sentences`` (the identifiers found in the
     text, in order): one row per licence recognised in an input row.
 
-    A sentence may be wrapped over several lines or end with its line, so texts
-    are read both ways.  Null and empty texts give no row, repeated rows repeat
-    their result, a null ``doc_id`` is carried along, other columns are ignored.
+    Null and empty texts give no row, repeated rows repeat their result, a null
+    ``doc_id`` is carried along, other columns are ignored.
     """
     lower = F.lower("text")
     hinted = F.lit(False)
     for stem in STEMS:
         hinted = hinted | lower.contains(stem)
-    lines = _known(_sentences(F.col("lower"), SENTENCE_END + r"|\n"))
-    wrapped = F.when(F.col("lower").rlike(r"[^\n]\n[^\n]"), _known(_sentences(F.col("lower"), SENTENCE_END))).otherwise(F.array())
-    found = (
-        docs.where(hinted)
-        .select("doc_id", lower.alias("lower"))
-        .select("doc_id", lines.alias("lines"), wrapped.alias("wrapped"))
-        .where("size(lines) + size(wrapped) > 0")
-    )
-
-    def matches(sentences: str) -> Column:
-        joined = F.concat(F.lit(","), F.array_join(sentences, ","), F.lit(","))
-        rules = [
-            F.when(joined.rlike("," + ",(?:.*,)?".join(map(re.escape, rule)) + ","), F.lit(name)) for name, rule in RULES
-        ]
-        return F.array(*rules)
-
-    named = F.array_distinct(F.array_compact(F.concat(matches("lines"), matches("wrapped"))))
+    found = docs.where(hinted).select("doc_id", _known(lower).alias("sentences")).where("size(sentences) > 0")
+    joined = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
+    rules = [F.when(joined.rlike("," + ",(?:.*,)?".join(map(re.escape, rule)) + ","), F.lit(name)) for name, rule in RULES]
+    named = F.array_distinct(F.array_compact(F.array(*rules)))
     for wide, narrow in HIDES.items():
         named = F.when(F.array_contains(named, wide), F.array_remove(named, narrow)).otherwise(named)
-    longer = F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped")).otherwise(F.col("lines"))
-    return found.select("doc_id", F.explode(named).alias("license"), longer.alias("sentences"))
+    return found.select("doc_id", F.explode(named).alias("license"), "sentences")

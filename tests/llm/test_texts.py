@@ -51,6 +51,66 @@ def test_licences(make_docs, odd_texts):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+#: Licences as their publishers word them, with the layout of file headers.
+LICENCE_TEXTS = [
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+    ("GPL-2.0-or-later", """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""),
+    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""),
+    ("GPL-3.0-or-later", "This work is licensed under the GNU General Public License, version 3 or later."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("Apache-2.0", """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License."""),
+    ("MIT", "This project is released under the MIT License."),
+    ("MIT", """/*
+ * Copyright (c) 2020 A. Writer
+ *
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
+ *
+ * The above copyright notice and this permission notice shall be included in all
+ * copies or substantial portions of the Software.
+ */"""),
+    ("ISC", """Copyright (c) 2020 A. Writer
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "All pictures are licensed under CC BY 4.0 unless noted."),
+    ("CC-BY-SA-4.0", "The text is licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "The text is licensed under CC BY-NC 4.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+]
+LICENCE_TEXTS.append(("BSD-2-Clause", next(t for n, t in LICENCE_TEXTS if n == "BSD-3-Clause").split("3. ")[0]))
+
+
+def test_licences_in_their_original_wording(make_docs):
+    found = licenses.find_licenses(make_docs([text for _, text in LICENCE_TEXTS])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(LICENCE_TEXTS)]
+    assert {name for name, _ in LICENCE_TEXTS} == {name for name, _ in licenses.RULES}
+
+
 def test_every_licence_sentence_can_pass_the_first_look_and_serves_a_known_rule():
     assert all(any(stem in s for stem in licenses.STEMS) for s in licenses.SENTENCES.values())
     assert {s for _, rule in licenses.RULES for s in rule} == set(licenses.SENTENCES)

@@ -26,7 +26,21 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?=\x20?[A-Z0-9])")
+#: Characters of an IBAN by country, so that a word after the number is not taken for its end.
+IBAN_CHARS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_REST = {
+    country: re.compile(rf"(?:\x20?[A-Z0-9]){{{chars - 4}}}(?![A-Za-z0-9])")
+    for chars, countries in IBAN_CHARS.items()
+    for country in countries.split()
+}
+#: Countries without a known length: as far as the characters go.
+IBAN_OTHER = re.compile(r"(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,5}){1,4}(?![0-9])")
 
 #: Words near a span that make its kind more likely.
@@ -76,6 +90,16 @@ def _emails(text: str):
         at = text.find("@", max(done, at + 1))
 
 
+def _ibans(text: str):
+    """Account numbers of their country's length that pass the checksum."""
+    done = 0
+    for m in IBAN.finditer(text):
+        rest = IBAN_REST.get(m[1], IBAN_OTHER).match(text, m.end()) if m.start() >= done else None
+        if rest and mod97((m[0] + rest[0]).replace(" ", "")):
+            done = rest.end()
+            yield m.start(), done
+
+
 def _pattern_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *span) for span in _emails(text)]
     for m in IP.finditer(text):
@@ -98,7 +122,7 @@ def find(text: str) -> list[tuple[str, int, int, float]]:
     patterns = sorted(_pattern_spans(text), key=lambda s: s[1])
     spans = [(kind, start, end, _score(text, kind, start, end)) for kind, start, end in patterns]
     starts, reach = [start for _, start, _ in patterns], list(accumulate((end for *_, end in patterns), max))
-    more = [("iban", *m.span()) for m in IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    more = [("iban", *span) for span in _ibans(text)]
     more += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text) if 7 <= len(_digits(m[0])) <= 12]
     for kind, start, end in more:
         before = bisect_left(starts, end)

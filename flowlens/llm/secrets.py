@@ -32,8 +32,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 DIGIT = re.compile(r"[0-9]")
-TOKEN_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]*")
+TOKEN_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+#: "=" belongs to a string only as padding at its end; before a value it parts the value from its name.
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]*+(?:=++(?![A-Za-z0-9+/_-]))?")
 LETTER = re.compile(r"[A-Za-z]")
 #: Words that make the text around a string sensitive.
 SENSITIVE = re.compile(

@@ -1,9 +1,10 @@
-"""Passages repeated across documents: MinHash banding over short paragraphs.
+"""Passages repeated across documents: MinHash banding over paragraphs.
 
-Texts repeat in pieces that do not follow line breaks, so a document's words
-are cut into overlapping paragraphs of ``PASSAGE_WORDS`` words that start where
-the text itself says so: at the lowest shingle hash of every
-``ANCHOR_WINDOW`` consecutive starts.  A passage of at least
+A document's paragraphs are its lines and its blocks between blank lines, whole
+and of any length from ``PASSAGE_WORDS`` words.  Texts also repeat in pieces
+that do not follow line breaks, so the words are cut as well into overlapping
+paragraphs of ``PASSAGE_WORDS`` words that start where the text itself says so:
+at the lowest shingle hash of every ``ANCHOR_WINDOW`` consecutive starts.  A passage of at least
 ``ANCHOR_WINDOW + PASSAGE_WORDS - 1`` words (51) therefore yields an equal
 paragraph wherever it occurs.
 
@@ -16,6 +17,8 @@ shingles, and connected components become one group.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -30,9 +33,8 @@ from flowlens.sources.tables import materialise
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 PASSAGE_WORDS, ANCHOR_WINDOW, BANDS = 20, 32, 3
-SHINGLES = PASSAGE_WORDS - SHINGLE_WORDS + 1
 REMEMBERED = 1_000_000
-FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SHINGLE_WORDS + BANDS + 1)], np.uint64)
+FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SHINGLE_WORDS + 2 * BANDS + 1)], np.uint64)
 
 
 class WordHashes(dict):
@@ -50,9 +52,27 @@ def _mixed(values: np.ndarray, factor: np.uint64) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def passages(text: str, hashes: WordHashes) -> tuple[np.ndarray, ...] | None:
-    """First word, content hash, band keys and shingles of each paragraph; None if the text is too short for one."""
-    words = text.encode().translate(LOWER).split()
+def _divisions(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every long enough line and block between blank
+    lines, each once, from the number of words in each line."""
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    filled = np.concatenate(([False], sizes > 0, [False]))
+    opens, closes = filled[1:-1] & ~filled[:-2], filled[1:-1] & ~filled[2:]
+    spans = np.concatenate((starts << 32 | ends, starts[opens] << 32 | ends[closes]))
+    spans = np.unique(spans[(spans & 0xFFFFFFFF) - (spans >> 32) >= PASSAGE_WORDS])
+    return spans >> 32, spans & 0xFFFFFFFF
+
+
+def passages(text: str, hashes: WordHashes) -> tuple | None:
+    """First word, content hash, band keys, shingles and number of words of each
+    paragraph; None if the text is too short for one.
+
+    Whole paragraphs and pieces have band keys of their own, so that a piece
+    does not meet the longer paragraph around it.
+    """
+    lines = [line.split() for line in text.encode().translate(LOWER).split(b"\n")]
+    words = list(chain.from_iterable(lines))
     if len(words) < PASSAGE_WORDS:
         return None
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
@@ -60,19 +80,34 @@ def passages(text: str, hashes: WordHashes) -> tuple[np.ndarray, ...] | None:
     shingles = _mixed(sum(codes[i : i + count] * FACTORS[i] for i in range(SHINGLE_WORDS)), FACTORS[-1])
     starts = shingles[: len(words) - PASSAGE_WORDS + 1]
     lowest = sliding_window_view(starts, min(ANCHOR_WINDOW, len(starts))).argmin(axis=1)
-    first = np.unique(lowest + np.arange(len(lowest)))
-    own = sliding_window_view(shingles, SHINGLES)[first]
-    content = np.zeros(len(first), np.uint64)
-    for i in (*range(0, SHINGLES, SHINGLE_WORDS), SHINGLES - 1):  # together these cover every word
-        content = _mixed(content + own[:, i], FACTORS[i % SHINGLE_WORDS])
-    bands = [_mixed(own, FACTORS[SHINGLE_WORDS + b]).min(axis=1) for b in range(BANDS)]
-    return first, content, np.stack(bands, axis=1), own.astype(np.uint32)
+    anchors = np.unique(lowest + np.arange(len(lowest)))
+    whole, whole_ends = _divisions(np.fromiter(map(len, lines), np.int64, len(lines)))
+    first = np.concatenate((anchors, whole))
+    last = np.concatenate((anchors + PASSAGE_WORDS, whole_ends)) - SHINGLE_WORDS + 1  # end of its shingles
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(shingles)))
+    content = _mixed(sums[last] - sums[first], FACTORS[0])
+
+    def lowest_within(keys: np.ndarray, part: slice) -> np.ndarray:
+        edges = np.stack((first[part], last[part]), axis=1).reshape(-1)
+        return np.minimum.reduceat(np.append(keys, keys[-1]), edges)[::2] if len(edges) else keys[:0]
+
+    pieces, paragraphs = slice(len(anchors)), slice(len(anchors), None)
+    bands = [
+        np.concatenate([
+            lowest_within(_mixed(shingles, FACTORS[SHINGLE_WORDS + b]), pieces),
+            lowest_within(_mixed(shingles, FACTORS[SHINGLE_WORDS + BANDS + b]), paragraphs),
+        ])
+        for b in range(BANDS)
+    ]
+    short = shingles.astype(np.uint32)
+    own = [short[a:b] for a, b in zip(first.tolist(), last.tolist())]
+    return first, content, np.stack(bands, axis=1), own, last - first + SHINGLE_WORDS - 1
 
 
 def cut_passages(docs: DataFrame, detail: str) -> DataFrame:
-    """``doc_id``, ``start`` and ``content`` of every paragraph of every whole
-    text, with its ``bands`` or its ``shingles`` as ``detail``."""
-    width, place, kind = {"bands": (BANDS, 2, np.int64), "shingles": (SHINGLES, 3, np.int32)}[detail]
+    """``doc_id``, ``start``, ``n_words`` and ``content`` of every paragraph of
+    every whole text, with its ``bands`` or its ``shingles`` as ``detail``."""
+    place, kind = {"bands": (2, np.int64), "shingles": (3, np.int32)}[detail]
 
     def run(batches):
         hashes = WordHashes()
@@ -81,14 +116,15 @@ def cut_passages(docs: DataFrame, detail: str) -> DataFrame:
             if not found:
                 continue
             rows = np.repeat([i for i, _ in found], [len(p[0]) for _, p in found])
-            start, content, values = (np.concatenate([p[k] for _, p in found]) for k in (0, 1, place))
-            values = pa.array(values.view(kind).reshape(-1))
-            offsets = pa.array(np.arange(0, len(values) + 1, width), pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, values)
-            columns = [part.column("doc_id").take(pa.array(rows)), pa.array(start), pa.array(content.view(np.int64)), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "content", detail])
-
-    schema = f"doc_id bigint, start bigint, content bigint, {detail} array<{'bigint' if detail == 'bands' else 'int'}>"
+            start, content, n_words = (np.concatenate([p[k] for _, p in found]) for k in (0, 1, 4))
+            widths = np.full(len(start), BANDS) if detail == "bands" else n_words - SHINGLE_WORDS + 1
+            values = np.concatenate([v for _, p in found for v in ([p[place]] if detail == "bands" else p[place])])
+            offsets = pa.array(np.concatenate(([0], np.cumsum(widths))), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(values.view(kind).reshape(-1)))
+            columns = [part.column("doc_id").take(pa.array(rows)), pa.array(start), pa.array(n_words), pa.array(content.view(np.int64)), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_words", "content", detail])
+
+    schema = f"doc_id bigint, start bigint, n_words bigint, content bigint, {detail} array<{'bigint' if detail == 'bands' else 'int'}>"
     return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
@@ -101,7 +137,7 @@ def jaccard_at_least(x: Column, y: Column, least: float) -> Column:
 def _shared(docs: DataFrame) -> DataFrame:
     """Paragraphs with a band key that another document has too, one row per such key."""
     paragraphs = materialise(cut_passages(docs, "bands"), "paragraphs")
-    keys = paragraphs.select(F.explode("bands").alias("bucket"), "content", "doc_id", "start")
+    keys = paragraphs.select(F.explode("bands").alias("bucket"), "content", "doc_id", "start", "n_words")
     spread = keys.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
     return materialise(keys.join(spread.select("bucket"), "bucket", "left_semi"), "shared-bands")
 
@@ -140,20 +176,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = _shared(known)
     roots = connected_components(_similar(shared, known))
     grouped = (
-        shared.select("doc_id", "start", "content")
+        shared.select("doc_id", "start", "n_words", "content")
         .distinct()
         .join(roots.withColumnRenamed("node", "content"), "content", "left")
-        .select("doc_id", "start", F.coalesce("root", "content").alias("component_id"))
+        .select("doc_id", "start", "n_words", F.coalesce("root", "content").alias("component_id"))
     )
     spread = (
         grouped.groupBy("component_id")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+        .agg(F.min(F.struct("doc_id", "start", "n_words")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id <> last")
     )
     return grouped.join(spread, "component_id").select(
         "doc_id",
         "start",
-        F.lit(PASSAGE_WORDS).alias("n_words"),
+        F.col("n_words").cast("int").alias("n_words"),
         "component_id",
-        (F.struct("doc_id", "start") != F.col("first")).alias("removed"),
+        (F.struct("doc_id", "start", "n_words") != F.col("first")).alias("removed"),
     )

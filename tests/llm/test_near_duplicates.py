@@ -97,3 +97,25 @@ def test_similar_paragraphs_are_linked(make_docs):
     assert len(set(a) & set(b)) == 15
     rows = passages.repeated_passages(make_docs([" ".join(words), " ".join([*words[:-1], "other"])])).collect()
     assert len(rows) == 2 and len({r.component_id for r in rows}) == 1
+
+
+def test_whole_paragraphs_with_a_changed_word_are_linked(make_docs):
+    """One word in the middle leaves 60 words at Jaccard 0.84; the text around is new, in lines or in wrapped blocks."""
+    texts, wrapped = [], []
+    for i in range(40):
+        words = prose(1000 + i, 60).split()
+        for n, copy in enumerate((words, [*words[:30], "changed", *words[31:]])):
+            before, after = prose(2000 + 2 * i + n, 30), prose(3000 + 2 * i + n, 30)
+            texts.append("\n".join([before, " ".join(copy), after]))
+            wrapped.append("\n\n".join([before, "\n".join(" ".join(copy[k : k + 10]) for k in range(0, 60, 10)), after]))
+    for made in (texts, wrapped):
+        rows = passages.repeated_passages(make_docs(made)).where("start <= 30 and start + n_words >= 90").collect()
+        groups = {r.doc_id: r.component_id for r in rows}
+        assert sum(2 * i in groups and groups[2 * i] == groups.get(2 * i + 1) for i in range(40)) >= 38
+        assert all(r.removed == r.doc_id % 2 for r in rows)
+
+
+def test_repeated_short_lines_are_found(make_docs):
+    texts = [f"{prose(4000 + i, 90)}\n{prose(5000 + i // 2, 30)}\n{prose(6000 + i, 90)}" for i in range(60)]
+    rows = passages.repeated_passages(make_docs(texts)).where("start <= 90 and start + n_words >= 120").collect()
+    assert {r.doc_id for r in rows} == set(range(60))

@@ -13,6 +13,11 @@ with probability ``1 - (1 - s) ** BANDS``, 99.2 % at 0.8; unrelated paragraphs
 almost never share a five-word shingle, so longer bands would only cost recall.
 Paragraphs that collide are compared by exact Jaccard similarity of their
 shingles, and connected components become one group.
+
+Pieces leave words between and around them.  Each repeat is therefore extended
+to both sides as far as the text agrees with the group's first occurrence, up to
+``ANCHOR_WINDOW`` words: no further word of a passage can lie from the nearest
+piece inside it.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -162,10 +168,72 @@ def _similar(shared: DataFrame, docs: DataFrame) -> DataFrame:
     return link_within_buckets(detailed, detailed, lambda x, y: jaccard_at_least(x, y, SIMILARITY))
 
 
+def _surroundings(docs: DataFrame, spans: DataFrame, up_to_next: bool) -> DataFrame:
+    """The ``spans`` with the words ``before`` and ``after`` them: 16-bit codes of
+    the nearest ``ANCHOR_WINDOW`` words, nearest first, 0 beyond the text; with
+    ``up_to_next`` only as far as no other span of the document has them."""
+
+    def run(batches):
+        hashes = WordHashes()
+        steps = np.arange(ANCHOR_WINDOW)
+        for part, texts in slices(batches):
+            for i, text in enumerate(texts):
+                words = text.encode().translate(LOWER).split()
+                codes = np.zeros(len(words) + 2 * ANCHOR_WINDOW, np.uint16)
+                hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+                codes[ANCHOR_WINDOW : ANCHOR_WINDOW + len(words)] = hashed >> np.uint64(48) | np.uint64(1)
+                places = pa.RecordBatch.from_struct_array(part.column("places")[i].values)
+                ends = pc.add(places.column("start"), places.column("n_words"))
+                places = places.filter(pc.less_equal(ends, len(words)))  # rows of one doc_id may have different texts
+                start = places.column("start").to_numpy() + ANCHOR_WINDOW
+                end = start + places.column("n_words").to_numpy()
+                free = np.ones((len(start), 2), np.int64) * ANCHOR_WINDOW
+                if up_to_next:
+                    change = np.bincount(start, minlength=len(codes) + 1) - np.bincount(end, minlength=len(codes) + 1)
+                    taken = np.flatnonzero(np.cumsum(change))
+                    taken = np.concatenate(([-ANCHOR_WINDOW], taken, [len(codes) + ANCHOR_WINDOW]))
+                    free[:, 0] = start - 1 - taken[np.searchsorted(taken, start) - 1]
+                    free[:, 1] = taken[np.searchsorted(taken, end)] - end
+                sides = (codes[start[:, None] - 1 - steps], codes[end[:, None] + steps])
+                around = [pa.array([row[:n].tobytes() for row, n in zip(side, free[:, k])], pa.binary()) for k, side in enumerate(sides)]
+                ids = pa.array(np.full(len(start), part.column("doc_id")[i].as_py()))
+                yield pa.RecordBatch.from_arrays([ids, *places.columns, *around], names=["doc_id", "start", "n_words", "component_id", "before", "after"])
+
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words", "component_id")).alias("places"))
+    schema = "doc_id bigint, start bigint, n_words bigint, component_id bigint, before binary, after binary"
+    return map_batches(docs.select("doc_id", "text").join(listed, "doc_id"), run, schema)
+
+
+def _extended(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Repeats with the words around them that agree with their group's first occurrence."""
+
+    def run(batches):
+        for batch in batches:
+            def agreeing(side: str) -> np.ndarray:
+                own, first = (
+                    np.frombuffer(b"".join(v.ljust(2 * ANCHOR_WINDOW, b"\0") for v in batch.column(n).to_pylist()), np.uint16).reshape(-1, ANCHOR_WINDOW)
+                    for n in (side, f"first_{side}")
+                )
+                return np.logical_and.accumulate((own == first) & (own > 0), axis=1).sum(axis=1)
+
+            left, right = agreeing("before"), agreeing("after")
+            start, n_words = (batch.column(n).to_numpy() for n in ("start", "n_words"))
+            columns = [batch.column("doc_id"), pa.array(start - left), pa.array(n_words + left + right), batch.column("component_id")]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_words", "component_id"])
+
+    firsts = _surroundings(docs, found.where("not removed"), False).dropDuplicates(["component_id"])
+    firsts = firsts.select("component_id", F.col("before").alias("first_before"), F.col("after").alias("first_after"))
+    repeats = _surroundings(docs, found.where("removed"), True).join(firsts, "component_id")
+    schema = "doc_id bigint, start bigint, n_words bigint, component_id bigint"
+    longer = map_batches(repeats, run, schema).distinct().withColumn("removed", F.lit(True))
+    return found.where("not removed").union(longer)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Paragraphs that occur in more than one document.
 
-    Columns ``doc_id``, ``start`` (number of the first word), ``n_words``,
+    Columns ``doc_id``, ``start`` (number of the first word), ``n_words`` (spans
+    of one document may overlap; together they cover the repeated text),
     ``component_id`` (one per group of similar paragraphs) and ``removed``:
     false only for the group's first occurrence by ``doc_id`` and position.
     Texts below ``PASSAGE_WORDS`` words, null and empty ones have no paragraph;
@@ -186,10 +254,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "start", "n_words")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id <> last")
     )
-    return grouped.join(spread, "component_id").select(
+    found = grouped.join(spread, "component_id").select(
         "doc_id",
         "start",
-        F.col("n_words").cast("int").alias("n_words"),
+        "n_words",
         "component_id",
         (F.struct("doc_id", "start", "n_words") != F.col("first")).alias("removed"),
     )
+    return _extended(materialise(found, "repeated"), known).withColumn("n_words", F.col("n_words").cast("int"))

@@ -110,8 +110,8 @@ def test_whole_paragraphs_with_a_changed_word_are_linked(make_docs):
             wrapped.append("\n\n".join([before, "\n".join(" ".join(copy[k : k + 10]) for k in range(0, 60, 10)), after]))
     for made in (texts, wrapped):
         rows = passages.repeated_passages(make_docs(made)).where("start <= 30 and start + n_words >= 90").collect()
-        groups = {r.doc_id: r.component_id for r in rows}
-        assert sum(2 * i in groups and groups[2 * i] == groups.get(2 * i + 1) for i in range(40)) >= 38
+        groups = [{r.component_id for r in rows if r.doc_id == i} for i in range(80)]
+        assert sum(bool(groups[2 * i] & groups[2 * i + 1]) for i in range(40)) >= 38
         assert all(r.removed == r.doc_id % 2 for r in rows)
 
 
@@ -119,3 +119,18 @@ def test_repeated_short_lines_are_found(make_docs):
     texts = [f"{prose(4000 + i, 90)}\n{prose(5000 + i // 2, 30)}\n{prose(6000 + i, 90)}" for i in range(60)]
     rows = passages.repeated_passages(make_docs(texts)).where("start <= 90 and start + n_words >= 120").collect()
     assert {r.doc_id for r in rows} == set(range(60))
+
+
+def test_all_words_of_a_repeated_passage_are_reported(make_docs):
+    """Passages inside longer lines, at the start and at the end of a text."""
+    texts, expected = [], {}
+    for i, (size, before, after) in enumerate([(51, 40, 33), (100, 25, 60), (300, 70, 45), (120, 0, 50), (120, 50, 0)]):
+        shared = prose(7000 + i, size)
+        for n in (0, 1):
+            texts.append(" ".join(filter(None, [prose(7100 + 2 * i + n, before), f"left{n}" * (before > 0), shared, f"right{n}" * (after > 0), prose(7200 + 2 * i + n, after)])))
+        start = before + (before > 0)
+        expected[2 * i + 1] = set(range(start, start + size))
+    covered = {}
+    for r in passages.repeated_passages(make_docs(texts)).where("removed").collect():
+        covered.setdefault(r.doc_id, set()).update(range(r.start, r.start + r.n_words))
+    assert covered == expected

@@ -1,7 +1,6 @@
 """One function per job over a folder of tables: ``(spark, tables_dir)`` to a DataFrame.
 
-Each applies an operator of this package to the whole ``documents`` table and
-derives digest columns (counts, checksums, joined spans) from its output.
+Each applies an operator of this package to a whole table and derives digest columns (counts, checksums, joined spans) from its output.
 """
 
 from __future__ import annotations
@@ -12,7 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import language, leaks, licenses, packing, passages, pii, quality, secrets, simhash, token_files
+from flowlens.llm import (
+    divergence,
+    language,
+    leaks,
+    licenses,
+    nearest,
+    packing,
+    passages,
+    pii,
+    quality,
+    secrets,
+    simhash,
+    token_files,
+)
 from flowlens.llm.batches import documents, map_batches, shipped_file, tokenizer_file
 from flowlens.sources.tables import fresh_folder, read_table
 
@@ -115,3 +127,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     languages, probabilities = language.learn(language.training_part(docs.where(~held_out)), model)
     predicted = language.identify_language(docs, languages, probabilities, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence.audit_sources(documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))

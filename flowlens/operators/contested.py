@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators.matching import ATOL, RTOL, run_over_groups, sequential_pairs
+from flowlens.operators import matching
+from flowlens.operators.matching import ATOL, RTOL, grouped_legs, run_over_groups, sequential_pairs
 from flowlens.operators.transfers import (
-    DATE_KEYS,
-    LINK_KEYS,
     METHOD_AMOUNT_DATE,
     METHOD_LINK,
     amount_date_legs,
@@ -57,17 +57,20 @@ def candidate_counts(rows: list[tuple[int, float, str]], days: int | None) -> li
     return counts
 
 
-def _several_candidates(legs: DataFrame, keys: list[str], days: int | None) -> DataFrame:
-    """Legs with at least two candidates, and how many."""
+def _several_candidates(legs: DataFrame, key: str, days: int | None) -> DataFrame:
+    """Legs with at least two candidates, and how many.  Each band of amounts also
+    sees the legs of other bands in its reach, and counts for its own."""
 
-    def found_in(_key: tuple, rows: list[dict]):
+    def found_in(group: Iterator[dict]):
+        rows = list(group)
         plain = [(r["tx_date"].toordinal(), r["amount"], r["account_id"]) for r in rows]
         for row, candidates in zip(rows, candidate_counts(plain, days)):
-            if candidates > 1:
+            if candidates > 1 and not row["edge"]:
                 yield row["customer"], row["account_id"], row["tx_id"], candidates
 
     schema = "customer_id string, account_id string, tx_id string, candidates bigint"
-    return run_over_groups(legs, keys, found_in, schema, [pa.string()] * 3 + [pa.int64()])
+    near = grouped_legs(legs, key, days, matching.BAND_ROWS, guests=True)
+    return run_over_groups(near, found_in, schema, [pa.string()] * 3 + [pa.int64()])
 
 
 def _partners(pairs: DataFrame) -> DataFrame:
@@ -89,15 +92,15 @@ def contested_legs(spark: SparkSession, clean: DataFrame, tolerance_days: int =
     Legs paired by link take no part in the second rule.
     """
     linked = link_legs(clean)
-    by_link = _partners(materialise(sequential_pairs(linked, LINK_KEYS, None), "contested-links"))
-    rest = materialise(amount_date_legs(clean, by_link, tolerance_days), "contested-legs")
-    by_amount = _partners(sequential_pairs(rest, DATE_KEYS, tolerance_days))
+    by_link = _partners(sequential_pairs(linked, "transfer_link_id", None))
+    rest = materialise(amount_date_legs(clean, by_link), "contested-legs")
+    by_amount = _partners(sequential_pairs(rest, "customer_id", tolerance_days))
     found = None
-    for legs, keys, days, partners, method in (
-        (linked, LINK_KEYS, None, by_link, METHOD_LINK),
-        (rest, DATE_KEYS, tolerance_days, by_amount, METHOD_AMOUNT_DATE),
+    for legs, key, days, partners, method in (
+        (linked, "transfer_link_id", None, by_link, METHOD_LINK),
+        (rest, "customer_id", tolerance_days, by_amount, METHOD_AMOUNT_DATE),
     ):
-        several = _several_candidates(legs, keys, days).join(partners, ["account_id", "tx_id"], "left").select(
+        several = _several_candidates(legs, key, days).join(partners, ["account_id", "tx_id"], "left").select(
             "customer_id",
             "account_id",
             "tx_id",

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import exact_sum
-from flowlens.operators.matching import rank_within, sequential_pairs, split_by_amount, split_by_date
-from flowlens.sources.tables import materialise
+from flowlens.operators.matching import rank_within, sequential_pairs
 
 # Category names that mark a leftover row as an internal transfer.
 TRANSFER_CATEGORIES = (
@@ -34,20 +33,15 @@ METHOD_LINK = "transfer_link_id"
 METHOD_AMOUNT_DATE = "amount_date_match"
 METHOD_CATEGORY = "category_heuristic"
 
-# What makes an independent group of legs under the link rule and under the amount and date rule.
-LINK_KEYS = ["transfer_link_id", "cluster"]
-DATE_KEYS = ["customer_id", "cluster", "since"]
-
 
 def link_legs(clean: DataFrame) -> DataFrame:
-    """Rows the link rule looks at, with their groups."""
-    return split_by_amount(clean.filter(F.col("transfer_link_id").isNotNull()), "transfer_link_id")
+    """Rows the link rule looks at."""
+    return clean.filter(F.col("transfer_link_id").isNotNull())
 
 
-def amount_date_legs(clean: DataFrame, paired: DataFrame, tolerance_days: int) -> DataFrame:
-    """Rows the amount and date rule looks at, all but the ``paired`` ones, with their groups."""
-    rest = clean.join(paired.select("account_id", "tx_id"), ["account_id", "tx_id"], "left_anti")
-    return split_by_date(split_by_amount(rest, "customer_id"), DATE_KEYS[:2], tolerance_days)
+def amount_date_legs(clean: DataFrame, paired: DataFrame) -> DataFrame:
+    """Rows the amount and date rule looks at: all but the ``paired`` ones."""
+    return clean.join(paired.select("account_id", "tx_id"), ["account_id", "tx_id"], "left_anti")
 
 
 def _pairs_to_rows(pairs: DataFrame, method: str) -> DataFrame:
@@ -68,8 +62,8 @@ def link_pairs(spark: SparkSession, clean: DataFrame) -> DataFrame:
     with the first later unpaired row of opposite amount (tolerance relative
     to the later row).
     """
-    pairs = sequential_pairs(link_legs(clean), LINK_KEYS, None)
-    return materialise(_pairs_to_rows(pairs.withColumn("match_id", F.col("owner")), METHOD_LINK), "link-pairs")
+    pairs = sequential_pairs(link_legs(clean), "transfer_link_id", None)
+    return _pairs_to_rows(pairs.withColumn("match_id", F.col("owner")), METHOD_LINK)
 
 
 def amount_date_pairs(
@@ -82,7 +76,7 @@ def amount_date_pairs(
     (earlier or later) that passes the test, with the tolerance relative to
     the seeking row.  Pairs are numbered per customer in the order found.
     """
-    pairs = sequential_pairs(amount_date_legs(clean, paired, tolerance_days), DATE_KEYS, tolerance_days)
+    pairs = sequential_pairs(amount_date_legs(clean, paired), "customer_id", tolerance_days)
     numbered = rank_within(spark, pairs, "owner", "s")
     match_id = F.concat("owner", F.lit("_amt_"), F.col("rank0").cast("string"))
     return _pairs_to_rows(numbered.withColumn("match_id", match_id), METHOD_AMOUNT_DATE)

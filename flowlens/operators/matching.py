@@ -208,7 +208,7 @@ def run_over_groups(legs: DataFrame, found_in: Callable[[Iterator[dict]], Iterat
     return legs.repartition(width, *keys).sortWithinPartitions(*keys, *ORDER).mapInArrow(run, schema)
 
 
-def _run_rule(legs: DataFrame, days: int | None) -> DataFrame:
+def run_rule(legs: DataFrame, days: int | None) -> DataFrame:
     """Pairs (``legs``) and open rows (``legs`` null) of all groups, each with the seeking or open row."""
 
     def found_in(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -223,16 +223,72 @@ def _run_rule(legs: DataFrame, days: int | None) -> DataFrame:
     return run_over_groups(legs, found_in, schema, types)
 
 
+def connected_legs(rows: list[tuple], days: int | None) -> list[int]:
+    """For each (day, amount, account) row, in processing order, the number of
+    the set of rows it could pair with, directly or through others (-1: none).
+
+    Rows of one amount and account that a row could pair with lie next to each
+    other, and each such neighbourhood is joined once.
+    """
+    lines: dict[float, dict[str, list[int]]] = defaultdict(lambda: defaultdict(list))
+    for i, (_, amount, account) in enumerate(rows):
+        lines[amount][account if days is not None else ""].append(i)
+    amounts, above, joined = sorted(lines), list(range(len(rows))), [False] * len(rows)
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
+    paired = [False] * len(rows)
+    for i, (day, amount, account) in enumerate(rows):
+        reach = 2 * (ATOL + RTOL * abs(amount))
+        for other in amounts[bisect_left(amounts, -amount - reach) : bisect_right(amounts, reach - amount)]:
+            if abs(amount + other) > ATOL + RTOL * max(abs(amount), abs(other)):
+                continue
+            for theirs, line in lines[other].items():
+                if days is not None and theirs == account:
+                    continue
+                first = 0 if days is None else bisect_left(line, day - days, key=lambda j: rows[j][0])
+                last = len(line) if days is None else bisect_right(line, day + days, key=lambda j: rows[j][0])
+                if first == last or line[first:last] == [i]:
+                    continue
+                paired[i] = paired[line[first]] = True
+                above[top(i)] = top(line[first])
+                for place in range(last - 1, first, -1):
+                    if joined[line[place]]:
+                        break  # with all before it that lie in reach
+                    paired[line[place]] = joined[line[place]] = True
+                    above[top(line[place])] = top(line[place - 1])
+    return [top(i) if paired[i] else -1 for i in range(len(rows))]
+
+
+def pairing_groups(legs: DataFrame, key: str, days: int | None) -> DataFrame:
+    """The legs that could pair with another, in the columns of
+    :func:`grouped_legs`; legs that no chain of possible pairs connects lie in different groups."""
+
+    def found_in(group: Iterator[dict]) -> Iterator[tuple]:
+        rows = list(group)
+        for row, number in zip(rows, connected_legs([(r["tx_date"].toordinal(), r["amount"], r["account_id"]) for r in rows], days)):
+            if number >= 0:
+                yield tuple({**row, "band": number}.values())
+
+    near = grouped_legs(legs, key, days, None)
+    kinds = {"string": pa.string(), "double": pa.float64(), "int": pa.int32(), "date": pa.date32(), "bigint": pa.int64(), "boolean": pa.bool_()}
+    schema = ", ".join(f"{name} {kind}" for name, kind in near.dtypes)
+    return run_over_groups(near, found_in, schema, [kinds[kind] for _, kind in near.dtypes])
+
+
 def sequential_pairs(legs: DataFrame, key: str, days: int | None) -> DataFrame:
     """Run the rule (see :func:`sweep`) over the ``legs`` of every ``key``.
 
     One row per pair: the key as ``owner``, the seeking leg's processing order
     as ``s``, and both ``legs``.  The result is a written table.
     """
-    found = materialise(_run_rule(grouped_legs(legs, key, days, BAND_ROWS), days), "pairs")
+    found = materialise(run_rule(grouped_legs(legs, key, days, BAND_ROWS), days), "pairs")
     pairs, rest = found.where("legs is not null"), found.where("legs is null")
     if not rest.isEmpty():
-        around_cuts = _run_rule(grouped_legs(rest, "owner", days, None), days)
+        around_cuts = run_rule(grouped_legs(rest, "owner", days, None), days)
         pairs = pairs.union(materialise(around_cuts, "pairs-around-cuts"))
     return pairs.select("owner", F.struct(*ORDER).alias("s"), "legs")
 

@@ -6,6 +6,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +85,20 @@ def table_versions(spark: SparkSession, tables_dir: str) -> tuple:
     return tuple(found)
 
 
+# Stage tables written while stages_removed() is active, innermost last.
+_open_stages: list[list[str]] = []
+
+
+@contextmanager
+def stages_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete the stage tables that :func:`materialise` writes inside this block when it ends."""
+    _open_stages.append([])
+    try:
+        yield
+    finally:
+        delete_written(spark, _open_stages.pop())
+
+
 def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet into a new folder under the shared
     checkpoint folder and return the table read back.
@@ -93,11 +109,26 @@ def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "flowlens-stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    if _open_stages:
+        _open_stages[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system it names."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    files, jvm_path = file_system(spark, path)
+    return files.exists(jvm_path)
+
+
+def delete_written(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Delete folders that the caller wrote itself in this process."""
+    for path in paths:
+        files, jvm_path = file_system(spark, path)
+        files.delete(jvm_path, True)

@@ -92,3 +92,21 @@ def test_varied_amounts_pair_in_linear_time():
     rows = [(i // 2_000, draw.choice([1, -1]) * draw.randrange(100_000, 104_000) / 100, draw.choice("ab")) for i in range(200_000)]
     taken = [i for pair in matching.pair_rows(rows, 2) for i in pair]
     assert len(taken) == len(set(taken)) > len(rows) / 2
+
+
+@pytest.mark.parametrize("days", [None, 1])
+def test_connected_legs_are_those_a_chain_of_possible_pairs_joins(days):
+    for seed in range(200):
+        rows = dense_rows(seed, 25, days=20, cents=6, lowest=1_000.0)
+        reached = {i: {i} for i in range(len(rows))}
+        for i in range(len(rows)):
+            for j in range(i):
+                if matching.pair_rows([rows[j], rows[i]], days):
+                    joint = reached[i] | reached[j]
+                    for k in joint:
+                        reached[k] = joint
+        found = matching.connected_legs(rows, days)
+        for i in range(len(rows)):
+            assert (found[i] == -1) == (len(reached[i]) == 1)
+            if found[i] >= 0:
+                assert {j for j, number in enumerate(found) if number == found[i]} == reached[i]

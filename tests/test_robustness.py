@@ -16,6 +16,7 @@ from flowlens.operators.matching import ATOL, RTOL, pair_rows
 from flowlens.operators.report import confidence_breakdown
 from flowlens.plans import queries as q
 from flowlens.streaming.refresh import read_monthly_table, refresh_monthly
+from flowlens.streaming.runs import write_batch
 
 
 def plain_pairs(rows, days):
@@ -111,12 +112,12 @@ def test_refresh_drops_a_customers_last_month(spark, small_dir, tmp_path):
 
     clean = clean_feed(spark.read.parquet(os.path.join(small_dir, "bank_tx.parquet")))
     customer = clean.first().customer_id
-    own = clean.where(F.col("customer_id") == customer).withColumn("transfer_link_id", F.lit(None).cast("string"))
-    before, after, monthly = (str(tmp_path / n) for n in ("before", "after", "monthly"))
-    own.limit(1).withColumn("category", F.lit("SALARY")).write.parquet(before)
-    own.limit(1).withColumn("category", F.lit("TRANSFER_IN")).write.parquet(after)
-    seeds = spark.createDataFrame([(customer,)], "customer_id string")
-    refresh_monthly(spark, before, monthly, seeds, 0)
+    own = clean.where(F.col("customer_id") == customer).withColumn("transfer_link_id", F.lit(None).cast("string")).limit(1)
+    table, monthly = (str(tmp_path / n) for n in ("clean", "monthly"))
+    write_batch(own.withColumn("category", F.lit("SALARY")), 0, table)
+    refresh_monthly(spark, table, monthly, 0)
     assert read_monthly_table(spark, monthly).count() == 1
-    refresh_monthly(spark, after, monthly, seeds, 1)
+    earlier = own.withColumn("category", F.lit("TRANSFER_IN")).withColumn("ingest_seq", F.col("ingest_seq") - 1)
+    write_batch(earlier, 1, table)
+    refresh_monthly(spark, table, monthly, 1)
     assert read_monthly_table(spark, monthly).count() == 0

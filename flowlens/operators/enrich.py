@@ -12,10 +12,10 @@ from flowlens.functions.text import counterparty_token
 CONTRACTUAL_AMOUNT_TYPES = ("LOAN", "CARD_INSTALLMENT", "MANDATE")
 
 
-def enrich_with_contracts(clean: DataFrame, contracts: DataFrame) -> DataFrame:
+def enrich_with_contracts(clean: DataFrame, contracts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each clean row with its contract's facts (left match on
     ``counterparty_key`` only; null keys never match) and the derived
-    effective end date, effective amount and variability.
+    effective end date, effective amount and variability, after the columns to ``keep``.
 
     Current contracts hold one row per key, so the join never fans rows
     out; the contract side is a per-key table whose broadcast Spark decides
@@ -40,6 +40,7 @@ def enrich_with_contracts(clean: DataFrame, contracts: DataFrame) -> DataFrame:
         F.col("crf_contractual_amount"),
     ).otherwise(F.col("amount"))
     return rows.select(
+        *keep,
         "account_id",
         "tx_id",
         "counterparty_key",

@@ -9,6 +9,7 @@ transaction volume) and the numpy fit vectorises over the parameter grid.
 
 from __future__ import annotations
 
+from functools import cache
 from typing import Callable
 
 import numpy as np
@@ -129,11 +130,20 @@ def _add_months(key: str, n: int) -> str:
     return f"{idx // 12:04d}-{idx % 12 + 1:02d}"
 
 
-def _fit(model: str, y: np.ndarray, x_hist, x_future, horizon: int, z: float, custom=None):
+#: Months with a value that a model needs.
+MONTHS_NEEDED = {"holt_winters": M.MIN_HOLT, "arima": M.MIN_ARIMA, "sarima": M.MIN_SARIMA, "sarimax": M.MIN_SARIMA}
+
+
+def _fit(model: str, y: np.ndarray, x_hist, x_future, horizon: int, z: float, custom=None, seasonal: bool | None = None):
+    """Forecast and interval from a series on calendar months, NaN where one is missing."""
+    known = y[~np.isnan(y)]
     if model == "naive":
-        return M.naive(y, horizon, z)
+        return M.naive(known, horizon, z)
+    if len(known) < MONTHS_NEEDED.get(model, 1):
+        raise ValueError(f"{model} needs at least {MONTHS_NEEDED.get(model, 1)} months, got {len(known)}")
+    y = M.without_gaps(y)
     if model == "holt_winters":
-        return M.holt_winters(y, horizon, z)
+        return M.holt_winters(y, horizon, z, len(known) >= M.MIN_SEASONAL_HOLT if seasonal is None else seasonal)
     if model == "sarima":
         return M.arima_css(y, horizon, z, seasonal=True)
     if model == "arima":
@@ -146,14 +156,21 @@ def _fit(model: str, y: np.ndarray, x_hist, x_future, horizon: int, z: float, cu
 
 
 def _split_group(pdf: pd.DataFrame):
+    """A customer's last month, the places of its months on the calendar (from
+    0), the series and drivers on all calendar months up to it, and the drivers after it."""
     pdf = pdf.sort_values("month_key")
     future = pdf["is_future"].astype(bool)
     hist = pdf[~future]
-    fut = pdf[future]
-    y = hist["y"].to_numpy(dtype=float)
-    x_hist = _x_matrix(hist)
-    x_future = _x_matrix(fut)
-    return hist, fut, y, x_hist, x_future
+    place = hist["month_key"].str[:4].astype(int).to_numpy() * 12 + hist["month_key"].str[5:7].astype(int).to_numpy()
+    place = place - place[0]
+    y = np.full(place[-1] + 1, np.nan)
+    y[place] = hist["y"].to_numpy(dtype=float)
+    x_known, x_future = _x_matrix(hist), _x_matrix(pdf[future])
+    x_hist = None
+    if x_known is not None:
+        x_hist = np.full((len(y), x_known.shape[1]), np.nan)
+        x_hist[place] = x_known
+    return hist["month_key"].iloc[-1], place, y, x_hist, x_future
 
 
 def _x_matrix(part: pd.DataFrame):
@@ -183,15 +200,17 @@ SINGLE_MODEL_SCHEMA = T.StructType(
 def _single_model_fn(model: str, horizon: int, z: float, custom=None):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         cust = pdf["customer_id"].iloc[0]
-        hist, _fut, y, xh, xf = _split_group(pdf)
+        last, _place, y, xh, xf = _split_group(pdf)
         try:
             mean, lo, hi = _fit(model, y, xh, xf, horizon, z, custom)
-        except ValueError as exc:
+        except Exception as exc:  # a user model may raise anything; its row says what
+            if custom is None and not isinstance(exc, ValueError):
+                raise
+            kind = "insufficient_data" if isinstance(exc, ValueError) else type(exc).__name__
             return pd.DataFrame(
                 [{"customer_id": cust, "model": model, "h": None, "month_key": None,
-                  "forecast_mean": None, "lower": None, "upper": None, "status": f"insufficient_data: {exc}"}]
+                  "forecast_mean": None, "lower": None, "upper": None, "status": f"{kind}: {exc}"}]
             )
-        last = hist["month_key"].iloc[-1]
         return pd.DataFrame(
             {
                 "customer_id": cust,
@@ -281,34 +300,38 @@ CANDIDATE_SCHEMA = T.StructType(
 def _candidates_fn(horizon: int, test_size: int, z: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         cust = pdf["customer_id"].iloc[0]
-        hist, _fut, y, xh, xf = _split_group(pdf)
-        n = len(y)
-        n_train = max(n - test_size, 0)
-        out = []
-        for order, (model, complexity) in enumerate(CANDIDATES.items()):
-            row = {"customer_id": cust, "model": model, "complexity": complexity, "eval_order": order,
-                   "n_train": n_train, "wmape": None, "error": None, "forecast": None}
+        last, place, y, xh, xf = _split_group(pdf)
+        n_train = max(len(place) - test_size, 0)
+        train, test = place[:n_train], place[n_train:]
+
+        @cache
+        def evaluate(model: str) -> tuple[float | None, str | None, list | None]:
+            """Score on the held-out months, error, and forecast from all months."""
             try:
                 if n_train == 0:
-                    raise ValueError(f"no training months ({n} months, {test_size} held out)")
-                xtr = xh[:n_train] if xh is not None else None
-                xte = xh[n_train:] if xh is not None else None
-                mean, _lo, _hi = _fit(model, y[:n_train], xtr, xte, test_size, z)
-                row["wmape"] = M.wmape(y[n_train:], np.asarray(mean)[: n - n_train])
-                mean, lo, hi = _fit(model, y, xh, xf, horizon, z)
-                last = hist["month_key"].iloc[-1]
-                row["forecast"] = [
-                    {"h": h, "month_key": _add_months(last, h), "forecast_mean": float(mean[h - 1]),
-                     "lower": float(lo[h - 1]), "upper": float(hi[h - 1])}
-                    for h in range(1, horizon + 1)
-                ]
+                    raise ValueError(f"no training months ({len(place)} months, {test_size} held out)")
+                cut = train[-1] + 1
+                seasonal = n_train >= M.MIN_SEASONAL_HOLT  # one form for score and forecast
+                drivers = (None, None) if xh is None else (xh[:cut], xh[cut:])
+                tried = _fit(model, y[:cut], *drivers, len(y) - cut, z, seasonal=seasonal)[0]
+                wmape = M.wmape(y[test], np.asarray(tried)[test - cut])
+                mean, lo, hi = _fit(model, y, xh, xf, horizon, z, seasonal=seasonal)
             except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
-                row["wmape"] = None
-                row["error"] = str(exc)
-                row["forecast"] = None
-            if row["wmape"] is not None and not np.isfinite(row["wmape"]):
-                row["wmape"], row["error"], row["forecast"] = None, "non-finite forecast", None
-            out.append(row)
+                return None, str(exc), None
+            if not np.isfinite(wmape):
+                return None, "non-finite forecast", None
+            return wmape, None, [
+                {"h": h, "month_key": _add_months(last, h), "forecast_mean": float(mean[h - 1]),
+                 "lower": float(lo[h - 1]), "upper": float(hi[h - 1])}
+                for h in range(1, horizon + 1)
+            ]
+
+        out = []
+        for order, (model, complexity) in enumerate(CANDIDATES.items()):
+            # Without drivers the two seasonal models are one, fitted once.
+            wmape, error, forecast = evaluate("sarima" if model == "sarimax" and xh is None else model)
+            out.append({"customer_id": cust, "model": model, "complexity": complexity, "eval_order": order,
+                        "n_train": n_train, "wmape": wmape, "error": error, "forecast": forecast})
         return pd.DataFrame(out)
 
     return run

@@ -247,7 +247,14 @@ def _lag_polynomial(near: np.ndarray, far: np.ndarray, season: int) -> np.ndarra
 
 
 def sarima(y: np.ndarray, horizon: int, order: tuple[int, ...], seasonal_order: tuple[int, ...]) -> np.ndarray:
-    """Point forecast of a SARIMA model of any order (p, d, q)(P, D, Q, season).
+    """Point forecast of a SARIMA model of any order, see :func:`sarima_with_error`."""
+    return sarima_with_error(y, horizon, order, seasonal_order)[0]
+
+
+def sarima_with_error(
+    y: np.ndarray, horizon: int, order: tuple[int, ...], seasonal_order: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forecast of a SARIMA model of any order (p, d, q)(P, D, Q, season), and the standard error of each month.
 
     The conditional sum of squares is lowered one coefficient at a time, over a
     coarse and then ever finer grid inside (-1, 1).
@@ -286,7 +293,23 @@ def sarima(y: np.ndarray, horizon: int, order: tuple[int, ...], seasonal_order:
         value = -(whole[1 : lags + 1] @ np.array(series[::-1][:lags])) + ma[1 : shock_lags + 1] @ np.array(shocks[::-1][:shock_lags])
         series.append(float(value))
         shocks.append(0.0)
-    return np.array(series[len(y) :])
+    weights = [1.0]  # of past shocks in each month's forecast error
+    for j in range(1, horizon):
+        lags = min(j, len(whole) - 1)
+        weights.append((ma[j] if j < len(ma) else 0.0) - whole[1 : lags + 1] @ np.array(weights[::-1][:lags]))
+    variance = float((errors(values) ** 2).sum()) / max(len(steps) - len(values), 1)
+    return np.array(series[len(y) :]), np.sqrt(variance * np.cumsum(np.square(weights)))
+
+
+def without_gaps(series: np.ndarray) -> np.ndarray:
+    """Missing months take the mean of the same calendar month, else lie between their neighbours."""
+    known = np.flatnonzero(~np.isnan(series))
+    filled = np.interp(np.arange(len(series)), known, series[known])
+    for t in np.flatnonzero(np.isnan(series)):
+        same_month = series[t % SEASON :: SEASON]
+        if not np.isnan(same_month).all():
+            filled[t] = np.nanmean(same_month)
+    return filled
 
 
 def _fill_forward(x: np.ndarray) -> np.ndarray:

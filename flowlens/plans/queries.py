@@ -496,6 +496,28 @@ def configured_selection(spark: SparkSession, tables_dir: str, settings: str = "
     )
 
 
+def configured_run(spark: SparkSession, tables_dir: str, settings: str = "{}") -> DataFrame:
+    """The whole engine under JSON settings: every customer's winning model goes
+    into its total forecast.  Writes the forecasts and one audit record per customer."""
+    chosen = selection.RunSettings.from_json(settings)
+    base = shared_run(spark, tables_dir)
+    config = chosen.config()
+    run = base if config == base.config else FlowRun(spark, tables_dir, config, clean=base.clean, contracts=base.contracts)
+    compared = materialise(
+        selection.compare_models(run.treated, chosen, {"seasonal_naive": selection.seasonal_naive}), "compared"
+    )
+    residual = materialise(selection.winning_forecast(compared, run.treated, run.naive, config.z), "winning")
+    totals = fc.recompose(residual.drop("model"), run.projection, run.delta)
+    columns = [c for c in totals.columns if c not in ("customer_id", "month_key", "h")]
+    forecasts = totals.join(residual.select("customer_id", "h", "model"), ["customer_id", "h"]).select(
+        "customer_id", "month_key", "h", "model", *columns
+    )
+    facts = enrich_with_contracts(run.clean, run.contracts, keep=("customer_id",))
+    folder = fresh_folder(spark, "configured_run")
+    publish(forecasts, selection.run_audit(forecasts, compared, facts, run.outliers, run.netting), folder)
+    return spark.read.parquet(os.path.join(folder, "forecasts")).select(*forecasts.columns)
+
+
 def forecast_selected(spark: SparkSession, tables_dir: str, customers: list[str] | None = None) -> DataFrame:
     """Forecast only the listed customers, by default those whose current
     contract versions were issued lately; same rows as in a run over everyone."""

@@ -49,7 +49,9 @@ class TextEncoder:
         words = text.split()
         if self.drops_space:
             return words
-        if len(words) == text.count(" ") + text.count("\n") + 1 and "\0" not in text:  # all gaps are one character
+        gaps = len(words) - 1
+        single = gaps == text.count(" ") + text.count("\n") == len(text) - sum(map(len, words))
+        if single and "\0" not in text:  # every gap is one space or line break
             return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         return WITH_SPACE.findall(text)
 

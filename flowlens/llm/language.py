@@ -18,7 +18,9 @@ from flowlens.llm.batches import map_batches, slices
 from flowlens.llm.words import bounds
 
 VOCABULARY = "piece_bpe_32k.model"
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as ½, ² and ① count as word characters, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 #: Documents a model is learned from at most, about; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.1

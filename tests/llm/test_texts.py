@@ -20,6 +20,10 @@ def test_languages_on_held_out_texts(make_docs, odd_texts):
     assert {r.lang_pred for r in language.identify_language(test, nothing, table, model).collect()} == {"und"}
 
 
+def test_number_signs_are_no_letters():
+    assert language.LETTERS.findall("½ ² ① Ⅷ 12 _ x2y ªé世") == ["x", "y", "ªé世"]
+
+
 def test_forward_algorithm_sums_all_segmentations():
     model = vocabulary(language.VOCABULARY)
     draw = np.random.default_rng(2)

@@ -1,10 +1,13 @@
 """Packing, token files and quality measures: exact round trips and brute force."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from flowlens.llm import packing, quality, token_files
+from flowlens.llm.encoder import TextEncoder
 from tokenizers import Tokenizer
 
 from .conftest import prose, vocabulary
@@ -37,6 +40,15 @@ def test_packing_keeps_every_token_once(make_docs, odd_texts):
     assert max(fills) <= 1024 and sum(f < 1024 for f in fills) <= 8  # at most one a partition
 
 
+@pytest.mark.parametrize("name, drops_space", [("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)])
+def test_any_white_space_gives_the_tokenizers_ids(name, drops_space):
+    draw = random.Random(4)
+    texts = ["a\tb\tc\n\n\nd", " a b", "a b "]
+    texts += ["".join(draw.choices(["a", "Bc", "é.", " ", "\n", "\t", "\r\n", "\u00a0"], k=draw.randrange(1, 14))) for _ in range(2_000)]
+    found = TextEncoder(vocabulary(name), drops_space).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [ids[:-1] for ids in encoded(name, texts, 0)]
+
+
 def test_level_choice_is_the_smallest_sum_of_squares():
     levels = packing.LevelArray(10)
     draw = np.random.default_rng(4)

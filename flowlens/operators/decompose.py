@@ -93,14 +93,16 @@ def recurring_mask_choice(tagged: DataFrame) -> DataFrame:
     return out.withColumn("chosen", chosen)
 
 
+def chosen_mask() -> Column:
+    """Whether a tagged row belongs to the deterministic base under its customer's ``chosen`` mask."""
+    return F.when(F.col("chosen") == "discovered", F.col("is_recurring_discovered")).otherwise(F.col("is_recurring_flag"))
+
+
 def decompose(tagged: DataFrame, choice: DataFrame) -> DataFrame:
     """Per customer-month: net flow, deterministic base (rows the chosen mask
     marks recurring) and residual (the other rows); sums are exact."""
     a = F.col("amount")
-    mask = F.when(F.col("chosen") == "discovered", F.col("is_recurring_discovered")).otherwise(
-        F.col("is_recurring_flag")
-    )
-    rows = tagged.join(choice.select("customer_id", "chosen"), "customer_id", "left").withColumn("_m", mask)
+    rows = tagged.join(choice.select("customer_id", "chosen"), "customer_id", "left").withColumn("_m", chosen_mask())
     agg = rows.groupBy("customer_id", "month_key").agg(
         exact_sum(a).alias("necf"),
         exact_sum(F.when(F.col("_m"), a)).alias("base"),

@@ -31,6 +31,7 @@ from flowlens.operators import report as rep
 from flowlens.operators import segments as seg
 from flowlens.operators import selection
 from flowlens.operators import transfers as tr
+from flowlens.operators import trace
 from flowlens.operators.contested import contested_legs
 from flowlens.operators.enrich import counterparty_tokens
 from flowlens.plans.engine import FlowRun
@@ -496,6 +497,12 @@ def configured_selection(spark: SparkSession, tables_dir: str, settings: str = "
     )
 
 
+def trace_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace every delivered line to the figure it ends in."""
+    run = shared_run(spark, tables_dir)
+    return trace.trace_lines(run.bank_tx, trace.line_ends(run.marked, run.tagged, run.mask_choice, run.treated))
+
+
 def configured_run(spark: SparkSession, tables_dir: str, settings: str = "{}") -> DataFrame:
     """The whole engine under JSON settings: every customer's winning model goes
     into its total forecast.  Writes the forecasts and one audit record per customer."""

@@ -17,7 +17,7 @@ takes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import plain_decimal
@@ -42,6 +42,22 @@ def _read_text(spark: SparkSession, path: str, fmt: str, null_value: str | None
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def delivery_order(raw: DataFrame, shift: int = 33) -> DataFrame:
+    """``raw`` (read from files) with ``ingest_seq``: lines in order within a
+    file, files by modification time, then by path.
+
+    A large file is read in blocks by several tasks.  The blocks are ranked,
+    one row each; a line's number is its block's rank followed by its place in the task.
+    """
+    block = ("file_modification_time", "file_path", "file_block_start")
+    names = [f"_{name}" for name in block]
+    lines = raw.select("*", *(F.col(f"_metadata.{name}").alias(alias) for name, alias in zip(block, names)))
+    ranks = lines.select(*names).distinct().withColumn("_rank", F.row_number().over(Window.orderBy(*names)) - 1)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << shift) - 1)
+    numbered = lines.withColumn("_place", place).join(ranks, names)
+    return numbered.withColumn("ingest_seq", F.shiftleft(F.col("_rank").cast("bigint"), shift) + F.col("_place")).drop(*names, "_rank", "_place")
+
+
 def read_transactions(
     spark: SparkSession,
     path: str,
@@ -53,6 +69,8 @@ def read_transactions(
     and ``ingest_ts``).  ``null_value`` is the CSV text that marks a missing
     value, when the file uses one."""
     raw = _read_text(spark, path, fmt, null_value)
+    if "ingest_seq" not in standard_names(raw.columns, TRANSACTION_ALIASES).values():
+        raw = delivery_order(raw)
     mapping = standard_names(raw.columns, TRANSACTION_ALIASES)
     df = raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
     present = set(df.columns)
@@ -67,8 +85,6 @@ def read_transactions(
     for name in FEED_TEXT_COLUMNS:
         if name not in df.columns:
             df = df.withColumn(name, F.lit(None).cast("string"))
-    if "ingest_seq" not in df.columns:
-        df = df.withColumn("ingest_seq", F.monotonically_increasing_id())
     if "ingest_ts" not in df.columns:
         df = df.withColumn("ingest_ts", F.current_timestamp())
     return df.select(

@@ -10,7 +10,7 @@ All work is grouped aggregation keyed by customer; tagging uses equi-joins
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import exact_sum
@@ -60,113 +60,90 @@ DETECTION_METHODS = {
 }
 
 
-def customer_coverage(external: DataFrame) -> DataFrame:
-    """Per customer: distinct months and the month coverage floor(0.6 M)."""
-    return external.groupBy("customer_id").agg(F.count_distinct("month_key").alias("_M")).select(
-        "customer_id", F.floor(F.col("_M") * COVERAGE_SHARE).cast("long").alias("_coverage")
-    )
+def amount_bucket(amount: Column) -> Column:
+    """Amount rounded to tens, halves to even (``-1205`` -> ``-1200``)."""
+    return (F.rint(amount / 10.0) * 10.0).cast("long")
+
+
+def _pattern_keys() -> dict[str, Column]:
+    """What a row may repeat, by pattern type (null: nothing)."""
+    bucket = amount_bucket(F.col("amount"))
+    return {
+        "category": F.when(~F.upper("category").isin(*NON_RECURRING_CATEGORIES), F.col("category")),
+        "counterparty": F.when(F.col("counterparty_key") != "", F.col("counterparty_key")),
+        "fixed_amount": F.when(bucket != 0, F.concat(F.lit("amount_"), bucket.cast("string"))),
+    }
 
 
-def _stable_monthly_totals(rows: DataFrame, key: Column, pattern_type: str, coverage: DataFrame) -> DataFrame:
-    monthly = rows.groupBy("customer_id", key.alias("pattern_key"), "month_key").agg(
-        exact_sum("amount").alias("s"), F.count(F.lit(1)).alias("n")
+def find_patterns(external: DataFrame, *types: str) -> DataFrame:
+    """Recurring patterns of the given types, from one pass over the feed.
+
+    Every row counts once for each thing it may repeat and once for its month
+    alone.  Rows collapse to one per customer, key and month before the
+    shuffle; the keys' statistics and the customer's months come from those.
+    """
+    every_month = F.struct(F.lit("").alias("pattern_type"), F.lit("").alias("pattern_key"))
+    keys = [F.struct(F.lit(name).alias("pattern_type"), key.alias("pattern_key")) for name, key in _pattern_keys().items() if name in types]
+    monthly = (
+        external.select("customer_id", "month_key", "amount", F.explode(F.array(every_month, *keys)).alias("k"))
+        .where("k.pattern_key is not null")
+        .groupBy("customer_id", "k.pattern_type", "k.pattern_key", "month_key")
+        .agg(exact_sum("amount").alias("s"), F.count("*").alias("n"), F.var_pop("amount").alias("v"))
     )
-    per_key = monthly.groupBy("customer_id", "pattern_key").agg(
-        F.count(F.lit(1)).alias("months_active"),
-        F.avg("s").alias("avg_amount"),
-        F.stddev_samp("s").alias("std_amount"),
+    of_amounts = F.col("pattern_type") == "fixed_amount"
+    found = monthly.groupBy("customer_id", "pattern_type", "pattern_key").agg(
+        F.count("*").alias("months_active"),
         F.sum("n").alias("transaction_count"),
+        F.when(of_amounts, F.sum("s") / F.sum("n")).otherwise(F.avg("s")).alias("avg_amount"),
+        F.stddev_samp("s").alias("std_amount"),
+        F.collect_list(F.when(of_amounts, F.struct("s", "n", "v"))).alias("months"),
     )
-    cv = F.abs(F.col("std_amount") / F.col("avg_amount"))
-    return (
-        per_key.join(coverage, "customer_id")
-        .filter(
-            (F.col("months_active") >= MIN_MONTHS)
-            & (F.col("months_active") >= F.col("_coverage"))
-            & (F.col("avg_amount") != 0)
-            & (cv <= MAX_CV)
-        )
-        .select(
-            "customer_id",
-            F.lit(pattern_type).alias("pattern_type"),
-            "pattern_key",
-            "avg_amount",
-            "std_amount",
-            cv.alias("cv"),
-            "months_active",
-            "transaction_count",
-            (1.0 - cv).alias("confidence"),
-        )
+    # Deviation of single amounts from their mean, put together from the months.
+    squares = F.aggregate(
+        "months", F.lit(0.0), lambda sum_, m: sum_ + m.n * (m.v + F.pow(m.s / m.n - F.col("avg_amount"), F.lit(2)))
+    )
+    single = F.sqrt(squares / F.nullif(F.col("transaction_count") - 1, F.lit(0)))
+    found = found.withColumn("std_amount", F.when(of_amounts, single).otherwise(F.col("std_amount")))
+    months = F.max(F.when(F.col("pattern_type") == "", F.col("months_active"))).over(Window.partitionBy("customer_id"))
+    found = found.withColumn("coverage", F.floor(months * COVERAGE_SHARE))
+
+    m, cv = F.col("months_active"), F.abs(F.col("std_amount") / F.nullif(F.col("avg_amount"), F.lit(0.0)))
+    ratio = F.col("transaction_count") / m
+    stable_total = (m >= MIN_MONTHS) & (cv <= MAX_CV)
+    about_monthly = (F.col("transaction_count") >= 3) & ratio.between(0.5, 2.0)
+    seen = F.when(F.col("coverage") == 0, 1.0).otherwise(F.least(F.lit(1.0), m / (1.5 * F.col("coverage"))))
+    return found.where((F.col("pattern_type") != "") & (m >= F.col("coverage")) & F.when(of_amounts, about_monthly).otherwise(stable_total)).select(
+        "customer_id",
+        "pattern_type",
+        "pattern_key",
+        "avg_amount",
+        "std_amount",
+        F.when(of_amounts & (F.col("avg_amount") == 0), 0.0).otherwise(cv).alias("cv"),
+        "months_active",
+        "transaction_count",
+        F.when(of_amounts, seen).otherwise(1.0 - cv).alias("confidence"),
     )
 
 
-def recurring_by_category(external: DataFrame, coverage: DataFrame | None = None) -> DataFrame:
+def recurring_by_category(external: DataFrame) -> DataFrame:
     """Categories (as written) with stable monthly totals."""
-    coverage = customer_coverage(external) if coverage is None else coverage
-    rows = external.filter(~F.upper("category").isin(*NON_RECURRING_CATEGORIES))
-    return _stable_monthly_totals(rows, F.col("category"), "category", coverage)
+    return find_patterns(external, "category")
 
 
-def recurring_by_counterparty(external: DataFrame, coverage: DataFrame | None = None) -> DataFrame:
+def recurring_by_counterparty(external: DataFrame) -> DataFrame:
     """Counterparty keys with stable monthly totals."""
-    coverage = customer_coverage(external) if coverage is None else coverage
-    rows = external.filter(F.col("counterparty_key").isNotNull() & (F.col("counterparty_key") != ""))
-    return _stable_monthly_totals(rows, F.col("counterparty_key"), "counterparty", coverage)
-
-
-def amount_bucket(amount: Column) -> Column:
-    """Amount rounded to tens, halves to even (``-1205`` -> ``-1200``)."""
-    return (F.rint(amount / 10.0) * 10.0).cast("long")
+    return find_patterns(external, "counterparty")
 
 
-def recurring_by_amount(external: DataFrame, coverage: DataFrame | None = None) -> DataFrame:
+def recurring_by_amount(external: DataFrame) -> DataFrame:
     """Fixed amounts (to the nearest ten) seen about once a month."""
-    coverage = customer_coverage(external) if coverage is None else coverage
-    rows = external.withColumn("_bucket", amount_bucket(F.col("amount"))).filter(F.col("_bucket") != 0)
-    per = rows.groupBy("customer_id", "_bucket").agg(
-        F.count_distinct("month_key").alias("months_active"),
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.avg("amount").alias("avg_amount"),
-        F.stddev_samp("amount").alias("std_amount"),
-    )
-    ratio = F.col("transaction_count") / F.col("months_active")
-    cv = F.when(F.col("avg_amount") == 0, 0.0).otherwise(F.abs(F.col("std_amount") / F.col("avg_amount")))
-    confidence = F.when(F.col("_coverage") == 0, 1.0).otherwise(
-        F.least(F.lit(1.0), F.col("months_active") / (1.5 * F.col("_coverage")))
-    )
-    return (
-        per.join(coverage, "customer_id")
-        .filter(
-            (F.col("months_active") >= F.col("_coverage"))
-            & (F.col("transaction_count") >= 3)
-            & (ratio >= 0.5)
-            & (ratio <= 2.0)
-        )
-        .select(
-            "customer_id",
-            F.lit("fixed_amount").alias("pattern_type"),
-            F.concat(F.lit("amount_"), F.col("_bucket").cast("string")).alias("pattern_key"),
-            "avg_amount",
-            "std_amount",
-            cv.alias("cv"),
-            "months_active",
-            "transaction_count",
-            confidence.alias("confidence"),
-        )
-    )
+    return find_patterns(external, "fixed_amount")
 
 
 def discover_patterns(external: DataFrame) -> DataFrame:
     """All category, counterparty and fixed-amount patterns."""
-    coverage = customer_coverage(external)
-    parts = [
-        recurring_by_category(external, coverage),
-        recurring_by_counterparty(external, coverage),
-        recurring_by_amount(external, coverage),
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     method = F.create_map(*[F.lit(x) for kv in DETECTION_METHODS.items() for x in kv])
-    return out.withColumn("detection_method", method[F.col("pattern_type")])
+    return find_patterns(external, *DETECTION_METHODS).withColumn("detection_method", method[F.col("pattern_type")])
 
 
 # Log-scale bucket width for the amount range join: |a - p| <= 5% |p| keeps
@@ -182,38 +159,30 @@ def apply_recurrence(external: DataFrame, patterns: DataFrame, min_confidence: f
     """Tag external rows as recurring by category patterns, then fixed-amount
     patterns, then the upstream flag, recording the deciding source.
 
-    Category matches are an equi-join on (customer, category); amount
-    matches a semi/anti join on (customer, sign, log-amount bucket) with the
-    exact tolerance as residual predicate, so no row fans out.
+    Both are equi-joins: categories by (customer, category), amounts by
+    (customer, sign, log-amount bucket) to the list of that bucket's pattern
+    amounts, which are then compared exactly.  No row fans out.
     """
     usable = patterns.filter(F.col("confidence") >= min_confidence)
     cat = usable.filter(F.col("pattern_type") == "category").select(
         "customer_id", F.col("pattern_key").alias("category"), F.lit(True).alias("_cat")
     )
-    amt = usable.filter(F.col("pattern_type") == "fixed_amount").select(
-        F.col("customer_id").alias("_pc"),
-        F.col("avg_amount").alias("_pavg"),
-        F.signum("avg_amount").alias("_psign"),
-        F.explode(
-            F.array(_log_bucket(F.col("avg_amount")) - 1, _log_bucket(F.col("avg_amount")), _log_bucket(F.col("avg_amount")) + 1)
-        ).alias("_pb"),
+    bucket = _log_bucket(F.col("avg_amount"))
+    amounts = (
+        usable.filter((F.col("pattern_type") == "fixed_amount") & (F.col("avg_amount") != 0))
+        .select("customer_id", F.signum("avg_amount").alias("_sign"), F.explode(F.sequence(bucket - 1, bucket + 1)).alias("_b"), "avg_amount")
+        .groupBy("customer_id", "_sign", "_b")
+        .agg(F.collect_list("avg_amount").alias("_near"))
     )
     has_any = patterns.select("customer_id").distinct().withColumn("_has_patterns", F.lit(True))
-    rows = (
+    tagged = (
         external.join(cat, ["customer_id", "category"], "left")
         .join(has_any, "customer_id", "left")
         .withColumn("_sign", F.signum("amount"))
         .withColumn("_b", F.when(F.col("amount") != 0, _log_bucket(F.col("amount"))))
+        .join(amounts, ["customer_id", "_sign", "_b"], "left")
+        .withColumn("_amt", F.coalesce(F.exists("_near", lambda p: F.abs(F.col("amount") - p) <= AMOUNT_TOLERANCE * F.abs(p)), F.lit(False)))
     )
-    cond = (
-        (F.col("customer_id") == F.col("_pc"))
-        & (F.col("_sign") == F.col("_psign"))
-        & (F.col("_b") == F.col("_pb"))
-        & (F.abs(F.col("amount") - F.col("_pavg")) <= AMOUNT_TOLERANCE * F.abs(F.col("_pavg")))
-    )
-    hit = rows.join(amt, cond, "left_semi").withColumn("_amt", F.lit(True))
-    miss = rows.join(amt, cond, "left_anti").withColumn("_amt", F.lit(False))
-    tagged = hit.unionByName(miss)
     by_cat = F.coalesce(F.col("_cat"), F.lit(False))
     by_amt = F.col("_amt")
     flag = F.col("is_recurring_flag")
@@ -225,7 +194,7 @@ def apply_recurrence(external: DataFrame, patterns: DataFrame, min_confidence: f
     )
     return tagged.withColumn("is_recurring_discovered", by_cat | by_amt | flag).withColumn(
         "recurrence_detection_source", source.cast("string")
-    ).drop("_cat", "_amt", "_has_patterns", "_sign", "_b")
+    ).drop("_cat", "_amt", "_has_patterns", "_sign", "_b", "_near")
 
 
 def recurrence_summary(tagged: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from flowlens.operators import models as M
 from flowlens.operators import monthly as mon
 from flowlens.operators import outliers as out
 from flowlens.operators import transfers as tr
+from flowlens.plans import queries as q
+from flowlens.sources.tables import materialise
 from flowlens.sources.upload import snake_case, standard_names
 
 # A recorded 24-month run: monthly net external flow in, three abnormal
@@ -433,3 +435,24 @@ def test_contract_upsert_is_stable_and_merges(spark, tmp_path):
                               existing=spark.read.parquet(table))
     rows = {r.counterparty_key: r for r in spark.read.parquet(merged.table_path).collect()}
     assert set(rows) == {"K1", "K3"} and rows["K1"].contractual_amount == -100.0
+
+
+def test_all_patterns_and_tags_come_from_one_scan_each(spark, small_dir):
+    """However many pattern types there are, the feed is read once to find them and once to tag it."""
+    import contextlib
+    import io
+
+    from flowlens.operators.recurrence import apply_recurrence, discover_patterns
+
+    external = materialise(q.net_transfers(spark, small_dir), "external")
+
+    def scans(df):
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            df.explain("simple")
+        return text.getvalue().count("FileScan parquet")
+
+    patterns = discover_patterns(external)
+    assert scans(patterns) == 1
+    written = materialise(patterns, "patterns")
+    assert scans(apply_recurrence(external, written)) == 4  # the feed, and patterns by category, by amount and by customer

@@ -165,22 +165,18 @@ def _split_group(pdf: pd.DataFrame):
     place = place - place[0]
     y = np.full(place[-1] + 1, np.nan)
     y[place] = hist["y"].to_numpy(dtype=float)
-    x_known, x_future = _x_matrix(hist), _x_matrix(pdf[future])
-    x_hist = None
-    if x_known is not None:
-        x_hist = np.full((len(y), x_known.shape[1]), np.nan)
-        x_hist[place] = x_known
-    return hist["month_key"].iloc[-1], place, y, x_hist, x_future
+    names = sorted({name for month in hist["x"] if isinstance(month, dict) for name in month})
+    if not names:
+        return hist["month_key"].iloc[-1], place, y, None, None
+    x_hist = np.full((len(y), len(names)), np.nan)
+    x_hist[place] = _x_matrix(hist, names)
+    return hist["month_key"].iloc[-1], place, y, x_hist, _x_matrix(pdf[future], names)
 
 
-def _x_matrix(part: pd.DataFrame):
-    if "x" not in part.columns or len(part) == 0 or part["x"].isna().all():
-        return None
-    rows = [np.asarray(v if v is not None else [], dtype=float) for v in part["x"]]
-    width = max((len(r) for r in rows), default=0)
-    if width == 0:
-        return None
-    return np.vstack([np.pad(r, (0, width - len(r)), constant_values=np.nan) for r in rows])
+def _x_matrix(part: pd.DataFrame, names: list[str]) -> np.ndarray:
+    """One row per month and one column per driver name, NaN where nothing is known."""
+    known = [month if isinstance(month, dict) else {} for month in part["x"]]
+    return np.array([[month.get(name) for name in names] for month in known], dtype=float).reshape(len(part), len(names))
 
 
 SINGLE_MODEL_SCHEMA = T.StructType(
@@ -229,8 +225,8 @@ def _single_model_fn(model: str, horizon: int, z: float, custom=None):
 
 def series_input(treated: DataFrame, horizon: int, exog: DataFrame | None = None, value: str = "residual_clean") -> DataFrame:
     """Model input rows per customer: history months with ``y`` and the
-    ``horizon`` future months (``is_future``), each with the regressor
-    vector ``x`` when known drivers exist."""
+    ``horizon`` future months (``is_future``), each with the
+    values ``x`` of its known drivers."""
     hist = treated.select("customer_id", "month_key", F.col(value).alias("y"), F.lit(False).alias("is_future"))
     last = treated.groupBy("customer_id").agg(F.max("month_key").alias("_last"))
     fut = last.select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"), "_last").select(
@@ -241,17 +237,16 @@ def series_input(treated: DataFrame, horizon: int, exog: DataFrame | None = None
     )
     rows = hist.unionByName(fut)
     if exog is None:
-        return rows.withColumn("x", F.lit(None).cast("array<double>"))
+        return rows.withColumn("x", F.lit(None).cast("map<string,double>"))
     return rows.join(exog, ["customer_id", "month_key"], "left")
 
 
-def exog_vectors(exog_monthly: DataFrame) -> DataFrame:
-    """Known monthly drivers as one vector per (customer, month), drivers in
-    name order; a missing value is null inside the vector."""
-    drivers = sorted(r[0] for r in exog_monthly.select("driver").distinct().collect())
-    wide = exog_monthly.groupBy("customer_id", "month_key").pivot("driver", drivers).agg(F.first("value"))
-    return wide.select(
-        "customer_id", "month_key", F.array(*[F.col(f"`{d}`").cast("double") for d in drivers]).alias("x")
+def known_drivers(exog_monthly: DataFrame) -> DataFrame:
+    """The known monthly drivers of each (customer, month) as a map from name to
+    value (``x``), so that a row holds only its customer's own drivers."""
+    one_each = exog_monthly.groupBy("customer_id", "month_key", "driver").agg(F.max("value").cast("double").alias("value"))
+    return one_each.groupBy("customer_id", "month_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("driver", "value"))).alias("x")
     )
 
 
@@ -516,6 +511,6 @@ __all__ = [
     "known_future_delta",
     "recompose",
     "residual_features",
-    "exog_vectors",
+    "known_drivers",
 ]
 

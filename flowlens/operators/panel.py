@@ -2,16 +2,16 @@
 
 Training is a distributed ``pyspark.ml`` linear regression (ridge by
 default) over every customer-month whose three lags exist.  Forecasting is
-recursive: the fitted coefficients become a plain column expression, and
-each step ahead appends its prediction to a per-customer map of recent
-values — twelve narrow ``select`` steps, no join and no per-row Python.
+recursive: the fitted coefficients become a plain column expression, and one
+fold per customer carries the latest twelve months on, appending each month's
+prediction; the plan does not grow with the horizon.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.months import month_index
@@ -55,30 +55,29 @@ def panel_ridge_forecast(features: DataFrame, horizon: int = 12, reg: float = 0.
         F.max("trend_index").alias("_trend"),
         F.map_from_entries(F.collect_list(F.struct(mi.cast("int"), F.col("y")))).alias("_vals"),
     )
-    steps = []
-    for h in range(1, horizon + 1):
-        t = (F.col("_last") + h).cast("int")
-        step_cols = {
-            "lag_1": F.element_at("_vals", t - 1),
-            "lag_2": F.element_at("_vals", t - 2),
-            "lag_12": F.element_at("_vals", t - 12),
-            "month_of_year": (t % 12 + 1).cast("double"),
-            "trend_index": (F.col("_trend") + h).cast("double"),
+    last, trend = F.col("_last"), F.col("_trend")
+    recent = F.transform(F.sequence(F.lit(11), F.lit(0), F.lit(-1)), lambda back: F.element_at("_vals", (last - back).cast("int")))
+
+    def next_month(values: Column, h: Column) -> Column:
+        """Append the prediction ``h`` months ahead to the values up to the month before."""
+        step = {
+            "lag_1": F.element_at(values, -1),
+            "lag_2": F.element_at(values, -2),
+            "lag_12": F.element_at(values, -12),
+            "month_of_year": ((last + h) % 12 + 1).cast("double"),
+            "trend_index": (trend + h).cast("double"),
         }
-        pred = _linear(intercept, coef, step_cols)
-        state = state.withColumn("_p", pred)
-        steps.append(
-            state.select(
-                "customer_id",
-                F.format_string("%04d-%02d", (t / 12).cast("int"), t % 12 + 1).alias("month_key"),
-                F.lit(h).alias("h"),
-                F.lit("forecast").alias("kind"),
-                F.lit(None).cast("double").alias("y"),
-                F.col("_p").alias("prediction"),
-            )
+        return F.concat(values, F.array(_linear(intercept, coef, step)))
+
+    ahead = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), recent, next_month)
+    place = (last + F.col("place") + 1).cast("int")
+    return fitted.unionByName(
+        state.select("customer_id", "_last", F.posexplode(F.slice(ahead, 13, horizon)).alias("place", "prediction")).select(
+            "customer_id",
+            F.format_string("%04d-%02d", (place / 12).cast("int"), place % 12 + 1).alias("month_key"),
+            (F.col("place") + 1).alias("h"),
+            F.lit("forecast").alias("kind"),
+            F.lit(None).cast("double").alias("y"),
+            "prediction",
         )
-        state = state.withColumn("_vals", F.map_concat("_vals", F.create_map(t, F.col("_p")))).drop("_p")
-    out = fitted
-    for s in steps:
-        out = out.unionByName(s)
-    return out
+    )

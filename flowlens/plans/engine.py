@@ -21,7 +21,7 @@ from flowlens.config import DEFAULT_CONFIG, ForecastConfig
 from flowlens.operators.decompose import decompose, deterministic_projection, recurring_mask_choice
 from flowlens.operators.forecast import (
     evaluate_models,
-    exog_vectors,
+    known_drivers,
     forecast_metrics,
     known_future_delta,
     naive_forecast,
@@ -198,7 +198,7 @@ class FlowRun:
 
     @cached_property
     def exog(self) -> DataFrame:
-        return exog_vectors(self.table("exog_monthly"))
+        return known_drivers(self.table("exog_monthly"))
 
     @cached_property
     def candidates(self) -> DataFrame:

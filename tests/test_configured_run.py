@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same_rows
 
 from flowlens.operators import models as M
-from flowlens.operators.forecast import evaluate_models, fit_model
+from flowlens.operators.forecast import evaluate_models, fit_model, known_drivers
 from flowlens.plans import queries as q
 
 #: Made-up season: one high month a year.
@@ -74,3 +74,17 @@ def test_run_without_models_equals_the_naive_forecast(spark, small_dir):
 def test_settings_out_of_range_end_the_run(spark, tmp_path, wrong):
     with pytest.raises(ValueError):
         q.configured_run(spark, str(tmp_path / "nothing"), json.dumps(wrong))
+
+
+def test_known_drivers_explain_months_and_stay_with_their_customer(spark):
+    """Made-up bonus months drive one customer; 500 other names belong to others."""
+    bonus = {t for t in range(60) if t * 7 % 11 < 3}
+    key = [f"{2020 + t // 12}-{t % 12 + 1:02d}" for t in range(60)]
+    months = spark.createDataFrame(
+        [("c", key[t], 100.0 + 900.0 * (t in bonus)) for t in range(48) if t != 30], "customer_id string, month_key string, residual_clean double"
+    )
+    values = [("c", key[t], "bonus", float(t in bonus)) for t in range(60)] + [(f"o{i}", key[0], f"driver {i}", 1.0) for i in range(500)]
+    drivers = known_drivers(spark.createDataFrame(values, "customer_id string, month_key string, driver string, value double"))
+    assert drivers.selectExpr("max(size(x))").first()[0] == 1
+    found = {r.month_key: r.forecast_mean for r in fit_model(months, "sarimax", exog=drivers).collect()}
+    assert all((found[key[t]] > 550) == (t in bonus) for t in range(48, 60))

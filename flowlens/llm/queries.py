@@ -1,6 +1,7 @@
 """One function per job over a folder of tables: ``(spark, tables_dir)`` to a DataFrame.
 
-Each applies an operator of this package to a whole table and derives digest columns (counts, checksums, joined spans) from its output.
+Each applies an operator of this package to a whole table and derives digest
+columns (counts, checksums, joined spans) from its output.
 """
 
 from __future__ import annotations

@@ -99,18 +99,20 @@ def stages_removed(spark: SparkSession) -> Iterator[None]:
         delete_written(spark, _open_stages.pop())
 
 
-def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialise(df: DataFrame, name: str = "stage", outlast: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet into a new folder under the shared
     checkpoint folder and return the table read back.
 
     This cuts lineage like ``checkpoint()`` but computes the plan once (an
     eager checkpoint of an uncached plan computes it twice), and the files
-    live where every executor can read them.
+    live where every executor can read them.  With ``outlast`` the table
+    survives the innermost :func:`stages_removed` block and goes with the next.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "flowlens-stages", f"{name}-{uuid.uuid4().hex[:12]}")
-    if _open_stages:
-        _open_stages[-1].append(path)
+    owners = _open_stages[:-1] if outlast else _open_stages
+    if owners:
+        owners[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

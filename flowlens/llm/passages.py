@@ -1,18 +1,19 @@
 """Passages repeated across documents: MinHash banding over paragraphs.
 
 A document's paragraphs are its lines and its blocks between blank lines, whole
-and of any length from ``PASSAGE_WORDS`` words.  Texts also repeat in pieces
-that do not follow line breaks, so the words are cut as well into overlapping
-paragraphs of ``PASSAGE_WORDS`` words that start where the text itself says so:
-at the lowest shingle hash of every ``ANCHOR_WINDOW`` consecutive starts.  A passage of at least
-``ANCHOR_WINDOW + PASSAGE_WORDS - 1`` words (51) therefore yields an equal
-paragraph wherever it occurs.
-
-With one row per band, ``BANDS`` bands find a pair of Jaccard similarity ``s``
-with probability ``1 - (1 - s) ** BANDS``, 99.2 % at 0.8; unrelated paragraphs
-almost never share a five-word shingle, so longer bands would only cost recall.
-Paragraphs that collide are compared by exact Jaccard similarity of their
-shingles, and connected components become one group.
+and of any length from ``PASSAGE_WORDS`` words.  ``BANDS`` bands of ``BAND_ROWS``
+minima each bring a pair of Jaccard similarity ``s`` together with probability
+``1 - (1 - s ** BAND_ROWS) ** BANDS``: 99.4 % at 0.8, while paragraphs that share
+no more than a common phrase rarely meet.  Band keys are written once per distinct
+paragraph.  Paragraphs that collide are compared by exact Jaccard similarity of
+their shingles, and connected components become one group.
+
+Texts also repeat in passages that do not follow line breaks, so the words are cut
+as well into overlapping pieces of ``PASSAGE_WORDS`` words that start where the text
+itself says so: at the lowest shingle hash of every ``ANCHOR_WINDOW`` consecutive
+starts.  A passage of at least ``ANCHOR_WINDOW + PASSAGE_WORDS - 1`` words therefore
+yields an equal piece wherever it occurs, and equal pieces are one group without any
+band: at this length a similarity of 0.8 leaves room for one other word at an end only.
 
 Pieces leave words between and around them.  Each repeat is therefore extended
 to both sides as far as the text agrees with the group's first occurrence, up to
@@ -26,7 +27,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -35,12 +35,13 @@ from pyspark.sql import functions as F
 from flowlens.llm.batches import map_batches, slices
 from flowlens.llm.components import connected_components, link_within_buckets
 from flowlens.llm.simhash import LOWER
-from flowlens.sources.tables import materialise
+from flowlens.sources.tables import materialise, stages_removed
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-PASSAGE_WORDS, ANCHOR_WINDOW, BANDS = 20, 32, 3
+PASSAGE_WORDS, ANCHOR_WINDOW = 20, 32
+BANDS, BAND_ROWS = 5, 2
 REMEMBERED = 1_000_000
-FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SHINGLE_WORDS + 2 * BANDS + 1)], np.uint64)
+FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SHINGLE_WORDS + BANDS * BAND_ROWS + 1)], np.uint64)
 
 
 class WordHashes(dict):
@@ -70,167 +71,219 @@ def _divisions(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return spans >> 32, spans & 0xFFFFFFFF
 
 
-def passages(text: str, hashes: WordHashes) -> tuple | None:
-    """First word, content hash, band keys, shingles and number of words of each
-    paragraph; None if the text is too short for one.
-
-    Whole paragraphs and pieces have band keys of their own, so that a piece
-    does not meet the longer paragraph around it.
-    """
-    lines = [line.split() for line in text.encode().translate(LOWER).split(b"\n")]
-    words = list(chain.from_iterable(lines))
-    if len(words) < PASSAGE_WORDS:
-        return None
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    count = len(words) - SHINGLE_WORDS + 1
-    shingles = _mixed(sum(codes[i : i + count] * FACTORS[i] for i in range(SHINGLE_WORDS)), FACTORS[-1])
-    starts = shingles[: len(words) - PASSAGE_WORDS + 1]
-    lowest = sliding_window_view(starts, min(ANCHOR_WINDOW, len(starts))).argmin(axis=1)
-    anchors = np.unique(lowest + np.arange(len(lowest)))
-    whole, whole_ends = _divisions(np.fromiter(map(len, lines), np.int64, len(lines)))
-    first = np.concatenate((anchors, whole))
-    last = np.concatenate((anchors + PASSAGE_WORDS, whole_ends)) - SHINGLE_WORDS + 1  # end of its shingles
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(shingles)))
-    content = _mixed(sums[last] - sums[first], FACTORS[0])
-
-    def lowest_within(keys: np.ndarray, part: slice) -> np.ndarray:
-        edges = np.stack((first[part], last[part]), axis=1).reshape(-1)
-        return np.minimum.reduceat(np.append(keys, keys[-1]), edges)[::2] if len(edges) else keys[:0]
-
-    pieces, paragraphs = slice(len(anchors)), slice(len(anchors), None)
-    bands = [
-        np.concatenate([
-            lowest_within(_mixed(shingles, FACTORS[SHINGLE_WORDS + b]), pieces),
-            lowest_within(_mixed(shingles, FACTORS[SHINGLE_WORDS + BANDS + b]), paragraphs),
-        ])
-        for b in range(BANDS)
-    ]
-    short = shingles.astype(np.uint32)
-    own = [short[a:b] for a, b in zip(first.tolist(), last.tolist())]
-    return first, content, np.stack(bands, axis=1), own, last - first + SHINGLE_WORDS - 1
-
-
-def cut_passages(docs: DataFrame, detail: str) -> DataFrame:
-    """``doc_id``, ``start``, ``n_words`` and ``content`` of every paragraph of
-    every whole text, with its ``bands`` or its ``shingles`` as ``detail``."""
-    place, kind = {"bands": (2, np.int64), "shingles": (3, np.int32)}[detail]
+class Cut:
+    """Lines, blocks and pieces of a text, by their first word and the end of their shingles."""
+
+    def __init__(self, text: str, hashes: WordHashes) -> None:
+        lines = [line.split() for line in text.encode().translate(LOWER).split(b"\n")]
+        words = list(chain.from_iterable(lines))
+        self.long_enough = len(words) >= PASSAGE_WORDS
+        if not self.long_enough:
+            return
+        codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+        count = len(words) - SHINGLE_WORDS + 1
+        self.shingles = _mixed(sum(codes[i : i + count] * FACTORS[i] for i in range(SHINGLE_WORDS)), FACTORS[-1])
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.shingles)))
+        self.first, ends = _divisions(np.fromiter(map(len, lines), np.int64, len(lines)))
+        self.last = ends - SHINGLE_WORDS + 1
+
+    def pieces(self) -> np.ndarray:
+        """First word of each piece."""
+        starts = self.shingles[: len(self.shingles) + SHINGLE_WORDS - PASSAGE_WORDS]
+        lowest = sliding_window_view(starts, min(ANCHOR_WINDOW, len(starts))).argmin(axis=1)
+        lowest += np.arange(len(lowest))
+        return lowest[np.concatenate(([True], lowest[1:] != lowest[:-1]))]
+
+    def contents(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """64-bit hash of what stands between."""
+        return _mixed(self.sums[last] - self.sums[first], FACTORS[0]).view(np.int64)
+
+    def own_shingles(self) -> list[np.ndarray]:
+        """The set of shingles of each line and block."""
+        short = self.shingles.astype(np.uint32)
+        return [np.unique(short[a:b]) for a, b in zip(self.first.tolist(), self.last.tolist())]
+
+    def bands(self) -> np.ndarray:
+        """Band keys of each line and block, one row each."""
+        edges = np.stack((self.first, self.last), axis=1).reshape(-1)
+        keys = np.zeros((len(self.first), BANDS), np.uint64)
+        for k in range(BANDS * BAND_ROWS if len(edges) else 0):
+            hashed = _mixed(self.shingles, FACTORS[SHINGLE_WORDS + k])
+            lowest = np.minimum.reduceat(np.append(hashed, hashed[-1]), edges)[::2]
+            keys[:, k // BAND_ROWS] = _mixed(keys[:, k // BAND_ROWS] + lowest, FACTORS[k // BAND_ROWS])
+        return keys.view(np.int64)
+
+
+def _lists(values: list[np.ndarray], widths: list[int], kind: pa.DataType) -> pa.ListArray:
+    flat = np.concatenate(values) if values else np.empty(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(widths, dtype=np.int64))), pa.int32()), pa.array(flat, kind))
+
+
+def cut_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``start``, ``n_words`` and ``content`` of every piece, line and
+    block of every whole text; lines and blocks also have their number of different
+    shingles as ``size`` and their ``bands``, pieces 0 and none."""
 
     def run(batches):
         hashes = WordHashes()
         for part, texts in slices(batches):
-            found = [(i, p) for i, t in enumerate(texts) if (p := passages(t, hashes))]
-            if not found:
-                continue
-            rows = np.repeat([i for i, _ in found], [len(p[0]) for _, p in found])
-            start, content, n_words = (np.concatenate([p[k] for _, p in found]) for k in (0, 1, 4))
-            widths = np.full(len(start), BANDS) if detail == "bands" else n_words - SHINGLE_WORDS + 1
-            values = np.concatenate([v for _, p in found for v in ([p[place]] if detail == "bands" else p[place])])
-            offsets = pa.array(np.concatenate(([0], np.cumsum(widths))), pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, pa.array(values.view(kind).reshape(-1)))
-            columns = [part.column("doc_id").take(pa.array(rows)), pa.array(start), pa.array(n_words), pa.array(content.view(np.int64)), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_words", "content", detail])
-
-    schema = f"doc_id bigint, start bigint, n_words bigint, content bigint, {detail} array<{'bigint' if detail == 'bands' else 'int'}>"
+            rows, start, n_words, content, size, bands, widths = [], [], [], [], [], [], []
+            for i, text in enumerate(texts):
+                cut = Cut(text, hashes)
+                if not cut.long_enough:
+                    continue
+                pieces = cut.pieces()
+                rows.append(np.full(len(pieces) + len(cut.first), i))
+                start += [pieces, cut.first]
+                n_words += [np.full(len(pieces), PASSAGE_WORDS), cut.last - cut.first + SHINGLE_WORDS - 1]
+                content += [cut.contents(pieces, pieces + PASSAGE_WORDS - SHINGLE_WORDS + 1), cut.contents(cut.first, cut.last)]
+                size += [np.zeros(len(pieces), np.int64), np.fromiter(map(len, cut.own_shingles()), np.int64, len(cut.first))]
+                bands.append(cut.bands().reshape(-1))
+                widths += [np.zeros(len(pieces), np.int64), np.full(len(cut.first), BANDS)]
+            if rows:
+                columns = [part.column("doc_id").take(pa.array(np.concatenate(rows)))]
+                columns += [pa.array(np.concatenate(c)) for c in (start, n_words, content, size)]
+                columns.append(_lists(bands, np.concatenate(widths), pa.int64()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_words", "content", "size", "bands"])
+
+    schema = "doc_id bigint, start bigint, n_words bigint, content bigint, size bigint, bands array<bigint>"
     return map_batches(docs.select("doc_id", "text"), run, schema)
 
 
+def cut_shingles(docs: DataFrame) -> DataFrame:
+    """``content`` and ``shingles`` of every line and block."""
+
+    def run(batches):
+        hashes = WordHashes()
+        for _, texts in slices(batches):
+            for text in texts:
+                cut = Cut(text, hashes)
+                if cut.long_enough and len(cut.first):
+                    own = [s.view(np.int32) for s in cut.own_shingles()]
+                    columns = [pa.array(cut.contents(cut.first, cut.last)), _lists(own, [len(s) for s in own], pa.int32())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["content", "shingles"])
+
+    return map_batches(docs.select("doc_id", "text"), run, "content bigint, shingles array<int>")
+
+
 def jaccard_at_least(x: Column, y: Column, least: float) -> Column:
-    """Whether two sets of shingles have at least this Jaccard similarity."""
+    """Whether two sets of shingles, without repeats, have at least this Jaccard similarity."""
     common = F.size(F.array_intersect(x, y))
-    return common >= F.lit(least) * (F.size(F.array_union(x, y)))
+    return common >= F.lit(least) * (F.size(x) + F.size(y) - common)
 
 
-def _shared(docs: DataFrame) -> DataFrame:
-    """Paragraphs with a band key that another document has too, one row per such key."""
-    paragraphs = materialise(cut_passages(docs, "bands"), "paragraphs")
-    keys = paragraphs.select(F.explode("bands").alias("bucket"), "content", "doc_id", "start", "n_words")
-    spread = keys.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    return materialise(keys.join(spread.select("bucket"), "bucket", "left_semi"), "shared-bands")
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold different paragraphs from different documents."""
+    ends = [F.min("content").alias("a"), F.max("content").alias("b"), F.min("low").alias("low"), F.max("high").alias("high")]
+    mixed = members.groupBy("bucket").agg(*ends).where("a <> b and low <> high")
+    return members.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
-def _similar(shared: DataFrame, docs: DataFrame) -> DataFrame:
-    """Edges between different paragraphs that collide and have similar shingles.
+def _similar(paragraphs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Edges between different lines and blocks that collide and have similar shingles.
 
-    The shingles are cut anew, from one document per paragraph in question.
+    Similar sets differ little in size, so a bucket falls apart into classes of
+    size that overlap.  The shingles are cut anew, from one document per
+    paragraph in question.
     """
-    contents = shared.groupBy("bucket", "content").agg(F.min("doc_id").alias("doc_id"))
-    mixed = contents.groupBy("bucket").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low <> high")
-    members = materialise(contents.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed-bands")
-    sources = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
+    distinct = materialise(paragraphs.where("size > 0").groupBy("content", "size", "bands").agg(*ends), "distinct-paragraphs")
+    colliding = _mixed_buckets(distinct.select(F.explode("bands").alias("bucket"), "content", "size", "low", "high"))
+    step = F.floor(F.log(F.col("size")) / -np.log(SIMILARITY))
+    classes = F.explode(F.array(F.xxhash64("bucket", step), F.xxhash64("bucket", step + 1))).alias("bucket")
+    members = materialise(_mixed_buckets(colliding.select(classes, "content", "low", "high")), "colliding")
+    sources = docs.join(members.select(F.col("low").alias("doc_id")).distinct(), "doc_id", "left_semi")
     wanted = members.select("content").distinct()
-    shingles = cut_passages(sources, "shingles").join(wanted, "content", "left_semi").dropDuplicates(["content"])
+    shingles = cut_shingles(sources).join(wanted, "content", "left_semi").dropDuplicates(["content"])
     detailed = materialise(
-        members.join(shingles.select("content", "shingles"), "content").select(
-            "bucket", F.col("content").alias("node"), F.col("shingles").alias("content")
-        ),
-        "mixed-shingles",
+        members.join(shingles, "content").select("bucket", F.col("content").alias("node"), F.col("shingles").alias("content")),
+        "colliding-shingles",
     )
     return link_within_buckets(detailed, detailed, lambda x, y: jaccard_at_least(x, y, SIMILARITY))
 
 
-def _surroundings(docs: DataFrame, spans: DataFrame, up_to_next: bool) -> DataFrame:
-    """The ``spans`` with the words ``before`` and ``after`` them: 16-bit codes of
-    the nearest ``ANCHOR_WINDOW`` words, nearest first, 0 beyond the text; with
-    ``up_to_next`` only as far as no other span of the document has them."""
+def _groups(paragraphs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``content``, ``component_id`` and the group's lowest document ``low``, for
+    all content whose group lies in several documents."""
+    ends = paragraphs.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    members = materialise(
+        ends.join(roots.withColumnRenamed("node", "content"), "content", "left")
+        .where("low <> high or root is not null")
+        .select("content", F.coalesce("root", "content").alias("component_id"), "low", "high"),
+        "group-members",
+    )
+    spread = members.groupBy("component_id").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
+    return members.select("content", "component_id").join(spread.select("component_id", "low"), "component_id")
+
+
+def _surroundings(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``spans``, whether each is ``removed``, and the words ``before`` and
+    ``after`` it: 32-bit codes of the nearest ``ANCHOR_WINDOW`` words, nearest
+    first, 0 beyond the text.  Removed spans have them only as far as no other
+    removed span of the document covers them."""
+
+    def around(text: str, places: pa.RecordBatch, doc_id: int, hashes: WordHashes) -> list[pa.Array]:
+        words = text.encode().translate(LOWER).split()
+        codes = np.zeros(len(words) + 2 * ANCHOR_WINDOW, np.uint32)
+        hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+        codes[ANCHOR_WINDOW : ANCHOR_WINDOW + len(words)] = hashed >> np.uint64(32) | np.uint64(1)
+        component, start, n_words, low = np.unique(
+            np.stack([places.column(n).to_numpy() for n in ("component_id", "start", "n_words", "low")]), axis=1
+        )
+        removed = (low != doc_id) | np.concatenate(([False], component[1:] == component[:-1]))
+        inside = start + n_words <= len(words)  # rows of one doc_id may have different texts
+        component, start, n_words, removed = (c[inside] for c in (component, start, n_words, removed))
+        begin, end = start + ANCHOR_WINDOW, start + n_words + ANCHOR_WINDOW
+        change = np.bincount(begin[removed], minlength=len(codes) + 1) - np.bincount(end[removed], minlength=len(codes) + 1)
+        taken = np.concatenate(([-ANCHOR_WINDOW], np.flatnonzero(np.cumsum(change)), [len(codes) + ANCHOR_WINDOW]))
+        free_before = np.where(removed, begin - 1 - taken[np.searchsorted(taken, begin) - 1], ANCHOR_WINDOW).clip(0, ANCHOR_WINDOW)
+        free_after = np.where(removed, taken[np.searchsorted(taken, end)] - end, ANCHOR_WINDOW).clip(0, ANCHOR_WINDOW)
+        backwards = codes[::-1]
+        before = [backwards[len(codes) - b :][:n].tobytes() for b, n in zip(begin.tolist(), free_before.tolist())]
+        after = [codes[e : e + n].tobytes() for e, n in zip(end.tolist(), free_after.tolist())]
+        return [pa.array(c) for c in (np.full(len(start), doc_id), start, n_words, component, removed)] + [pa.array(c, pa.binary()) for c in (before, after)]
 
     def run(batches):
         hashes = WordHashes()
-        steps = np.arange(ANCHOR_WINDOW)
         for part, texts in slices(batches):
+            ids, places = part.column("doc_id").to_pylist(), part.column("places")
             for i, text in enumerate(texts):
-                words = text.encode().translate(LOWER).split()
-                codes = np.zeros(len(words) + 2 * ANCHOR_WINDOW, np.uint16)
-                hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-                codes[ANCHOR_WINDOW : ANCHOR_WINDOW + len(words)] = hashed >> np.uint64(48) | np.uint64(1)
-                places = pa.RecordBatch.from_struct_array(part.column("places")[i].values)
-                ends = pc.add(places.column("start"), places.column("n_words"))
-                places = places.filter(pc.less_equal(ends, len(words)))  # rows of one doc_id may have different texts
-                start = places.column("start").to_numpy() + ANCHOR_WINDOW
-                end = start + places.column("n_words").to_numpy()
-                free = np.ones((len(start), 2), np.int64) * ANCHOR_WINDOW
-                if up_to_next:
-                    change = np.bincount(start, minlength=len(codes) + 1) - np.bincount(end, minlength=len(codes) + 1)
-                    taken = np.flatnonzero(np.cumsum(change))
-                    taken = np.concatenate(([-ANCHOR_WINDOW], taken, [len(codes) + ANCHOR_WINDOW]))
-                    free[:, 0] = start - 1 - taken[np.searchsorted(taken, start) - 1]
-                    free[:, 1] = taken[np.searchsorted(taken, end)] - end
-                sides = (codes[start[:, None] - 1 - steps], codes[end[:, None] + steps])
-                around = [pa.array([row[:n].tobytes() for row, n in zip(side, free[:, k])], pa.binary()) for k, side in enumerate(sides)]
-                ids = pa.array(np.full(len(start), part.column("doc_id")[i].as_py()))
-                yield pa.RecordBatch.from_arrays([ids, *places.columns, *around], names=["doc_id", "start", "n_words", "component_id", "before", "after"])
-
-    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words", "component_id")).alias("places"))
-    schema = "doc_id bigint, start bigint, n_words bigint, component_id bigint, before binary, after binary"
+                yield pa.RecordBatch.from_arrays(around(text, pa.RecordBatch.from_struct_array(places[i].values), ids[i], hashes), names=names)
+
+    names = ["doc_id", "start", "n_words", "component_id", "removed", "before", "after"]
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words", "component_id", "low")).alias("places"))
+    schema = "doc_id bigint, start bigint, n_words bigint, component_id bigint, removed boolean, before binary, after binary"
     return map_batches(docs.select("doc_id", "text").join(listed, "doc_id"), run, schema)
 
 
-def _extended(found: DataFrame, docs: DataFrame) -> DataFrame:
+def _extended(found: DataFrame) -> DataFrame:
     """Repeats with the words around them that agree with their group's first occurrence."""
 
+    def agreeing(own: pa.Array, first: pa.Array) -> np.ndarray:
+        width = 4 * ANCHOR_WINDOW
+        x, y = (np.frombuffer(b"".join(v.ljust(width, b"\0") for v in c.to_pylist()), np.uint32).reshape(-1, ANCHOR_WINDOW) for c in (own, first))
+        return np.logical_and.accumulate((x == y) & (x > 0), axis=1).sum(axis=1)
+
     def run(batches):
         for batch in batches:
-            def agreeing(side: str) -> np.ndarray:
-                own, first = (
-                    np.frombuffer(b"".join(v.ljust(2 * ANCHOR_WINDOW, b"\0") for v in batch.column(n).to_pylist()), np.uint16).reshape(-1, ANCHOR_WINDOW)
-                    for n in (side, f"first_{side}")
-                )
-                return np.logical_and.accumulate((own == first) & (own > 0), axis=1).sum(axis=1)
-
-            left, right = agreeing("before"), agreeing("after")
+            left, right = (agreeing(batch.column(n), batch.column(f"first_{n}")) for n in ("before", "after"))
             start, n_words = (batch.column(n).to_numpy() for n in ("start", "n_words"))
             columns = [batch.column("doc_id"), pa.array(start - left), pa.array(n_words + left + right), batch.column("component_id")]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_words", "component_id"])
 
-    firsts = _surroundings(docs, found.where("not removed"), False).dropDuplicates(["component_id"])
+    columns = ["doc_id", "start", "n_words", "component_id"]
+    room = F.length("before") + F.length("after") > 0
+    firsts = found.where("not removed").dropDuplicates(["component_id"])
     firsts = firsts.select("component_id", F.col("before").alias("first_before"), F.col("after").alias("first_after"))
-    repeats = _surroundings(docs, found.where("removed"), True).join(firsts, "component_id")
-    schema = "doc_id bigint, start bigint, n_words bigint, component_id bigint"
-    longer = map_batches(repeats, run, schema).distinct().withColumn("removed", F.lit(True))
-    return found.where("not removed").union(longer)
+    longer = map_batches(
+        found.where("removed").where(room).join(firsts, "component_id"), run, "doc_id bigint, start bigint, n_words bigint, component_id bigint"
+    )
+    repeats = longer.union(found.where("removed").where(~room).select(columns)).withColumn("removed", F.lit(True))
+    return found.where("not removed").select(*columns, "removed").union(repeats).distinct()
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Paragraphs that occur in more than one document.
+    """Passages that occur in more than one document.
 
     Columns ``doc_id``, ``start`` (number of the first word), ``n_words`` (spans
     of one document may overlap; together they cover the repeated text),
@@ -241,24 +294,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     document; other columns are ignored.
     """
     known = docs.where("doc_id is not null")
-    shared = _shared(known)
-    roots = connected_components(_similar(shared, known))
-    grouped = (
-        shared.select("doc_id", "start", "n_words", "content")
-        .distinct()
-        .join(roots.withColumnRenamed("node", "content"), "content", "left")
-        .select("doc_id", "start", "n_words", F.coalesce("root", "content").alias("component_id"))
-    )
-    spread = (
-        grouped.groupBy("component_id")
-        .agg(F.min(F.struct("doc_id", "start", "n_words")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id <> last")
-    )
-    found = grouped.join(spread, "component_id").select(
-        "doc_id",
-        "start",
-        "n_words",
-        "component_id",
-        (F.struct("doc_id", "start", "n_words") != F.col("first")).alias("removed"),
-    )
-    return _extended(materialise(found, "repeated"), known).withColumn("n_words", F.col("n_words").cast("int"))
+    with stages_removed(docs.sparkSession):
+        paragraphs = materialise(cut_passages(known), "paragraphs")
+        with stages_removed(docs.sparkSession):
+            roots = materialise(connected_components(_similar(paragraphs, known)), "similar", outlast=True)
+        spans = paragraphs.select("doc_id", "start", "n_words", "content").join(_groups(paragraphs, roots), "content")
+        found = materialise(_surroundings(known, spans), "repeated", outlast=True)
+    return _extended(found).withColumn("n_words", F.col("n_words").cast("int"))

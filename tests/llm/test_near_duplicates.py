@@ -93,7 +93,7 @@ def test_similar_paragraphs_are_linked(make_docs):
     """Exact Jaccard of the shingles decides: one changed word at the edge of a paragraph still links it."""
     hashes = passages.WordHashes()
     words = prose(9, 20).split()
-    a, b = (passages.passages(" ".join(w), hashes)[3][0].tolist() for w in (words, [*words[:-1], "other"]))
+    a, b = (passages.Cut(" ".join(w), hashes).own_shingles()[0].tolist() for w in (words, [*words[:-1], "other"]))
     assert len(set(a) & set(b)) == 15
     rows = passages.repeated_passages(make_docs([" ".join(words), " ".join([*words[:-1], "other"])])).collect()
     assert len(rows) == 2 and len({r.component_id for r in rows}) == 1

@@ -37,6 +37,14 @@ SENTENCES = {
     "cc-by-notice": "licensed under cc by 4 0",
     "cc-by-sa-notice": "licensed under cc by sa 4 0",
     "cc-by-long": "this work is licensed under a creative commons attribution 4 0 international license",
+    "mit-title": "the mit license mit",
+    "apache-title": "apache license version 2 0 january 2004",
+    "lgpl-redistribute-2": "under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "lgpl-redistribute-3": "under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "agpl-redistribute": "under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "epl-notice": "made available under the terms of the eclipse public license 2 0",
+    "epl-notice-v": "made available under the terms of the eclipse public license v 2 0",
+    "cc0-title": "cc0 1 0 universal",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
@@ -61,12 +69,24 @@ RULES = (
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-4.0", ("cc-by-long",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
+    ("MIT", ("mit-title",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("LGPL-2.1-or-later", ("lgpl-redistribute-2",)),
+    ("LGPL-3.0-or-later", ("lgpl-redistribute-3",)),
+    ("AGPL-3.0-or-later", ("agpl-redistribute",)),
+    ("EPL-2.0", ("epl-notice",)),
+    ("EPL-2.0", ("epl-notice-v",)),
+    ("CC0-1.0", ("cc0-title",)),
     ("Unlicense", ("unlicense",)),
 )
+#: Every licence also goes by its tag in a file header, ``SPDX-License-Identifier: <licence>``.
+TAGS = {name: "spdx license identifier " + re.sub(r"[^a-z0-9]+", " ", name.lower()) for name, _ in RULES}
+SENTENCES |= {f"tag-{name}": tag for name, tag in TAGS.items()}
+RULES += tuple((name, (f"tag-{name}",)) for name in TAGS)
 #: A licence whose rule contains another's hides it.
 HIDES = {"BSD-3-Clause": "BSD-2-Clause"}
 #: Every known sentence has one of these stems, so other texts need no closer look.
-STEMS = ("licen", "software", "redistribut")
+STEMS = ("licen", "software", "redistribut", "cc0")
 #: Any known sentence between two spaces; where one begins like another, the longer one.
 KNOWN = f"(?<= )(?:{'|'.join(sorted(SENTENCES.values(), key=len, reverse=True))})(?= )"
 
@@ -78,6 +98,15 @@ def _known(lower: Column) -> Column:
     return F.transform(F.regexp_extract_all(words, F.lit(KNOWN), F.lit(0)), lambda s: numbers[s])
 
 
+def _in_order(rule: tuple[str, ...]) -> Column:
+    """Whether the identifiers of a rule occur in this order, from one walk through ``sentences``."""
+    if len(rule) == 1:
+        return F.array_contains("sentences", rule[0])
+    wanted = F.array(*map(F.lit, rule))
+    met = F.aggregate("sentences", F.lit(0), lambda n, s: F.when(F.get(wanted, n) == s, n + 1).otherwise(n))
+    return met == len(rule)
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``license`` and ``sentences`` (the identifiers found in the
     text, in order): one row per licence recognised in an input row.
@@ -90,8 +119,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     for stem in STEMS:
         hinted = hinted | lower.contains(stem)
     found = docs.where(hinted).select("doc_id", _known(lower).alias("sentences")).where("size(sentences) > 0")
-    joined = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
-    rules = [F.when(joined.rlike("," + ",(?:.*,)?".join(map(re.escape, rule)) + ","), F.lit(name)) for name, rule in RULES]
+    rules = [F.when(_in_order(rule), F.lit(name)) for name, rule in RULES]
     named = F.array_distinct(F.array_compact(F.array(*rules)))
     for wide, narrow in HIDES.items():
         named = F.when(F.array_contains(named, wide), F.array_remove(named, narrow)).otherwise(named)

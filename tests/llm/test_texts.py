@@ -105,6 +105,23 @@ modification, are permitted provided that the following conditions are met:
     ("CC-BY-SA-4.0", "The text is licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "The text is licensed under CC BY-NC 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "// SPDX-License-Identifier: MIT"),
+    ("GPL-3.0-or-later", "# SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("Apache-2.0", "Apache License\n   Version 2.0, January 2004"),
+    ("LGPL-2.1-or-later", """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""),
+    ("LGPL-3.0-or-later", """you can redistribute it and/or modify it under the terms of the GNU Lesser General
+Public License as published by the Free Software Foundation, either version 3 of the
+License, or (at your option) any later version."""),
+    ("AGPL-3.0-or-later", """you can redistribute it and/or modify it under the terms of the GNU Affero General
+Public License as published by the Free Software Foundation, either version 3 of the
+License, or (at your option) any later version."""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at a public address."""),
+    ("CC0-1.0", "CC0 1.0 Universal"),
 ]
 LICENCE_TEXTS.append(("BSD-2-Clause", next(t for n, t in LICENCE_TEXTS if n == "BSD-3-Clause").split("3. ")[0]))
 
@@ -115,6 +132,12 @@ def test_licences_in_their_original_wording(make_docs):
     assert {name for name, _ in LICENCE_TEXTS} == {name for name, _ in licenses.RULES}
 
 
+def test_a_text_of_many_notices_takes_one_walk(make_docs):
+    notice = next(t for n, t in LICENCE_TEXTS if n == "BSD-2-Clause")
+    found = licenses.find_licenses(make_docs(["\n\n".join([notice] * 10_000)])).collect()
+    assert [(r.license, len(r.sentences)) for r in found] == [("BSD-2-Clause", 30_000)]
+
+
 def test_every_licence_sentence_can_pass_the_first_look_and_serves_a_known_rule():
     assert all(any(stem in s for stem in licenses.STEMS) for s in licenses.SENTENCES.values())
     assert {s for _, rule in licenses.RULES for s in rule} == set(licenses.SENTENCES)

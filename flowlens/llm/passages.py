@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.batches import map_batches, slices
-from flowlens.llm.components import connected_components, link_within_buckets
+from flowlens.llm.components import connected_components
 from flowlens.llm.simhash import LOWER
 from flowlens.sources.tables import materialise, stages_removed
 
@@ -168,8 +168,9 @@ def cut_shingles(docs: DataFrame) -> DataFrame:
 
 def jaccard_at_least(x: Column, y: Column, least: float) -> Column:
     """Whether two sets of shingles, without repeats, have at least this Jaccard similarity."""
-    common = F.size(F.array_intersect(x, y))
-    return common >= F.lit(least) * (F.size(x) + F.size(y) - common)
+    common, sizes = F.size(F.array_intersect(x, y)), F.size(x) + F.size(y)
+    close = F.least(F.size(x), F.size(y)) >= F.lit(least) * F.greatest(F.size(x), F.size(y))
+    return close & (common >= F.lit(least) * (sizes - common))
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -194,12 +195,34 @@ def _similar(paragraphs: DataFrame, docs: DataFrame) -> DataFrame:
     members = materialise(_mixed_buckets(colliding.select(classes, "content", "low", "high")), "colliding")
     sources = docs.join(members.select(F.col("low").alias("doc_id")).distinct(), "doc_id", "left_semi")
     wanted = members.select("content").distinct()
-    shingles = cut_shingles(sources).join(wanted, "content", "left_semi").dropDuplicates(["content"])
-    detailed = materialise(
-        members.join(shingles, "content").select("bucket", F.col("content").alias("node"), F.col("shingles").alias("content")),
-        "colliding-shingles",
+    shingles = materialise(cut_shingles(sources).join(wanted, "content", "left_semi").distinct(), "shingles")
+    return _links(members, shingles)
+
+
+def _links(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Edges that connect every pair of similar paragraphs sharing a bucket.
+
+    Each paragraph is first compared with the lowest one of its buckets, once per
+    pair.  Only what this leaves unconnected inside a bucket is compared in full,
+    so a large group of near copies costs one link per copy.
+    """
+    leaders = members.groupBy("bucket").agg(F.min("content").alias("b"))
+    others = members.join(leaders, "bucket").where("content <> b")
+    pairs = others.select(F.col("content").alias("a"), "b").distinct()
+    both = pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b")
+    stars = materialise(both.where(jaccard_at_least(F.col("x"), F.col("y"), SIMILARITY)).select("a", "b"), "stars")
+
+    placed = others.join(connected_components(stars).withColumnRenamed("node", "content"), "content", "left")
+    placed = materialise(placed.select("bucket", "content", F.coalesce("root", "content").alias("root")), "placed")
+    apart = placed.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("all")
     )
-    return link_within_buckets(detailed, detailed, lambda x, y: jaccard_at_least(x, y, SIMILARITY))
+    apart = apart.where("low <> high").groupBy("low", "high", "n", "all").agg(F.min("bucket").alias("bucket"))  # equal buckets once
+    rest = materialise(placed.join(apart.select("bucket"), "bucket", "left_semi").join(shingles, "content"), "unconnected")
+    x, y = rest.alias("x"), rest.alias("y")
+    similar = jaccard_at_least(F.col("x.shingles"), F.col("y.shingles"), SIMILARITY)
+    more = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & similar)
+    return stars.union(more.select("x.root", "y.root").distinct())
 
 
 def _groups(paragraphs: DataFrame, roots: DataFrame) -> DataFrame:

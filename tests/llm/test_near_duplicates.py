@@ -134,3 +134,23 @@ def test_all_words_of_a_repeated_passage_are_reported(make_docs):
     for r in passages.repeated_passages(make_docs(texts)).where("removed").collect():
         covered.setdefault(r.doc_id, set()).update(range(r.start, r.start + r.n_words))
     assert covered == expected
+
+
+def test_links_equal_brute_force(spark):
+    """Sets of shingles in crowded buckets: near copies, chains and strangers beside an unrelated lowest one."""
+    draw = random.Random(8)
+    sets = {0: set(range(900, 930))}
+    for group in range(6):
+        base = list(range(40 * group, 40 * group + 30))
+        for _ in range(12):
+            base = [draw.randrange(1000, 9000) if draw.random() < 0.06 else v for v in base]
+            sets[len(sets)] = set(base)
+    members = [(bucket, node) for bucket in range(4) for node in sets if node == 0 or draw.random() < 0.7]
+    together = {(a, b) for k in range(4) for i, a in members if i == k for j, b in members if j == k}
+    linked = lambda a, b: (a, b) in together and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    edges = passages._links(
+        spark.createDataFrame(members, "bucket bigint, content bigint"),
+        spark.createDataFrame([(n, sorted(s)) for n, s in sets.items()], "content bigint, shingles array<int>"),
+    )
+    roots = {r.node: r.root for r in connected_components(edges).collect()}
+    assert {n: roots.get(n, n) for n in sets} == plain_components(list(sets), linked)

@@ -63,16 +63,19 @@ def link_within_buckets(left: DataFrame, right: DataFrame, similar) -> DataFrame
     lowest node) is linked to each node similar to it.  Two such nodes are
     connected through the leader already, so only pairs with a node that the
     leader does not reach are compared and written one by one.
+
+    A node may stand in many buckets, which size estimates made from the nodes
+    do not see, so the joins ask for a merge: no side is sent through the driver.
     """
     leaders = right.groupBy("bucket").agg(F.min_by("content", "node").alias("leader_content"), F.min("node").alias("leader"))
 
     def beside(side: DataFrame) -> DataFrame:
-        return side.join(leaders, "bucket").withColumn("near", similar(F.col("content"), F.col("leader_content")))
+        return side.join(leaders.hint("merge"), "bucket").withColumn("near", similar(F.col("content"), F.col("leader_content")))
 
     x, y = beside(left).alias("x"), beside(right).alias("y")
     stars = x.union(y).where("near and node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     pairs = x.join(
-        y,
+        y.hint("merge"),
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.node") < F.col("y.node"))
         & ~(F.col("x.near") & F.col("y.near"))

@@ -154,3 +154,9 @@ def test_links_equal_brute_force(spark):
     )
     roots = {r.node: r.root for r in connected_components(edges).collect()}
     assert {n: roots.get(n, n) for n in sets} == plain_components(list(sets), linked)
+
+
+def test_keys_of_many_fingerprints_are_not_broadcast(spark):
+    values = spark.range(1000).selectExpr("xxhash64(id) as fingerprint")
+    plan = simhash.near_fingerprints(values)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flowlens.config import ForecastConfig
 from flowlens.functions.months import add_months_key
 from flowlens.operators import models as M
-from flowlens.operators.forecast import select_model
+from flowlens.operators.forecast import select_model, series_by_customer
 from flowlens.session import ship_package
 from flowlens.sources.tables import materialise
 
@@ -143,7 +143,7 @@ def compare_models(treated: DataFrame, settings: SelectionSettings, user_models:
         "wmape double, error string, forecast array<double>, spread array<double>"
     )
     months = treated.select("customer_id", "month_key", "residual_clean")
-    tried = materialise(months.groupBy("customer_id").applyInPandas(_evaluate(settings, user_models), schema), "selection")
+    tried = materialise(series_by_customer(months).applyInPandas(_evaluate(settings, user_models), schema), "selection")
     winners = select_model(tried, within=settings.model_tie_tolerance).select("customer_id", "winner")
     return tried.join(winners, "customer_id").withColumn("is_winner", F.col("model") == F.col("winner")).drop("winner")
 

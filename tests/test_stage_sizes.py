@@ -1,6 +1,7 @@
 """Stage tables hold only what later stages need, and model fits use all tasks."""
 
 from flowlens.operators.forecast import fit_model
+from flowlens.plans import queries as q
 from flowlens.plans.engine import FlowRun
 from pyspark.sql import functions as F
 
@@ -17,3 +18,12 @@ def test_customers_are_fitted_in_many_tasks(spark):
     )
     fitted = fit_model(months, "holt_winters", 2).select("customer_id", F.spark_partition_id().alias("task"))
     assert fitted.select("task").distinct().count() > 1
+
+
+def test_replayed_history_copies_no_texts(spark, small_dir, monkeypatch):
+    written = {}
+    q.shared_run(spark, small_dir).monthly
+    monkeypatch.setattr(q, "materialise", lambda df, name: written.setdefault(name, df))
+    q.forecast_drift(spark, small_dir)
+    assert "account_id" in written["replay-history"].columns
+    assert not {"description_raw", "posting_date"} & set(written["replay-history"].columns)

@@ -143,17 +143,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     any other; rows without a ``doc_id`` are linked too but never name a
     component (null if no member has an id).  Equal fingerprints are collapsed
     before the search, so groups of copies of any size cost one row.
+
+    The tables joined here have a row per text, so the joins ask for a merge:
+    what the driver holds does not grow with the documents.
     """
     prints = materialise(fingerprints(docs), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = materialise(distinct, "distinct-fingerprints")
     roots = connected_components(near_fingerprints(distinct.select("fingerprint")))
-    grouped = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+    grouped = distinct.join(roots.hint("merge"), distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(lowest.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

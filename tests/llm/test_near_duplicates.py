@@ -160,3 +160,9 @@ def test_keys_of_many_fingerprints_are_not_broadcast(spark):
     values = spark.range(1000).selectExpr("xxhash64(id) as fingerprint")
     plan = simhash.near_fingerprints(values)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_groups_are_named_without_a_broadcast(spark, make_docs):
+    docs = make_docs([prose(seed, 30) for seed in range(20)])
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

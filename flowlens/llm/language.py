@@ -18,9 +18,22 @@ from flowlens.llm.batches import map_batches, slices
 from flowlens.llm.words import bounds
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Signs such as ½, ² and ① count as word characters, but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+
+
+def _letters() -> re.Pattern:
+    """Runs of letters; signs such as ½, ² and ① count as word characters, but are no letters.
+
+    Lists what is a letter: exceptions from the word characters would be tried
+    one by one at every character of a text.  ASCII stands apart, so that the
+    long list is not searched at every space.
+    """
+    is_letter = np.array([False, *map(str.isalpha, map(chr, range(0x80, 0x110000))), False])
+    edges = 0x80 + np.flatnonzero(is_letter[1:] != is_letter[:-1]).reshape(-1, 2)
+    others = "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in edges.tolist())
+    return re.compile(rf"(?:[A-Za-z]++|(?![\x00-\x7F])[{others}]++)++")
+
+
+LETTERS = _letters()
 #: Documents a model is learned from at most, about; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.1

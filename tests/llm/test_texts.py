@@ -1,5 +1,8 @@
 """Languages, licences and benchmark leaks."""
 
+import re
+import timeit
+
 import numpy as np
 from flowlens.llm import language, leaks, licenses, quality
 
@@ -24,6 +27,12 @@ def test_number_signs_are_no_letters():
     assert language.LETTERS.findall("½ ² ① Ⅷ 12 _ x2y ªé世") == ["x", "y", "ªé世"]
 
 
+def test_finding_letters_takes_little_longer_than_finding_words():
+    text = prose(3, 20_000)
+    took = lambda pattern: min(timeit.repeat(lambda: pattern.findall(text), number=1, repeat=7))
+    assert took(language.LETTERS) < 5 * took(re.compile(r"\w+"))
+
+
 def test_forward_algorithm_sums_all_segmentations():
     model = vocabulary(language.VOCABULARY)
     draw = np.random.default_rng(2)

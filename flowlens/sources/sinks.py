@@ -20,8 +20,11 @@ FORMATS = ("parquet", "csv", "json")
 def _write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
+    # Few bytes, but a file for each customer: rows already grouped by customer would be
+    # merged into one task.  A given number of tasks and a key of its own prevent that.
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     writer = (
-        df.repartition("customer_id")
+        df.repartition(width, F.xxhash64("customer_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("customer_id")

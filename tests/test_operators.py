@@ -315,6 +315,16 @@ def test_publish_replaces_only_run_customers(spark, tmp_path):
     assert len(audit_b) == 1 and audit_b[0]["outliers"] == [] and audit_b[0]["forecast"][0]["forecast_total"] == 5.0
 
 
+def test_customers_files_are_written_by_many_tasks(spark, tmp_path):
+    from flowlens.sources.sinks import publish_forecasts
+
+    forecasts = spark.range(60).selectExpr("concat('c', id) as customer_id", "'2025-01' as month_key", "1.5D as forecast_total")
+    publish_forecasts(forecasts, forecasts.limit(0), str(tmp_path))
+    for table in ("forecasts", "audit"):
+        files = [f.name for f in (tmp_path / table).glob("customer_id=*/part-*")]
+        assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 4
+
+
 def test_csv_feed_round_trip(spark, tmp_path):
     import os
 

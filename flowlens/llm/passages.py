@@ -41,6 +41,10 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 PASSAGE_WORDS, ANCHOR_WINDOW = 20, 32
 BANDS, BAND_ROWS = 5, 2
 REMEMBERED = 1_000_000
+#: Longs in the outline of a set of shingles.
+OUTLINE = 4
+#: A bucket of so many paragraphs is crowded: it starts from its most typical one.
+CROWDED = 16
 FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SHINGLE_WORDS + BANDS * BAND_ROWS + 1)], np.uint64)
 
 
@@ -103,15 +107,23 @@ class Cut:
         short = self.shingles.astype(np.uint32)
         return [np.unique(short[a:b]) for a, b in zip(self.first.tolist(), self.last.tolist())]
 
+    def sizes(self) -> np.ndarray:
+        """Number of different shingles of each line and block."""
+        if len(np.unique(self.shingles.astype(np.uint32))) == len(self.shingles):
+            return self.last - self.first
+        return np.fromiter(map(len, self.own_shingles()), np.int64, len(self.first))
+
     def bands(self) -> np.ndarray:
         """Band keys of each line and block, one row each."""
         edges = np.stack((self.first, self.last), axis=1).reshape(-1)
-        keys = np.zeros((len(self.first), BANDS), np.uint64)
-        for k in range(BANDS * BAND_ROWS if len(edges) else 0):
-            hashed = _mixed(self.shingles, FACTORS[SHINGLE_WORDS + k])
-            lowest = np.minimum.reduceat(np.append(hashed, hashed[-1]), edges)[::2]
-            keys[:, k // BAND_ROWS] = _mixed(keys[:, k // BAND_ROWS] + lowest, FACTORS[k // BAND_ROWS])
-        return keys.view(np.int64)
+        keys = np.zeros((BANDS, len(self.first)), np.uint64)
+        if len(edges):
+            shingles = np.append(self.shingles, self.shingles[-1])
+            hashed = _mixed(shingles, FACTORS[SHINGLE_WORDS : SHINGLE_WORDS + BANDS * BAND_ROWS, None])
+            lowest = np.minimum.reduceat(hashed, edges, axis=1)[:, ::2].reshape(BANDS, BAND_ROWS, -1)
+            for k in range(BAND_ROWS):
+                keys = _mixed(keys + lowest[:, k], FACTORS[:BANDS, None])
+        return np.ascontiguousarray(keys.T).view(np.int64)
 
 
 def _lists(values: list[np.ndarray], widths: list[int], kind: pa.DataType) -> pa.ListArray:
@@ -137,7 +149,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
                 start += [pieces, cut.first]
                 n_words += [np.full(len(pieces), PASSAGE_WORDS), cut.last - cut.first + SHINGLE_WORDS - 1]
                 content += [cut.contents(pieces, pieces + PASSAGE_WORDS - SHINGLE_WORDS + 1), cut.contents(cut.first, cut.last)]
-                size += [np.zeros(len(pieces), np.int64), np.fromiter(map(len, cut.own_shingles()), np.int64, len(cut.first))]
+                size += [np.zeros(len(pieces), np.int64), cut.sizes()]
                 bands.append(cut.bands().reshape(-1))
                 widths += [np.zeros(len(pieces), np.int64), np.full(len(cut.first), BANDS)]
             if rows:
@@ -166,6 +178,27 @@ def cut_shingles(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), run, "content bigint, shingles array<int>")
 
 
+def outlined(shingles: DataFrame) -> DataFrame:
+    """``content``, ``shingles`` and their ``outline``: ``64 * OUTLINE`` bits, of which every shingle flips one.
+
+    Two outlines differ in no more bits than the sets in shingles, which rules
+    out most pairs of a bucket without a look at their shingles.
+    """
+
+    def run(batches):
+        for batch in batches:
+            sets = batch.column("shingles")
+            flat, widths = sets.flatten().to_numpy().view(np.uint32), sets.value_lengths().to_numpy()
+            bits, place = np.uint64(1) << (flat & np.uint32(63)).astype(np.uint64), flat >> np.uint32(6) & np.uint32(OUTLINE - 1)
+            flips = np.zeros((len(flat) + 1, OUTLINE), np.uint64)
+            flips[np.arange(len(flat)), place] = bits
+            outline = np.bitwise_xor.reduceat(flips, np.cumsum(widths) - widths, axis=0) * (widths > 0)[:, None].astype(np.uint64)
+            columns = [*batch.columns, _lists([outline.view(np.int64).reshape(-1)], [OUTLINE] * len(widths), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["content", "shingles", "outline"])
+
+    return map_batches(shingles.select("content", "shingles"), run, "content bigint, shingles array<int>, outline array<bigint>")
+
+
 def jaccard_at_least(x: Column, y: Column, least: float) -> Column:
     """Whether two sets of shingles, without repeats, have at least this Jaccard similarity."""
     common, sizes = F.size(F.array_intersect(x, y)), F.size(x) + F.size(y)
@@ -173,6 +206,15 @@ def jaccard_at_least(x: Column, y: Column, least: float) -> Column:
     return close & (common >= F.lit(least) * (sizes - common))
 
 
+def similar_sets(x: str, y: str) -> Column:
+    """Whether the shingles of rows ``x`` and ``y`` are similar, by their outlines first."""
+    a, b = F.col(f"{x}.shingles"), F.col(f"{y}.shingles")
+    flipped = sum(F.bit_count(F.col(f"{x}.outline")[i].bitwiseXOR(F.col(f"{y}.outline")[i])) for i in range(OUTLINE))
+    # Sets with this similarity differ in no more than this share of their sizes; the 1 is for rounding.
+    most = F.lit((1 - SIMILARITY) / (1 + SIMILARITY)) * (F.size(a) + F.size(b)) + 1
+    return (flipped <= most) & jaccard_at_least(a, b, SIMILARITY)
+
+
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold different paragraphs from different documents."""
     ends = [F.min("content").alias("a"), F.max("content").alias("b"), F.min("low").alias("low"), F.max("high").alias("high")]
@@ -199,29 +241,42 @@ def _similar(paragraphs: DataFrame, docs: DataFrame) -> DataFrame:
     return _links(members, shingles)
 
 
+def _leaders(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The paragraph ``b`` of each bucket that the others are compared with first.
+
+    Among many near copies, most resemble the one whose shingles the others share
+    most, while a copy with many changes resembles few.  Only paragraphs of crowded
+    buckets are weighed; elsewhere any leader will do.
+    """
+    crowded = members.groupBy("bucket").count().where(F.col("count") >= CROWDED)
+    weighed = members.join(crowded, "bucket", "left_semi").select("content").distinct()
+    each = shingles.join(weighed, "content", "left_semi").select("content", F.explode("shingles").alias("shingle"))
+    shared = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle").groupBy("content").agg(F.avg("n").alias("shared"))
+    return members.join(shared, "content", "left").groupBy("bucket").agg(F.max(F.struct("shared", "content"))["content"].alias("b"))
+
+
 def _links(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """Edges that connect every pair of similar paragraphs sharing a bucket.
 
-    Each paragraph is first compared with the lowest one of its buckets, once per
+    Each paragraph is first compared with the leader of its buckets, once per
     pair.  Only what this leaves unconnected inside a bucket is compared in full,
     so a large group of near copies costs one link per copy.
     """
-    leaders = members.groupBy("bucket").agg(F.min("content").alias("b"))
-    others = members.join(leaders, "bucket").where("content <> b")
-    pairs = others.select(F.col("content").alias("a"), "b").distinct()
+    led = members.join(_leaders(members, shingles), "bucket").where("content <> b").select("bucket", "content", "b")
+    led = materialise(led, "led")
+    pairs = led.select(F.greatest("content", "b").alias("a"), F.least("content", "b").alias("b")).distinct()
     both = pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b")
     stars = materialise(both.where(jaccard_at_least(F.col("x"), F.col("y"), SIMILARITY)).select("a", "b"), "stars")
 
-    placed = others.join(connected_components(stars).withColumnRenamed("node", "content"), "content", "left")
+    placed = led.join(connected_components(stars).withColumnRenamed("node", "content"), "content", "left")
     placed = materialise(placed.select("bucket", "content", F.coalesce("root", "content").alias("root")), "placed")
     apart = placed.groupBy("bucket").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("all")
     )
     apart = apart.where("low <> high").groupBy("low", "high", "n", "all").agg(F.min("bucket").alias("bucket"))  # equal buckets once
-    rest = materialise(placed.join(apart.select("bucket"), "bucket", "left_semi").join(shingles, "content"), "unconnected")
+    rest = materialise(placed.join(apart.select("bucket"), "bucket", "left_semi").join(outlined(shingles), "content"), "unconnected")
     x, y = rest.alias("x"), rest.alias("y")
-    similar = jaccard_at_least(F.col("x.shingles"), F.col("y.shingles"), SIMILARITY)
-    more = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & similar)
+    more = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & similar_sets("x", "y"))
     return stars.union(more.select("x.root", "y.root").distinct())
 
 

@@ -156,6 +156,18 @@ def test_links_equal_brute_force(spark):
     assert {n: roots.get(n, n) for n in sets} == plain_components(list(sets), linked)
 
 
+def test_near_copies_beside_strangers_cost_one_link_each(spark):
+    """The lowest and the highest paragraph of the bucket resemble no other."""
+    sets = {n: [*range(n % 30), 1000 + n, *range(n % 30 + 1, 30)] for n in range(1, 61)}
+    sets |= {0: list(range(2000, 2030)), 61: list(range(3000, 3030))}
+    edges = passages._links(
+        spark.createDataFrame([(7, n) for n in sets], "bucket bigint, content bigint"),
+        spark.createDataFrame(list(sets.items()), "content bigint, shingles array<int>"),
+    )
+    assert edges.count() < 2 * len(sets)
+    assert {r.node: r.root for r in connected_components(edges).collect()} == dict.fromkeys(range(1, 61), 1)
+
+
 def test_keys_of_many_fingerprints_are_not_broadcast(spark):
     values = spark.range(1000).selectExpr("xxhash64(id) as fingerprint")
     plan = simhash.near_fingerprints(values)._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,8 @@ from flowlens.plans import queries as q
 from flowlens.plans.engine import FlowRun
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
+
 
 def test_texts_stay_in_the_clean_feed(spark, small_dir):
     run = FlowRun(spark, small_dir)
@@ -27,3 +29,12 @@ def test_replayed_history_copies_no_texts(spark, small_dir, monkeypatch):
     q.forecast_drift(spark, small_dir)
     assert "account_id" in written["replay-history"].columns
     assert not {"description_raw", "posting_date"} & set(written["replay-history"].columns)
+
+
+def test_flows_are_found_without_the_texts_of_the_feed(spark, small_dir):
+    run = FlowRun(spark, small_dir)
+    run.monthly
+    assert "clean" not in run.__dict__
+    assert not {"description_raw", "posting_date"} & set(run.flow_rows.columns)
+    columns = run.flow_rows.columns
+    assert_same_rows(run.flow_rows.collect(), run.clean.select(*columns).collect(), columns)
